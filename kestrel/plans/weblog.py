@@ -120,7 +120,7 @@ def geo_enrich(lines: DataFrame, dim: DataFrame) -> DataFrame:
 def _prefixed(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines whose URI starts with the API prefix, with the parsed fields and a reject reason."""
     line = F.col("line")
-    parsed = lines.select("line", *W.parse_access_line(line))
+    parsed = lines.select("*", *W.parse_access_line(line))
     prefixed = parsed.filter(F.col("uri").startswith(prefix))
     path = W.uri_path(F.col("uri"))
     return prefixed.withColumn("path", path).withColumn("endpoint", W.endpoint(path)).withColumn(
@@ -137,13 +137,18 @@ def access_log_rejects(lines: DataFrame, prefix: str = API_PREFIX) -> DataFrame:
 
 
 def clean_access_log(
-    lines: DataFrame, dim: DataFrame, prefix: str = API_PREFIX, referer_path: str = COOKIE_JOIN_PATH
+    lines: DataFrame,
+    dim: DataFrame,
+    prefix: str = API_PREFIX,
+    referer_path: str = COOKIE_JOIN_PATH,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Clean request log ``(date, endpoint, region, owner, time, play_type)``.
 
     Lines are filtered and parsed before the range join so rejected and out-of-prefix
-    lines never reach it.
+    lines never reach it. ``keep`` names extra input columns to carry through.
     """
+    keep = keep or []
     good = _prefixed(lines, prefix).filter(F.col("reason").isNull())
     ref = W.referer(F.col("line"))
     params_src = F.when((F.col("path") == referer_path) & ref.contains("pType="), ref).otherwise(F.col("uri"))
@@ -154,8 +159,9 @@ def clean_access_log(
         "time",
         W.play_type_param(params_src).alias("play_type"),
         ipv4_to_number(F.col("client_ip")).alias("ip_num"),
+        *keep,
     )
-    return locate(rows, "ip_num", dim).select(*CLEAN_COLUMNS)
+    return locate(rows, "ip_num", dim).select(*CLEAN_COLUMNS, *keep)
 
 
 def format_access_log(lines: DataFrame) -> DataFrame:
