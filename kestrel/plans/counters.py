@@ -144,3 +144,11 @@ def counter_day_scan_job(spark: SparkSession, tables_dir: str, day: str | None =
         latest = counters.agg(F.max("day")).first()[0]
         day = str(latest) if latest is not None else ""
     return counter_day_scan(counters, day)
+
+
+def publish_to_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean log rows as keyed messages (key: region) ready for a message-queue topic."""
+    from kestrel.plans.weblog import clean_job
+    from kestrel.streaming.jobs import queue_messages
+
+    return queue_messages(clean_job(spark, tables_dir), "region", topic="clean_access_log")

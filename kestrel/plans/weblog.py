@@ -380,3 +380,52 @@ def top_hits_per_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_distinct_owners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_distinct_owners(clean_job(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Publishing and serving the daily reports
+# ---------------------------------------------------------------------------------------
+
+REPORT_COLUMNS = {
+    "endpoints": ["date", "endpoint", "times"],
+    "regions": ["date", "region", "endpoint", "times", "times_rank"],
+    "play_types": ["date", "play_type", "count_play_type"],
+}
+
+
+def build_report(clean: DataFrame, report: str, day: int | list[int] | None = None) -> DataFrame:
+    if report == "endpoints":
+        return daily_endpoint_counts(clean, day)
+    if report == "regions":
+        return top_endpoints_per_region(clean, day)
+    if report == "play_types":
+        return daily_play_type_counts(clean, day)[0]
+    raise ValueError(f"unknown report {report!r}; use one of {sorted(REPORT_COLUMNS)}")
+
+
+def publish_report(spark: SparkSession, clean: DataFrame, report: str, table: str, days: list[int] | None = None) -> list[int]:
+    """Replace the given days (default: every day of the clean log) of a published report."""
+    from kestrel.sources.sinks import publish_days
+
+    rows = build_report(clean, report, days)
+    if days is None:
+        days = sorted(r[0] for r in clean.select("date").distinct().collect())
+    publish_days(spark, rows, table, days)
+    return days
+
+
+def report_for_day(spark: SparkSession, table: str, report: str, day: int) -> DataFrame:
+    """One day of a published report as JSON rows; the day filter prunes to one partition."""
+    rows = spark.table(table).filter(F.col("date") == F.lit(int(day)))
+    return rows.select(F.col("date").cast("int").alias("date"), F.to_json(F.struct(*REPORT_COLUMNS[report])).alias("json"))
+
+
+def report_for_day_job(spark: SparkSession, tables_dir: str, report: str = "regions", day: int | None = None) -> DataFrame:
+    """Publish a report from the raw log and serve one day of it (default: the latest day)."""
+    import uuid
+
+    table = f"report_{report}_{uuid.uuid4().hex[:10]}"
+    days = publish_report(spark, clean_job(spark, tables_dir), report, table)
+    if day is None:
+        day = max(days) if days else 0
+    return report_for_day(spark, table, report, day)
