@@ -46,7 +46,7 @@ def parse_app_lines(lines: DataFrame) -> DataFrame:
         F.date_format(ts, "yyyyMMdd").cast("int").alias("day"),
         name.alias("endpoint"),
         endpoint_code(name).alias("code"),
-        F.get(fields, 2).try_cast("int").alias("status"),
+        F.when(F.get(fields, 2).rlike(r"^[+-]?[0-9]+$"), F.get(fields, 2).try_cast("int")).alias("status"),
         F.trim(F.get(fields, 3)).alias("ip"),
         F.when(F.size(fields) != 4, "field_count").when(ts.isNull(), "bad_time").alias("reason"),
     )

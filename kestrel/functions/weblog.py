@@ -12,7 +12,7 @@ rejects table instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.ipaddr import ipv4_to_number
@@ -38,30 +38,24 @@ def log_instant(line: Column) -> Column:
     return F.try_to_timestamp(raw, F.lit(LOG_TIME_FORMAT))
 
 
-def wall_clock(instant: Column, offset_minutes: int = REPORT_OFFSET_MINUTES) -> Column:
-    """Wall-clock parts of an instant at a fixed UTC offset, independent of the session zone.
+def local_seconds(instant: Column, offset_minutes: int = REPORT_OFFSET_MINUTES) -> Column:
+    """Seconds since the epoch of the wall clock at a fixed UTC offset (session-zone free)."""
+    return F.unix_seconds(instant) + F.lit(offset_minutes * 60)
 
-    Returns a struct of ``day`` (DATE) and ``seconds`` (seconds since local midnight).
-    """
-    local = F.unix_seconds(instant) + F.lit(offset_minutes * 60)
-    days = F.floor(local / 86400).cast("int")
-    return F.struct(
-        F.date_from_unix_date(days).alias("day"),
-        (local - days.cast("long") * 86400).alias("seconds"),
+
+def wall_text_from_seconds(local: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of wall-clock epoch seconds; null stays null."""
+    days = F.floor(local / 86400)
+    sod = local - days * 86400
+    return F.concat(
+        F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"),
+        F.format_string(" %02d:%02d:%02d", F.floor(sod / 3600), F.floor((sod % 3600) / 60), sod % 60),
     )
 
 
 def wall_time_text(instant: Column, offset_minutes: int = REPORT_OFFSET_MINUTES) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an instant at the reporting offset."""
-    wc = wall_clock(instant, offset_minutes)
-    secs = wc["seconds"]
-    return F.when(
-        instant.isNotNull(),
-        F.concat(
-            F.date_format(wc["day"], "yyyy-MM-dd"),
-            F.format_string(" %02d:%02d:%02d", (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int")),
-        ),
-    )
+    return wall_text_from_seconds(local_seconds(instant, offset_minutes))
 
 
 def day_number(time_text: Column) -> Column:
@@ -121,16 +115,40 @@ def user_agent(line: Column) -> Column:
     return F.get(F.split(line, '"', -1), 5)
 
 
-def parse_access_line(line: Column) -> list[Column]:
-    """Columns shared by the cleaning, formatting and audit jobs."""
-    instant = log_instant(line)
-    return [
-        F.size(tokens(line)).alias("n_tokens"),
-        uri(line).alias("uri"),
-        instant.alias("instant"),
-        wall_time_text(instant).alias("time"),
-        client_ip(line).alias("client_ip"),
-    ]
+def with_parsed_fields(lines: DataFrame) -> DataFrame:
+    """Add ``n_tokens, uri, referer, user_agent, instant, time, client_ip`` to lines.
+
+    The fields are added in stages so the line is split once and the time parsed once;
+    the later expressions reference those columns instead of repeating the parsing.
+    """
+    line = F.col("line")
+    staged = lines.withColumn("_toks", tokens(line)).withColumn("_parts", F.split(line, '"', -1))
+    staged = staged.withColumns(
+        {
+            "n_tokens": F.size("_toks"),
+            "uri": F.get("_toks", 6),
+            "_raw_time": F.regexp_replace(F.concat_ws(" ", F.get("_toks", 3), F.get("_toks", 4)), r"[\[\]]", ""),
+            "_n_parts": F.size("_parts"),
+            "referer": F.regexp_replace(F.get("_toks", 10), '"', ""),
+            "user_agent": F.get("_parts", 5),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            "instant": F.try_to_timestamp(F.col("_raw_time"), F.lit(LOG_TIME_FORMAT)),
+            "_fwd": F.get("_parts", F.when(F.col("_n_parts") % 2 == 1, F.col("_n_parts") - 2).otherwise(F.col("_n_parts") - 3)),
+        }
+    )
+    staged = staged.withColumns(
+        {
+            "_local": local_seconds(F.col("instant")),
+            "client_ip": F.when(F.col("_fwd").isNull() | (F.trim("_fwd") == ""), F.get("_toks", 0)).otherwise(
+                F.trim(F.substring_index("_fwd", ",", 1))
+            ),
+        }
+    )
+    staged = staged.withColumn("time", wall_text_from_seconds(F.col("_local")))
+    return staged.drop("_toks", "_parts", "_raw_time", "_n_parts", "_fwd", "_local")
 
 
 def client_ip_number(line: Column) -> Column:

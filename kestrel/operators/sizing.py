@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     the check costs little even when the side turns out to be large. Above the bound the
     caller gets the plain DataFrame back and must use a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(df), True
+        # The check filled the cache, so the broadcast reuses it instead of recomputing.
+        return F.broadcast(cached), True
+    cached.unpersist()
     return df, False

@@ -42,7 +42,7 @@ def os_counts(lines: DataFrame) -> DataFrame:
 
 def region_device_daily(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """Requests per ``(date, region, os, mobile)`` for clean rows, via the device dimension."""
-    clean = P.clean_access_log(lines.withColumn("user_agent", W.user_agent(F.col("line"))), dim, keep=["user_agent"])
+    clean = P.clean_access_log(lines, dim, keep=["user_agent"])
     per_agent = clean.groupBy("date", "region", "user_agent").agg(F.count("*").alias("n"))
     devices = device_dimension(lines).select("user_agent", "os", "mobile")
     small, _ = broadcast_if_small(devices, 5_000_000)

@@ -119,8 +119,7 @@ def geo_enrich(lines: DataFrame, dim: DataFrame) -> DataFrame:
 
 def _prefixed(lines: DataFrame, prefix: str) -> DataFrame:
     """Lines whose URI starts with the API prefix, with the parsed fields and a reject reason."""
-    line = F.col("line")
-    parsed = lines.select("*", *W.parse_access_line(line))
+    parsed = W.with_parsed_fields(lines)
     prefixed = parsed.filter(F.col("uri").startswith(prefix))
     path = W.uri_path(F.col("uri"))
     return prefixed.withColumn("path", path).withColumn("endpoint", W.endpoint(path)).withColumn(
@@ -150,7 +149,7 @@ def clean_access_log(
     """
     keep = keep or []
     good = _prefixed(lines, prefix).filter(F.col("reason").isNull())
-    ref = W.referer(F.col("line"))
+    ref = F.col("referer")
     params_src = F.when((F.col("path") == referer_path) & ref.contains("pType="), ref).otherwise(F.col("uri"))
     rows = good.select(
         W.day_number(F.col("time")).alias("date"),
@@ -164,16 +163,17 @@ def clean_access_log(
     return locate(rows, "ip_num", dim).select(*CLEAN_COLUMNS, *keep)
 
 
+def _integer(text):
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+
+
 def format_access_log(lines: DataFrame) -> DataFrame:
     """First-stage format: ``time, uri, bytes, ip`` and their tab-joined ``line``."""
-    line = F.col("line")
-    parsed = lines.select(
-        F.size(W.tokens(line)).alias("n_tokens"),
-        W.wall_time_text(W.log_instant(line)).alias("time"),
-        W.uri(line).alias("uri"),
-        W.token(line, 9).try_cast("long").alias("bytes"),
-        W.client_ip(line).alias("ip"),
-    ).filter((F.col("n_tokens") >= W.MIN_TOKENS) & F.col("time").isNotNull())
+    parsed = (
+        W.with_parsed_fields(lines.select("line"))
+        .filter((F.col("n_tokens") >= W.MIN_TOKENS) & F.col("time").isNotNull())
+        .select("time", "uri", _integer(W.token(F.col("line"), 9)).alias("bytes"), F.col("client_ip").alias("ip"))
+    )
     joined = F.concat_ws(
         "\t",
         *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("time", "uri", "bytes", "ip")],

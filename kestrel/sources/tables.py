@@ -6,7 +6,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables whose rows carry raw text that every job parses with regular expressions.
+TEXT_HEAVY = {"access_lines", "app_lines", "text_lines", "articles", "article_changes", "visit_lines", "brand_lines"}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table stored as Parquet under ``tables_dir``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one raw table stored as Parquet under ``tables_dir``.
+
+    Parsing raw text is CPU-bound. When a text table arrives in fewer input splits than
+    the cluster has cores (one large row group, say), the rows are spread round-robin
+    over all cores first; a table that already arrives in many splits is read as is.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    if name in TEXT_HEAVY:
+        df = spread(df)
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has far fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df

@@ -193,7 +193,7 @@ def run_blacklist_filter(spark: SparkSession, source_dir: str, sink: str, checkp
 def running_units_stream(brand_lines: DataFrame) -> DataFrame:
     """Global running total of units over valid ``brand units`` lines."""
     toks = split_tokens(F.col("line"), " ")
-    units = F.get(toks, 1).try_cast("long")
+    units = F.when(F.get(toks, 1).rlike(r"^[+-]?[0-9]+$"), F.get(toks, 1).try_cast("long"))
     valid = brand_lines.select(units.alias("units")).filter(F.col("units").isNotNull())
     return valid.agg(F.sum("units").alias("total_units"), F.count("*").alias("lines"))
 
