@@ -429,3 +429,178 @@ def report_for_day_job(spark: SparkSession, tables_dir: str, report: str = "regi
     if day is None:
         day = max(days) if days else 0
     return report_for_day(spark, table, report, day)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the tests: an independent statement of each result
+# ---------------------------------------------------------------------------------------
+
+_DIMENSION_CTE = r"""
+ranges AS (
+  SELECT ip_start, ip_end, code, trim(ip_start) AS s_txt, trim(ip_end) AS e_txt FROM ip_ranges
+), parsed AS (
+  SELECT code,
+    CASE WHEN regexp_full_match(s_txt, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
+          AND list_max(list_transform(string_split(s_txt, '.'), lambda x: CAST(x AS BIGINT))) <= 255
+         THEN list_reduce(list_transform(string_split(s_txt, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS s,
+    CASE WHEN regexp_full_match(e_txt, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
+          AND list_max(list_transform(string_split(e_txt, '.'), lambda x: CAST(x AS BIGINT))) <= 255
+         THEN list_reduce(list_transform(string_split(e_txt, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS e
+  FROM ranges
+), valid AS (
+  SELECT DISTINCT s, e, code FROM parsed WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e
+), kept AS (
+  SELECT v.* FROM valid v
+  WHERE NOT EXISTS (
+    SELECT 1 FROM valid w
+    WHERE (w.s <> v.s OR w.e <> v.e OR w.code IS DISTINCT FROM v.code) AND w.s <= v.e AND v.s <= w.e)
+), labels AS (
+  SELECT code, CASE WHEN trim(arg_max(province, sheet_row)) <> '' THEN trim(arg_max(province, sheet_row)) END AS region
+  FROM region_codes GROUP BY code
+), dim AS (
+  SELECT k.s AS ip_start_num, k.e AS ip_end_num, k.code, l.region FROM kept k LEFT JOIN labels l ON k.code = l.code
+)"""
+
+_LINES_CTE = r"""
+toks AS (
+  SELECT line, string_split(line, ' ') AS t, string_split(line, '"') AS q FROM access_lines
+), fields AS (
+  SELECT line, t, len(t) AS n_tokens, t[7] AS uri,
+    try_strptime(replace(replace(concat_ws(' ', t[4], t[5]), '[', ''), ']', ''), '%d/%b/%Y:%H:%M:%S %z') AS ts,
+    CASE WHEN len(q) % 2 = 1 THEN len(q) - 1 ELSE len(q) - 2 END AS fwd_idx, q,
+    replace(t[11], '"', '') AS referer
+  FROM toks
+), fields2 AS (
+  SELECT *, CASE WHEN fwd_idx >= 2 THEN q[fwd_idx] END AS fwd,
+    strftime(timezone('UTC', ts) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS time
+  FROM fields
+), located AS (
+  SELECT *, CASE WHEN fwd IS NULL OR trim(fwd) = '' THEN t[1] ELSE trim(split_part(fwd, ',', 1)) END AS client_ip
+  FROM fields2
+), numbered AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(client_ip, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
+          AND list_max(list_transform(string_split(client_ip, '.'), lambda x: CAST(x AS BIGINT))) <= 255
+         THEN list_reduce(list_transform(string_split(client_ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END AS ip_num
+  FROM located
+), geo AS (
+  SELECT n.*, coalesce(d.region, '未知') AS region
+  FROM numbered n LEFT JOIN dim d ON n.ip_num BETWEEN d.ip_start_num AND d.ip_end_num
+)"""
+
+_CLEAN_CTE = r"""
+prefixed AS (
+  SELECT *, split_part(uri, '?', 1) AS path, regexp_extract(split_part(uri, '?', 1), '^(.*\.html)', 1) AS upto
+  FROM geo WHERE starts_with(uri, '/site/api/')
+), flagged AS (
+  SELECT *, CASE WHEN n_tokens < 12 THEN 'short' WHEN ts IS NULL THEN 'bad_time' WHEN upto = '' THEN 'no_endpoint' END AS reason
+  FROM prefixed
+), clean AS (
+  SELECT CAST(replace(substr(time, 1, 10), '-', '') AS INTEGER) AS date,
+    regexp_extract(upto, '([^/]*)$', 1) AS endpoint, region,
+    regexp_extract(CASE WHEN path = '/site/api/room/cookieJoin.html' AND contains(referer, 'pType=') THEN referer ELSE uri END,
+                   'sesskey=([^-&]*)', 1) AS owner,
+    time,
+    regexp_extract(CASE WHEN path = '/site/api/room/cookieJoin.html' AND contains(referer, 'pType=') THEN referer ELSE uri END,
+                   'pType=([^&]*)', 1) AS play_type
+  FROM flagged WHERE reason IS NULL
+)"""
+
+IP_RANGE_DIMENSION_SQL = "WITH " + _DIMENSION_CTE + "\nSELECT * FROM dim"
+
+GEO_ENRICH_SQL = "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "\nSELECT line, client_ip, ip_num, region FROM geo"
+
+CLEAN_ACCESS_LOG_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + "\nSELECT date, endpoint, region, owner, time, play_type FROM clean"
+)
+
+ACCESS_LOG_REJECTS_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE + "\nSELECT line, reason FROM flagged WHERE reason IS NOT NULL"
+)
+
+TOP_ENDPOINTS_PER_REGION_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r""",
+counts AS (SELECT date, region, endpoint, count(*) AS times FROM clean WHERE endpoint <> '' GROUP BY ALL)
+SELECT date, region, endpoint, times, times_rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY date, region ORDER BY times DESC, endpoint ASC) AS INTEGER) AS times_rank
+  FROM counts) WHERE times_rank <= 3"""
+)
+
+DAILY_ENDPOINT_COUNTS_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + "\nSELECT date, endpoint, count(*) AS times FROM clean WHERE endpoint <> '' GROUP BY date, endpoint"
+)
+
+DAILY_PLAY_TYPE_COUNTS_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r"""
+SELECT date, CAST(play_type AS INTEGER) AS play_type, count(*) AS count_play_type
+FROM clean WHERE regexp_full_match(play_type, '[0-9]+') AND TRY_CAST(play_type AS INTEGER) IS NOT NULL
+GROUP BY date, CAST(play_type AS INTEGER)"""
+)
+
+ATTRIBUTE_RANKING_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r""",
+counts AS (
+  SELECT 'owner' AS attribute, owner AS value, count(*) AS times FROM clean WHERE owner <> '' GROUP BY owner
+  UNION ALL
+  SELECT 'play_type', play_type, count(*) FROM clean WHERE play_type <> '' GROUP BY play_type)
+SELECT attribute, value, times, CAST(dense_rank() OVER (PARTITION BY attribute ORDER BY times DESC) AS INTEGER) AS rank
+FROM counts"""
+)
+
+SHARE_OF_TOTAL_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r""",
+counts AS (SELECT date, endpoint, count(*) AS times FROM clean WHERE endpoint <> '' GROUP BY date, endpoint)
+SELECT date, endpoint, times, 100.0 * times / sum(times) OVER (PARTITION BY date) AS share FROM counts"""
+)
+
+DAILY_DISTINCT_OWNERS_EXACT_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r"""
+SELECT date, region, count(DISTINCT CASE WHEN owner <> '' THEN owner END) AS owners, count(*) AS requests
+FROM clean GROUP BY date, region"""
+)
+
+FORMAT_ACCESS_LOG_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE
+    + r""",
+formatted AS (
+  SELECT time, uri,
+    CASE WHEN regexp_full_match(t[10], '[+-]?[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS bytes,
+    client_ip AS ip
+  FROM located WHERE n_tokens >= 12 AND time IS NOT NULL)
+SELECT time, uri, bytes, ip,
+  concat_ws(chr(9), coalesce(time, ''), coalesce(uri, ''), coalesce(CAST(bytes AS VARCHAR), ''), coalesce(ip, '')) AS line
+FROM formatted"""
+)
+
+_FORMATTED_CTE = r"""
+formatted AS (
+  SELECT time, uri,
+    CASE WHEN regexp_full_match(t[10], '[+-]?[0-9]+') THEN TRY_CAST(t[10] AS BIGINT) END AS bytes,
+    client_ip AS ip
+  FROM located WHERE n_tokens >= 12 AND time IS NOT NULL)"""
+
+DAILY_TRAFFIC_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _FORMATTED_CTE
+    + r"""
+SELECT CAST(replace(substr(time, 1, 10), '-', '') AS INTEGER) AS date, split_part(uri, '?', 1) AS resource,
+  coalesce(sum(bytes), 0)::BIGINT AS bytes, count(*) AS requests
+FROM formatted GROUP BY ALL"""
+)
+
+FIVE_MINUTE_TRAFFIC_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _FORMATTED_CTE
+    + r""",
+slots AS (
+  SELECT 'hour' AS grain, replace(replace(substr(time, 1, 13), '-', ''), ' ', '') AS slot, bytes FROM formatted
+  UNION ALL
+  SELECT '5min', replace(replace(substr(time, 1, 13), '-', ''), ' ', '')
+         || lpad(CAST(CAST(substr(time, 15, 2) AS INTEGER) // 5 * 5 AS VARCHAR), 2, '0'), bytes FROM formatted)
+SELECT grain, slot, count(*) AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes FROM slots GROUP BY ALL"""
+)
