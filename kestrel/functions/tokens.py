@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 TOKEN_PATTERNS = {
     "standard": r"[\p{L}\p{Nd}]+",
@@ -25,7 +26,7 @@ LOWERED = {"standard": True, "letter": True, "whitespace": False}
 WORD_CHAR = r"[\p{L}\p{Nd}]"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fold_accents(text: pd.Series) -> pd.Series:
     # Unicode decomposition has no JVM-side SQL function; strip combining marks here.
     def fold(s):

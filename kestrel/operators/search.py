@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import WORD_CHAR, standard_tokens, tokenize
 from kestrel.operators.sizing import broadcast_if_small
+from kestrel.operators.topn import global_rank
 
 K1 = 1.2
 B = 0.75
@@ -157,7 +158,7 @@ def top_k(scored: DataFrame, k: int | None, offset: int = 0) -> DataFrame:
     """
     order = [F.round("score", SCORE_DECIMALS).desc(), F.col("id").asc()]
     if k is None:
-        ranked = scored.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        ranked = global_rank(scored, order)
         return ranked.filter(F.col("rank") > offset).select("rank", "id", "score")
     head = scored.orderBy(*order).limit(offset + k)
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -640,7 +641,8 @@ class FunctionScore(Query):
 
     def run(self, ix: Index) -> DataFrame:
         base = self.query.run(ix)
-        dates = ix.corpus.select("id", "date")
+        has_date = "date" in ix.corpus.columns
+        dates = ix.corpus.select("id", F.col("date") if has_date else F.lit(None).cast("timestamp").alias("date"))
         joined = base.join(dates, "id", "left")
         if self.random_filter is not None:
             flt = self.random_filter.run(ix).select("id", F.lit(True).alias("_rf"))

@@ -152,3 +152,61 @@ def publish_to_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kestrel.streaming.jobs import queue_messages
 
     return queue_messages(clean_job(spark, tables_dir), "region", topic="clean_access_log")
+
+
+# ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
+
+_APP_CLEAN_CTE = r"""
+fields AS (SELECT line, received_at, string_split(line, chr(9)) AS f FROM app_lines),
+parsed AS (
+  SELECT *, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts,
+    split_part(split_part(string_split(replace(f[2], '"', ''), ' ')[2], '/', 4), '?', 1) AS endpoint
+  FROM fields WHERE len(f) = 4),
+clean AS (
+  SELECT CAST(strftime(ts, '%Y%m%d') AS INTEGER) AS day, endpoint,
+    CAST(CASE endpoint WHEN 'login.do' THEN 1 WHEN 'load.do' THEN 2 WHEN 'getUser.do' THEN 3 WHEN 'payNotify.do' THEN 4
+      WHEN 'commitOrder.do' THEN 5 WHEN 'getActiList.do' THEN 6 WHEN 'getAddress.do' THEN 7 WHEN 'getAwardList.do' THEN 8
+      ELSE 9 END AS INTEGER) AS code,
+    CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS status,
+    trim(f[4]) AS ip, received_at
+  FROM parsed WHERE ts IS NOT NULL)"""
+
+APP_LOG_CLEAN_SQL = "WITH " + _APP_CLEAN_CTE + "\nSELECT day, endpoint, code, status, ip, received_at FROM clean"
+
+BACKFILL_DAILY_COUNTERS_SQL = (
+    "WITH " + _APP_CLEAN_CTE
+    + r"""
+SELECT 'endpoint' AS kind, CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, count(*) AS count
+FROM clean WHERE code < 6 GROUP BY ALL
+UNION ALL
+SELECT 'status', CAST(day AS VARCHAR) || '_' || CAST(status AS VARCHAR), count(*)
+FROM clean WHERE code < 6 AND status IS NOT NULL GROUP BY ALL"""
+)
+
+STREAM_DAILY_ENDPOINT_COUNTS_SQL = (
+    "WITH " + _APP_CLEAN_CTE
+    + r"""
+SELECT CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, day, code, count(*) AS count
+FROM clean WHERE code < 6 GROUP BY ALL"""
+)
+
+STREAM_DAILY_STATUS_COUNTS_SQL = (
+    "WITH " + _APP_CLEAN_CTE
+    + r"""
+SELECT CAST(day AS VARCHAR) || '_' || CAST(status AS VARCHAR) AS row_key, day, status, count(*) AS count
+FROM clean WHERE code < 6 AND status IS NOT NULL GROUP BY ALL"""
+)
+
+STREAM_DAILY_LOGINS_SQL = (
+    "WITH " + _APP_CLEAN_CTE
+    + r"""
+SELECT CAST(day AS VARCHAR) || '_login' AS row_key, day, 'login' AS name, count(*) AS count
+FROM clean WHERE endpoint = 'login.do' GROUP BY ALL"""
+)
+
+STREAM_DAILY_PAYMENTS_SQL = (
+    "WITH " + _APP_CLEAN_CTE
+    + r"""
+SELECT CAST(day AS VARCHAR) || '_payment' AS row_key, day, 'payment' AS name, count(*) AS count
+FROM clean WHERE endpoint = 'payNotify.do' AND status = 200 GROUP BY ALL"""
+)
