@@ -144,22 +144,31 @@ def count_rows(ix: S.Index, query: S.Query | None = None, prefix: str | None = N
 def dictionary_terms(corpus: DataFrame, words: DataFrame, field: str = "content") -> DataFrame:
     """Every occurrence of a dictionary word inside unspaced text, by code-point position.
 
-    Candidate start positions are those whose character begins some dictionary word
-    (a broadcast semi-join); from each, the substrings of the dictionary's word lengths
-    are cut and equi-joined with the word table. Overlapping matches all count.
+    Candidate start positions are those whose character begins some dictionary word.
+    When every word starts with an ideograph, positions are first narrowed to ideographs
+    inside the JVM (a higher-order filter over the text), so plain text costs nothing.
+    From each candidate start the substrings of the dictionary's word lengths are cut and
+    equi-joined with the (size-checked, broadcast) word table; overlapping matches all count.
     """
     from kestrel.operators.sizing import broadcast_if_small
     from kestrel.plans.text import code_points
 
     dict_words = words.select("word").filter(F.col("word").isNotNull() & (F.length("word") > 0)).distinct()
     dict_words = dict_words.withColumn("first", code_points(F.col("word"))[0]).withColumn("len", F.size(code_points(F.col("word"))))
-    small_words, _ = broadcast_if_small(dict_words.select("word"), 5_000_000)
-    firsts, _ = broadcast_if_small(dict_words.select(F.col("first").alias("c")).distinct(), 5_000_000)
-    lengths = sorted({r["len"] for r in dict_words.select("len").distinct().collect()})
+    summary = dict_words.agg(
+        F.collect_set("len").alias("lengths"), F.min(F.col("first").rlike(r"^\p{IsHan}$").cast("int")).alias("all_han")
+    ).first()
+    lengths = sorted(summary["lengths"] or [])
     if not lengths:
         return corpus.select("id", F.lit(0).alias("start"), F.lit("").alias("word")).limit(0)
-    chars = corpus.select("id", code_points(F.col(field)).alias("cs")).filter(F.col("cs").isNotNull())
-    starts = chars.select("id", "cs", F.posexplode("cs").alias("start", "c")).join(firsts, "c", "left_semi")
+    small_words, _ = broadcast_if_small(dict_words.select("word"), 5_000_000)
+    firsts, _ = broadcast_if_small(dict_words.select(F.col("first").alias("c")).distinct(), 5_000_000)
+    chars = corpus.select("id", code_points(F.col(field)).alias("cs")).filter(F.size("cs") > 0)
+    positions = F.sequence(F.lit(0), F.size("cs") - 1)
+    if summary["all_han"] == 1:
+        positions = F.filter(positions, lambda i: F.element_at(F.col("cs"), i + 1).rlike(r"^\p{IsHan}$"))
+    starts = chars.select("id", "cs", F.explode(positions).alias("start"))
+    starts = starts.withColumn("c", F.element_at(F.col("cs"), F.col("start") + 1)).join(firsts, "c", "left_semi")
     grams = starts.select(
         "id", F.col("start").cast("int").alias("start"), "cs", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("len")
     ).filter(F.col("start") + F.col("len") <= F.size("cs"))
@@ -311,11 +320,8 @@ def count_rows_job(spark, tables_dir):
 
 
 def dictionary_terms_job(spark, tables_dir):
-    """Dictionary: the distinct CJK title words (1-8 characters) of the corpus, found in the content."""
+    """Dictionary: the opening two characters of every CJK run in the corpus content."""
     corpus = _corpus(spark, tables_dir)
-    words = (
-        article_tokens(corpus, "title")
-        .select(F.col("term").alias("word"))
-        .filter(F.col("word").rlike(r"\p{IsHan}") & (F.length("word") <= 8))
-    )
+    runs = corpus.select(F.explode(F.regexp_extract_all(F.col("content"), F.lit(r"\p{IsHan}+"), 0)).alias("run"))
+    words = runs.filter(F.length("run") >= 2).select(F.substring("run", 1, 2).alias("word")).distinct()
     return dictionary_terms(corpus, words)
