@@ -39,7 +39,8 @@ def article_base(articles: DataFrame) -> DataFrame:
     """One row per non-null id with ``version`` 1.
 
     Exact repeats collapse; among different rows of one id the one with the latest date
-    (null dates oldest), then the greatest content, is kept.
+    (null dates oldest), then the greatest content, is kept; remaining ties go to the
+    greatest author, title, price, view and tag in that order (nulls smallest).
     """
     with_id = articles.filter(F.col(KEY).isNotNull())
     latest = K.latest_per_key(with_id, KEY, ["date", "content"], ALL_FIELDS)
@@ -178,3 +179,76 @@ def article_table_evolve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def article_bulk_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return article_bulk_load(read_table(spark, tables_dir, "articles"))
+
+
+# ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
+
+BASE_CTE = r"""
+base AS (
+  SELECT id, author, title, content, price, view, tag, date, related, CAST(1 AS BIGINT) AS version FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY date DESC NULLS LAST, content DESC, author DESC NULLS LAST,
+      title DESC NULLS LAST, price DESC NULLS LAST, view DESC NULLS LAST, tag DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM articles) WHERE id IS NOT NULL) WHERE rn = 1)"""
+
+ARTICLE_UPSERT_SQL = "WITH " + BASE_CTE + r""",
+idx AS (SELECT * FROM article_changes WHERE op = 'index' AND id IS NOT NULL),
+last AS (
+  SELECT l.*, c.n FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM idx) l
+  JOIN (SELECT id, count(*) AS n FROM idx GROUP BY id) c ON l.id = c.id WHERE l.rn = 1)
+SELECT coalesce(l.id, b.id) AS id,
+  CASE WHEN l.id IS NOT NULL THEN l.title ELSE b.title END AS title,
+  CASE WHEN l.id IS NOT NULL THEN l.content ELSE b.content END AS content,
+  CASE WHEN l.id IS NOT NULL THEN l.price ELSE b.price END AS price,
+  CASE WHEN l.id IS NOT NULL THEN l.view ELSE b.view END AS view,
+  CASE WHEN l.id IS NOT NULL THEN l.tag ELSE b.tag END AS tag,
+  CASE WHEN l.id IS NOT NULL THEN l.date ELSE b.date END AS date,
+  coalesce(b.version, 0) + coalesce(l.n, 0) AS version
+FROM base b FULL OUTER JOIN last l ON b.id = l.id"""
+
+ARTICLE_PATCH_SQL = "WITH " + BASE_CTE + r""",
+p AS (
+  SELECT id,
+    arg_max(title, seq) FILTER (WHERE title IS NOT NULL) AS title,
+    arg_max(content, seq) FILTER (WHERE content IS NOT NULL) AS content,
+    arg_max(price, seq) FILTER (WHERE price IS NOT NULL) AS price,
+    arg_max(view, seq) FILTER (WHERE view IS NOT NULL) AS view,
+    arg_max(tag, seq) FILTER (WHERE tag IS NOT NULL) AS tag,
+    arg_max(date, seq) FILTER (WHERE date IS NOT NULL) AS date
+  FROM article_changes WHERE op = 'update' AND id IS NOT NULL GROUP BY id)
+SELECT b.id, coalesce(p.title, b.title) AS title, coalesce(p.content, b.content) AS content,
+  coalesce(p.price, b.price) AS price, coalesce(p.view, b.view) AS view, coalesce(p.tag, b.tag) AS tag,
+  coalesce(p.date, b.date) AS date
+FROM base b LEFT JOIN p ON b.id = p.id"""
+
+ARTICLE_DELETE_KEYS_SQL = "WITH " + BASE_CTE + r"""
+SELECT id, title, date FROM base
+WHERE id NOT IN (SELECT id FROM article_changes WHERE op = 'delete' AND id IS NOT NULL)"""
+
+ARTICLE_DELETE_WHERE_SQL = "WITH " + BASE_CTE + r"""
+SELECT id, title, date FROM base WHERE NOT coalesce(date < TIMESTAMPTZ '2023-07-01 00:00:00+00', false)"""
+
+ARTICLE_GET_SQL = "WITH " + BASE_CTE + r"""
+SELECT id, author, title, price, date FROM base
+WHERE id IN (SELECT id FROM article_changes WHERE id IS NOT NULL)"""
+
+ARTICLE_CELLS_SQL = "WITH " + BASE_CTE + r"""
+SELECT id, 'author' AS field, author AS value FROM base WHERE author IS NOT NULL
+UNION ALL SELECT id, 'title', title FROM base WHERE title IS NOT NULL
+UNION ALL SELECT id, 'content', content FROM base WHERE content IS NOT NULL
+UNION ALL SELECT id, 'price', price FROM base WHERE price IS NOT NULL
+UNION ALL SELECT id, 'view', view FROM base WHERE view IS NOT NULL
+UNION ALL SELECT id, 'tag', tag FROM base WHERE tag IS NOT NULL"""
+
+ARTICLE_TABLE_EVOLVE_SQL = "WITH " + BASE_CTE + r"""
+SELECT id, title, price, view, date,
+  CASE WHEN regexp_full_match(view, '[+-]?[0-9]+') THEN TRY_CAST(view AS BIGINT) END AS view_count,
+  CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(price) AS DOUBLE) END AS price_num
+FROM base"""
+
+ARTICLE_VIEW_BUMP_SQL = "WITH " + BASE_CTE + r"""
+SELECT id, tag,
+  CASE WHEN list_contains(string_split(tag, ' '), 'spark') AND regexp_full_match(view, '[+-]?[0-9]+')
+            AND TRY_CAST(view AS BIGINT) IS NOT NULL
+       THEN CAST(TRY_CAST(view AS BIGINT) + 1 AS VARCHAR) ELSE view END AS view
+FROM base"""

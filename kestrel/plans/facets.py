@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import standard_tokens
-from kestrel.plans.articles import article_base, integer_text, number_text
+from kestrel.plans.articles import BASE_CTE, article_base, integer_text, number_text
 from kestrel.sources.tables import read_table
 
 UNITS = ("day", "month", "year")
@@ -176,3 +176,43 @@ def agg_reverse_nested_job(spark, tables_dir):
 
 def article_related_flat_job(spark, tables_dir):
     return article_related_flat(_corpus(spark, tables_dir))
+
+
+# ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
+
+_VIEWS = r"CASE WHEN regexp_full_match(view, '[+-]?[0-9]+') THEN TRY_CAST(view AS BIGINT) END"
+_TAGS = r"list_distinct(regexp_extract_all(lower(tag), '[\p{L}\p{Nd}]+'))"
+
+AGG_TERMS_SQL = "WITH " + BASE_CTE + f""",
+buckets AS (SELECT unnest({_TAGS}) AS tag, {_VIEWS} AS views FROM base),
+agg AS (SELECT tag, count(*) AS docs, CAST(coalesce(sum(views), 0) AS BIGINT) AS views FROM buckets GROUP BY tag)
+SELECT CAST(row_number() OVER (ORDER BY views DESC, docs DESC, tag ASC) AS INTEGER) AS rank, tag, docs, views
+FROM agg ORDER BY views DESC, docs DESC, tag ASC LIMIT 10"""
+
+AGG_METRICS_SQL = "WITH " + BASE_CTE + f"""
+SELECT author, count(v) AS n, sum(v)::BIGINT AS sum, avg(v) AS avg, max(v) AS max, min(v) AS min
+FROM (SELECT author, {_VIEWS} AS v FROM base) GROUP BY author"""
+
+AGG_FILTER_BUCKET_SQL = "WITH " + BASE_CTE + f""",
+rows AS (
+  SELECT author, {_VIEWS} AS v,
+    coalesce(CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                  THEN TRY_CAST(trim(price) AS DOUBLE) END >= 100, false) AS hit
+  FROM base)
+SELECT author, count(*) AS docs, count(*) FILTER (WHERE hit) AS matching,
+  CAST(coalesce(sum(v) FILTER (WHERE hit), 0) AS BIGINT) AS matching_views
+FROM rows GROUP BY author"""
+
+_ELEMENTS = """elements AS (
+  SELECT id, related[i].name_value AS name_value, related[i].weight AS weight, i - 1 AS pos, related[1].name_value AS first_name
+  FROM (SELECT id, related, generate_subscripts(related, 1) AS i FROM base WHERE related IS NOT NULL))"""
+
+AGG_NESTED_SQL = "WITH " + BASE_CTE + ", " + _ELEMENTS + """
+SELECT name_value, count(*) AS elements, sum(weight)::BIGINT AS weight_sum, max(weight) AS weight_max
+FROM elements GROUP BY name_value"""
+
+AGG_REVERSE_NESTED_SQL = "WITH " + BASE_CTE + ", " + _ELEMENTS + """
+SELECT name_value, count(*) AS elements, count(DISTINCT id) AS articles FROM elements GROUP BY name_value"""
+
+ARTICLE_RELATED_FLAT_SQL = "WITH " + BASE_CTE + ", " + _ELEMENTS + """
+SELECT id, CAST(pos AS INTEGER) AS pos, name_value, weight, first_name FROM elements"""
