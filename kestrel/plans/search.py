@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import tokenize
 from kestrel.functions.weblog import wall_time_text
 from kestrel.operators import search as S
-from kestrel.plans.articles import article_base
+from kestrel.plans.articles import BASE_CTE as _BASE, article_base
 from kestrel.sources.tables import read_table
 
 TEXT_FIELDS = ["title", "content", "tag"]
@@ -325,3 +325,57 @@ def dictionary_terms_job(spark, tables_dir):
     runs = corpus.select(F.explode(F.regexp_extract_all(F.col("content"), F.lit(r"\p{IsHan}+"), 0)).alias("run"))
     words = runs.filter(F.length("run") >= 2).select(F.substring("run", 1, 2).alias("word")).distinct()
     return dictionary_terms(corpus, words)
+
+
+# ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
+
+
+
+_STD = r"regexp_extract_all(lower({col}), '[\p{{L}}\p{{Nd}}]+')"
+
+
+def _std(col: str) -> str:
+    return _STD.format(col=col)
+
+
+ARTICLE_TOKENS_SQL = "WITH " + _BASE + f"""
+SELECT id, CAST(i - 1 AS INTEGER) AS position, {_std('content')}[i] AS term
+FROM (SELECT id, content, generate_subscripts({_std('content')}, 1) AS i FROM base WHERE content IS NOT NULL)"""
+
+SEARCH_ALL_SQL = "WITH " + _BASE + "\nSELECT id, 1.0 AS score FROM base"
+
+SEARCH_TERM_SQL = "WITH " + _BASE + f"\nSELECT id, 1.0 AS score FROM base WHERE list_contains({_std('tag')}, 'spark')"
+
+SEARCH_TERMS_SQL = "WITH " + _BASE + f"""
+SELECT id, 1.0 AS score FROM base WHERE list_has_any({_std('tag')}, ['spark', 'kafka', 'hadoop'])"""
+
+SEARCH_RANGE_SQL = "WITH " + _BASE + r"""
+SELECT id, 1.0 AS score FROM (
+  SELECT id, CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                  THEN TRY_CAST(trim(price) AS DOUBLE) END AS p FROM base)
+WHERE p >= 100 AND p < 500"""
+
+SEARCH_EXISTS_SQL = "WITH " + _BASE + f"\nSELECT id, 1.0 AS score FROM base WHERE len({_std('tag')}) > 0"
+
+SEARCH_PREFIX_SQL = "WITH " + _BASE + f"""
+SELECT id, 1.0 AS score FROM base WHERE len(list_filter({_std('title')}, lambda t: starts_with(t, 'bad'))) > 0"""
+
+SEARCH_NESTED_SQL = "WITH " + _BASE + """
+SELECT id, 1.0 AS score FROM base
+WHERE len(list_filter(related, lambda e: e.name_value = 'dadata' AND e.weight IS NOT NULL AND e.weight >= 0)) > 0"""
+
+COUNT_ROWS_SQL = "WITH " + _BASE + "\nSELECT count(*) AS rows FROM base"
+
+SEARCH_MATCH_SQL = "WITH " + _BASE + f""",
+toks AS (SELECT id, unnest({_std('content')}) AS term FROM base),
+dl AS (SELECT id, count(*) AS dl FROM toks GROUP BY id),
+stats AS (SELECT (SELECT count(*) FROM base) AS n, (SELECT sum(dl) FROM dl) / (SELECT count(*) FROM base) AS avgdl),
+q AS (SELECT DISTINCT unnest({_std("'" + EXAMPLE_TEXT + "'")}) AS term),
+tf AS (SELECT id, term, count(*) AS tf FROM toks WHERE term IN (SELECT term FROM q) GROUP BY id, term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+scored AS (
+  SELECT tf.id, sum(ln(1 + (s.n - df.df + 0.5) / (df.df + 0.5)) * tf.tf * 2.2
+                    / (tf.tf + 1.2 * (0.25 + 0.75 * dl.dl / s.avgdl))) AS score
+  FROM tf JOIN df USING (term) JOIN dl USING (id) CROSS JOIN stats s GROUP BY tf.id)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
+FROM scored ORDER BY round(score, 6) DESC, id LIMIT 10"""

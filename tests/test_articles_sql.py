@@ -9,6 +9,7 @@ from conftest import duck_rows, rows_of
 
 from kestrel.plans import articles as A
 from kestrel.plans import facets as FA
+from kestrel.plans import search as SE
 
 CASES = [
     (A.article_upsert_job, A.ARTICLE_UPSERT_SQL),
@@ -36,3 +37,25 @@ def test_matches_reference_sql(spark, data_root, job, sql, folder):
     got = job(spark, d)
     cols = [c for c in got.columns if c not in TIME_COLS]
     assert rows_of(got, cols) == duck_rows(sql, d, ["articles", "article_changes"], cols)
+
+
+SEARCH_CASES = [
+    (SE.article_tokens_job, SE.ARTICLE_TOKENS_SQL),
+    (SE.search_all_job, SE.SEARCH_ALL_SQL),
+    (SE.search_term_job, SE.SEARCH_TERM_SQL),
+    (SE.search_terms_job, SE.SEARCH_TERMS_SQL),
+    (SE.search_range_job, SE.SEARCH_RANGE_SQL),
+    (SE.search_exists_job, SE.SEARCH_EXISTS_SQL),
+    (SE.search_prefix_job, SE.SEARCH_PREFIX_SQL),
+    (SE.search_nested_job, SE.SEARCH_NESTED_SQL),
+    (SE.count_rows_job, SE.COUNT_ROWS_SQL),
+    (SE.search_match_job, SE.SEARCH_MATCH_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SEARCH_CASES, ids=[c[0].__name__ for c in SEARCH_CASES])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_search_matches_reference_sql(spark, data_root, job, sql, folder):
+    d = os.path.join(data_root, folder)
+    got = job(spark, d)
+    assert rows_of(got) == duck_rows(sql, d, ["articles"], got.columns)
