@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED_QUAD = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+_DOTTED_QUAD = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
 
 
 def ipv4_to_number(text: Column) -> Column:
-    """Dotted quad to its unsigned 32-bit value as LONG; null unless four decimal octets 0-255."""
-    octets = [F.regexp_extract(text, _DOTTED_QUAD, i).try_cast("long") for i in range(1, 5)]
-    valid = text.rlike(_DOTTED_QUAD)
-    for o in octets:
-        valid = valid & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(valid, value)
+    """Dotted quad to its unsigned 32-bit value as LONG; null unless four decimal octets 0-255.
+
+    One regular-expression test validates the shape; the octets come from a plain split.
+    """
+    octets = F.split(text, r"\.", 4)
+    parts = [F.get(octets, i).try_cast("long") for i in range(4)]
+    in_range = (parts[0] <= 255) & (parts[1] <= 255) & (parts[2] <= 255) & (parts[3] <= 255)
+    value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
+    return F.when(text.rlike(_DOTTED_QUAD), F.when(in_range, value))

@@ -107,3 +107,28 @@ def stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """Fresh ``(sink, checkpoint)`` folders under the shared checkpoint root."""
     root = shared_dir(spark, f"stream-{name}")
     return os.path.join(root, "sink"), os.path.join(root, "checkpoint")
+
+
+def kafka_stream(spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "latest") -> DataFrame:
+    """Subscribe to Kafka topics: key and value as text, with topic, partition and offset.
+
+    Needs the Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        "topic", "partition", "offset", "timestamp",
+    )
+
+
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text from a socket (for demonstrations; not fault tolerant)."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load().select(
+        F.col("value").alias("line")
+    )
