@@ -23,6 +23,7 @@ import datetime as dt
 import re
 from dataclasses import dataclass, field as dc_field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,8 +110,16 @@ class Index:
         return sorted({r["t"] for r in df.collect()})
 
 
-def make_index(corpus: DataFrame, fields: list[str]) -> Index:
-    return Index(corpus, build_postings(corpus, fields), fields)
+def make_index(corpus: DataFrame, fields: list[str], persist: bool = True) -> Index:
+    """Index ``fields`` of ``corpus``.
+
+    Compound and multi-field queries read the postings several times, so they are kept
+    (memory, spilling to disk) after their first use unless ``persist`` is off.
+    """
+    postings = build_postings(corpus, fields)
+    if persist:
+        postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
+    return Index(corpus, postings, fields)
 
 
 # ---------------------------------------------------------------------------------------

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tables whose rows carry raw text that every job parses with regular expressions.
 TEXT_HEAVY = {"access_lines", "app_lines", "text_lines", "articles", "article_changes", "visit_lines", "brand_lines"}
@@ -14,8 +15,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as Parquet under ``tables_dir``.
 
     Parsing raw text is CPU-bound. When a text table arrives in fewer input splits than
-    the cluster has cores (one large row group, say), the rows are spread round-robin
-    over all cores first; a table that already arrives in many splits is read as is.
+    the cluster has cores (one large row group, say), the rows are spread over all cores
+    first; a table that already arrives in many splits is read as is.
     """
     df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
     if name in TEXT_HEAVY:
@@ -24,8 +25,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has far fewer partitions."""
+    """Spread ``df`` over the default parallelism when it has far fewer partitions.
+
+    Rows are hash-partitioned on a hash of the whole row: as even as round-robin for
+    distinct rows, repeatable when a task is retried, and without the local sort a
+    retry-safe round-robin needs. (Catalyst still pushes cheap row filters below this
+    exchange, which also shrinks what is shuffled.)
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df

@@ -56,7 +56,7 @@ COUNTER_STREAMS = {
 }
 
 
-def run_counter(spark: SparkSession, kind: str, source_dir: str, sink: str, checkpoint: str, files_per_trigger: int = 8) -> DataFrame:
+def run_counter(spark: SparkSession, kind: str, source_dir: str, sink: str, checkpoint: str, files_per_trigger: int = 2) -> DataFrame:
     """Run a daily counter over the files of ``source_dir`` to the end; return the totals."""
     build, keys = COUNTER_STREAMS[kind]
     stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA, max_files_per_trigger=files_per_trigger)
@@ -185,7 +185,7 @@ def blacklist_filter_stream(visits: DataFrame, blacklist: DataFrame) -> DataFram
 
 def run_blacklist_filter(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, blacklist: list[str] | None = None) -> DataFrame:
     names = spark.createDataFrame([(n,) for n in (blacklist or DEFAULT_BLACKLIST)], "name string")
-    stream = io.file_stream(spark, source_dir, VISIT_LINE_SCHEMA, max_files_per_trigger=8)
+    stream = io.file_stream(spark, source_dir, VISIT_LINE_SCHEMA, max_files_per_trigger=2)
     io.run_to_end(io.start(blacklist_filter_stream(stream, names), sink, checkpoint, "append"))
     return io.read_batches(spark, sink).drop("batch_id")
 
@@ -211,7 +211,7 @@ def collector_word_count_stream(messages: DataFrame, body_col: str = "line") ->
 
 
 def run_collector_word_count(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
-    stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA, max_files_per_trigger=8)
+    stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA, max_files_per_trigger=2)
     io.run_to_end(io.start(collector_word_count_stream(stream), sink, checkpoint, "update"))
     return io.latest_totals(spark, sink, ["word"])
 
