@@ -252,3 +252,8 @@ SELECT id, tag,
             AND TRY_CAST(view AS BIGINT) IS NOT NULL
        THEN CAST(TRY_CAST(view AS BIGINT) + 1 AS VARCHAR) ELSE view END AS view
 FROM base"""
+
+
+def article_change_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change-feed rows that are not applied (unknown operation or missing id), with the reason."""
+    return change_rejects(_changes(spark, tables_dir)).select("seq", "op", KEY, "reason")

@@ -210,3 +210,10 @@ STREAM_DAILY_PAYMENTS_SQL = (
 SELECT CAST(day AS VARCHAR) || '_payment' AS row_key, day, 'payment' AS name, count(*) AS count
 FROM clean WHERE endpoint = 'payNotify.do' AND status = 200 GROUP BY ALL"""
 )
+
+
+def app_log_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined application-log lines with the reason each failed to parse."""
+    from kestrel.functions.applog import app_log_rejects
+
+    return app_log_rejects(read_table(spark, tables_dir, "app_lines"))
