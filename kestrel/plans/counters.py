@@ -156,7 +156,7 @@ def publish_to_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
 
-_APP_CLEAN_CTE = r"""
+APP_CLEAN_CTE = r"""
 fields AS (SELECT line, received_at, string_split(line, chr(9)) AS f FROM app_lines),
 parsed AS (
   SELECT *, try_strptime(f[1], '%Y-%m-%d %H:%M:%S') AS ts,
@@ -171,10 +171,10 @@ clean AS (
     trim(f[4]) AS ip, received_at
   FROM parsed WHERE ts IS NOT NULL)"""
 
-APP_LOG_CLEAN_SQL = "WITH " + _APP_CLEAN_CTE + "\nSELECT day, endpoint, code, status, ip, received_at FROM clean"
+APP_LOG_CLEAN_SQL = "WITH " + APP_CLEAN_CTE + "\nSELECT day, endpoint, code, status, ip, received_at FROM clean"
 
 BACKFILL_DAILY_COUNTERS_SQL = (
-    "WITH " + _APP_CLEAN_CTE
+    "WITH " + APP_CLEAN_CTE
     + r"""
 SELECT 'endpoint' AS kind, CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, count(*) AS count
 FROM clean WHERE code < 6 GROUP BY ALL
@@ -183,35 +183,6 @@ SELECT 'status', CAST(day AS VARCHAR) || '_' || CAST(status AS VARCHAR), count(*
 FROM clean WHERE code < 6 AND status IS NOT NULL GROUP BY ALL"""
 )
 
-STREAM_DAILY_ENDPOINT_COUNTS_SQL = (
-    "WITH " + _APP_CLEAN_CTE
-    + r"""
-SELECT CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, day, code, count(*) AS count
-FROM clean WHERE code < 6 GROUP BY ALL"""
-)
-
-STREAM_DAILY_STATUS_COUNTS_SQL = (
-    "WITH " + _APP_CLEAN_CTE
-    + r"""
-SELECT CAST(day AS VARCHAR) || '_' || CAST(status AS VARCHAR) AS row_key, day, status, count(*) AS count
-FROM clean WHERE code < 6 AND status IS NOT NULL GROUP BY ALL"""
-)
-
-STREAM_DAILY_LOGINS_SQL = (
-    "WITH " + _APP_CLEAN_CTE
-    + r"""
-SELECT CAST(day AS VARCHAR) || '_login' AS row_key, day, 'login' AS name, count(*) AS count
-FROM clean WHERE endpoint = 'login.do' GROUP BY ALL"""
-)
-
-STREAM_DAILY_PAYMENTS_SQL = (
-    "WITH " + _APP_CLEAN_CTE
-    + r"""
-SELECT CAST(day AS VARCHAR) || '_payment' AS row_key, day, 'payment' AS name, count(*) AS count
-FROM clean WHERE endpoint = 'payNotify.do' AND status = 200 GROUP BY ALL"""
-)
-
-
 def app_log_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined application-log lines with the reason each failed to parse."""
     from kestrel.functions.applog import app_log_rejects

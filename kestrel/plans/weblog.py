@@ -604,3 +604,11 @@ slots AS (
          || lpad(CAST(CAST(substr(time, 15, 2) AS INTEGER) // 5 * 5 AS VARCHAR), 2, '0'), bytes FROM formatted)
 SELECT grain, slot, count(*) AS requests, coalesce(sum(bytes), 0)::BIGINT AS bytes FROM slots GROUP BY ALL"""
 )
+
+TOP_HITS_PER_REGION_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r"""
+SELECT region, hit, time, endpoint, owner, play_type FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY time DESC, endpoint, owner, play_type) AS INTEGER) AS hit
+  FROM clean) WHERE hit <= 3"""
+)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.applog import app_log_clean
 from kestrel.plans import counters as C
-from kestrel.plans.text import split_tokens, whitespace_tokens
+from kestrel.plans.text import split_tokens, strip_whitespace, whitespace_tokens
 from kestrel.streaming import io
 
 APP_LINE_SCHEMA = "line string, received_at timestamp"
@@ -91,7 +91,7 @@ def sliding_word_count_stream(lines: DataFrame, size: str = "5 seconds", slide:
 
 def per_batch_word_counts(batch: DataFrame, batch_id: int) -> DataFrame:
     """Word counts of one micro-batch only (lines trimmed first); nothing carries over."""
-    words = batch.select("file_name", F.explode(split_tokens(F.trim(F.col("line")), " ")).alias("word"))
+    words = batch.select("file_name", F.explode(split_tokens(strip_whitespace(F.col("line")), " ")).alias("word"))
     return words.groupBy("file_name", "word").agg(F.count("*").alias("count"))
 
 
@@ -206,7 +206,7 @@ def run_running_units(spark: SparkSession, source_dir: str, sink: str, checkpoin
 
 def collector_word_count_stream(messages: DataFrame, body_col: str = "line") -> DataFrame:
     """Message bodies trimmed to text, split on single spaces, counted over the stream."""
-    body = F.trim(F.col(body_col).cast("string"))
+    body = strip_whitespace(F.col(body_col).cast("string"))
     return messages.select(F.explode(split_tokens(body, " ")).alias("word")).groupBy("word").agg(F.count("*").alias("count"))
 
 

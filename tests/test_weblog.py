@@ -23,6 +23,7 @@ SQL_CASES = [
     (P.share_of_total_job, P.SHARE_OF_TOTAL_SQL),
     (P.daily_traffic_job, P.DAILY_TRAFFIC_SQL),
     (P.five_minute_traffic_job, P.FIVE_MINUTE_TRAFFIC_SQL),
+    (P.top_hits_per_region_job, P.TOP_HITS_PER_REGION_SQL),
 ]
 
 
