@@ -20,6 +20,7 @@ with ``N`` the corpus size and ``avgdl`` the mean field length over all corpus d
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 from dataclasses import dataclass, field as dc_field
 
@@ -110,6 +111,20 @@ class Index:
         return sorted({r["t"] for r in df.collect()})
 
 
+def write_index(ix: Index, path: str, partitions: int = 64) -> None:
+    """Store the postings (sorted by field and term) and the per-field statistics."""
+    write_postings(ix.postings, os.path.join(path, "postings"), partitions)
+    ix.field_stats_table().write.mode("overwrite").parquet(os.path.join(path, "field_stats"))
+
+
+def load_index(spark: SparkSession, corpus: DataFrame, path: str) -> Index:
+    """An index over stored postings: term filters reach the Parquet scan, so a query reads
+    only the row groups of its terms instead of rebuilding the postings."""
+    postings = spark.read.parquet(os.path.join(path, "postings"))
+    stats = {r["field"]: (r["docs"], r["avgdl"]) for r in spark.read.parquet(os.path.join(path, "field_stats")).collect()}
+    return Index(corpus, postings, sorted(stats), _stats=stats)
+
+
 def make_index(corpus: DataFrame, fields: list[str], persist: bool = True) -> Index:
     """Index ``fields`` of ``corpus``.
 

@@ -196,3 +196,15 @@ def test_global_rank_matches_sort(spark):
     got = [(r["rank"], r["id"]) for r in global_rank(df, order, partitions=5).orderBy("rank").collect()]
     want = sorted(((-s, i) for i, s in ((r["id"], r["score"]) for r in df.collect())))
     assert got == [(n + 1, i) for n, (_, i) in enumerate(want)]
+
+
+def test_stored_index_gives_same_scores(spark, ix, tmp_out):
+    import os
+
+    S.write_index(ix, os.path.join(tmp_out, "ix"))
+    stored = S.load_index(spark, ix.corpus, os.path.join(tmp_out, "ix"))
+    a = {r["id"]: r["score"] for r in S.Match("content", "spark kafka").run(ix).collect()}
+    b = {r["id"]: r["score"] for r in S.Match("content", "spark kafka").run(stored).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+    plan = S.Match("content", "spark").run(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "field" in plan
