@@ -2,7 +2,7 @@
 reports, filters and publishing.
 
 Each job has two halves: a function building the streaming DataFrame (the same column
-code as the batch jobs, so batch and stream count the same rows) and a ``run_*`` driver
+code as the batch jobs, so batch and stream count the same rows) and a ``run_*`` runner
 that starts it with a checkpoint and a replay-safe sink. Running totals are kept in
 Spark's checkpointed state and written as absolute values per key, so a restart resumes
 without losing or double counting, and a late record always reaches its own day.

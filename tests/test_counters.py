@@ -41,6 +41,7 @@ def _write_files(spark, root, chunks):
 
 
 def _line(day, name, status):
+    # a made-up application-log line
     return f'{day} 10:00:00\t"POST /app/api/{name}?mid=1 HTTP/1.1"\t{status}\t1.2.3.4'
 
 

@@ -1,4 +1,4 @@
-"""Keyed-table operators against a one-change-at-a-time reference, on random feeds."""
+"""Keyed-table operators against applying the changes one at a time, on random feeds."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from kestrel.operators import search as S
 from kestrel.plans import facets
 from kestrel.plans import search as P
 
+# made-up corpus for the tests
 DOCS = [
     ("d1", "Spark Streaming", "spark spark streaming with kafka", "spark log", "A"),
     ("d2", "Kafka basics", "kafka topics and partitions, kafka consumers", "kafka", "B"),
