@@ -80,25 +80,56 @@ def write_postings(postings: DataFrame, path: str, partitions: int = 64) -> None
 
 @dataclass
 class Index:
-    """A corpus with its postings and per-field statistics."""
+    """A corpus with its postings and per-field statistics.
+
+    Postings are built per field on first use and kept (memory, spilling to disk), so a
+    query touching one field never tokenises the others, and compound queries that read a
+    field several times build it once. An index over stored postings reads them instead.
+    """
 
     corpus: DataFrame
-    postings: DataFrame
     fields: list[str]
     keyword_fields: list[str] = dc_field(default_factory=lambda: ["id", "author"])
-    _stats: dict | None = None
+    stored: DataFrame | None = None
+    _postings: dict = dc_field(default_factory=dict)
+    _stats: dict = dc_field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
         return self.corpus.sparkSession
 
+    def postings_for(self, field: str) -> DataFrame:
+        """Postings rows of one analysed field."""
+        if field not in self._postings:
+            if self.stored is not None:
+                self._postings[field] = self.stored.filter(F.col("field") == field)
+            else:
+                self._postings[field] = build_postings(self.corpus, [field]).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._postings[field]
+
+    @property
+    def postings(self) -> DataFrame:
+        """Postings of every analysed field."""
+        out = None
+        for f in self.fields:
+            out = self.postings_for(f) if out is None else out.unionByName(self.postings_for(f))
+        return out
+
+    def field_stats(self, field: str) -> tuple[int, float]:
+        """``(N, avgdl)`` of a field; ``N`` counts all corpus documents, empty fields as length 0."""
+        if field not in self._stats:
+            n = self._docs()
+            total = self.postings_for(field).agg(F.sum("tf")).first()[0] or 0
+            self._stats[field] = (n, total / n if n else 0.0)
+        return self._stats[field]
+
+    def _docs(self) -> int:
+        if "_n" not in self._stats:
+            self._stats["_n"] = self.corpus.count()
+        return self._stats["_n"]
+
     def stats(self) -> dict[str, tuple[int, float]]:
-        """``field -> (N, avgdl)``; ``N`` counts all corpus documents, empty fields as length 0."""
-        if self._stats is None:
-            n = self.corpus.count()
-            sums = {r["field"]: r["total"] for r in self.postings.groupBy("field").agg(F.sum("tf").alias("total")).collect()}
-            self._stats = {f: (n, (sums.get(f, 0) or 0) / n if n else 0.0) for f in self.fields}
-        return self._stats
+        return {f: self.field_stats(f) for f in self.fields}
 
     def field_stats_table(self) -> DataFrame:
         """Per-field document count and average length, as stored beside the postings."""
@@ -121,20 +152,14 @@ def load_index(spark: SparkSession, corpus: DataFrame, path: str) -> Index:
     """An index over stored postings: term filters reach the Parquet scan, so a query reads
     only the row groups of its terms instead of rebuilding the postings."""
     postings = spark.read.parquet(os.path.join(path, "postings"))
-    stats = {r["field"]: (r["docs"], r["avgdl"]) for r in spark.read.parquet(os.path.join(path, "field_stats")).collect()}
-    return Index(corpus, postings, sorted(stats), _stats=stats)
-
+    rows = spark.read.parquet(os.path.join(path, "field_stats")).collect()
+    stats = {r["field"]: (r["docs"], r["avgdl"]) for r in rows}
+    return Index(corpus, sorted(stats), stored=postings, _stats=stats)
 
-def make_index(corpus: DataFrame, fields: list[str], persist: bool = True) -> Index:
-    """Index ``fields`` of ``corpus``.
 
-    Compound and multi-field queries read the postings several times, so they are kept
-    (memory, spilling to disk) after their first use unless ``persist`` is off.
-    """
-    postings = build_postings(corpus, fields)
-    if persist:
-        postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
-    return Index(corpus, postings, fields)
+def make_index(corpus: DataFrame, fields: list[str]) -> Index:
+    """Index ``fields`` of ``corpus`` (postings are built lazily, per field)."""
+    return Index(corpus, fields)
 
 
 # ---------------------------------------------------------------------------------------
@@ -158,12 +183,12 @@ def _terms_df(ix: Index, terms: list[str]) -> DataFrame:
 
 def bm25_parts(ix: Index, field: str, terms: list[str]) -> DataFrame:
     """``(id, field, term, tf, df, dl, idf, part)`` of the query terms found in ``field``."""
-    n, avgdl = ix.stats()[field]
+    n, avgdl = ix.field_stats(field)
     if not terms:
-        return ix.postings.limit(0).select(
+        return ix.postings_for(field).limit(0).select(
             "id", "field", "term", "tf", "df", "dl", F.lit(0.0).alias("idf"), F.lit(0.0).alias("part")
         )
-    hits = ix.postings.filter(F.col("field") == field).join(_terms_df(ix, terms), "term")
+    hits = ix.postings_for(field).join(_terms_df(ix, terms), "term")
     idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.lit(avgdl if avgdl else 1.0))
     part = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)
@@ -233,13 +258,13 @@ class CommonTerms(Query):
 
     def run(self, ix: Index) -> DataFrame:
         terms = ix.query_terms(self.text)
-        n, _ = ix.stats()[self.field]
+        n, _ = ix.field_stats(self.field)
         parts = bm25_parts(ix, self.field, terms)
         rare = F.col("df") / F.lit(float(n)) <= F.lit(self.cutoff)
         per_doc = parts.groupBy("id").agg(
             F.sum("part").alias("score"), F.max(rare.cast("int")).alias("has_rare"), F.count("*").alias("n_terms")
         )
-        vocab = ix.postings.filter((F.col("field") == self.field) & F.col("term").isin(terms)).select("term", "df").distinct()
+        vocab = ix.postings_for(self.field).filter(F.col("term").isin(terms)).select("term", "df").distinct()
         any_rare = vocab.filter(F.col("df") / F.lit(float(n)) <= F.lit(self.cutoff)).limit(1).count() > 0
         if any_rare:
             return per_doc.filter(F.col("has_rare") == 1).select("id", "score")
@@ -264,7 +289,7 @@ class Terms(Query):
 
     def run(self, ix: Index) -> DataFrame:
         if self.field in ix.fields:
-            hits = ix.postings.filter((F.col("field") == self.field) & F.col("term").isin(self.values))
+            hits = ix.postings_for(self.field).filter(F.col("term").isin(self.values))
         else:
             hits = ix.corpus.filter(F.col(self.field).isin(self.values))
         return _ids(hits)
@@ -305,7 +330,7 @@ class Exists(Query):
 
     def run(self, ix: Index) -> DataFrame:
         if self.field in ix.fields:
-            return _ids(ix.postings.filter(F.col("field") == self.field))
+            return _ids(ix.postings_for(self.field))
         col = F.col(self.field)
         dtype = dict(ix.corpus.dtypes)[self.field]
         cond = (F.size(col) > 0) if dtype.startswith("array") else col.isNotNull()
@@ -324,7 +349,7 @@ class Prefix(Query):
 
     def run(self, ix: Index) -> DataFrame:
         if self.field in ix.fields:
-            hits = ix.postings.filter((F.col("field") == self.field) & F.col("term").startswith(self.prefix))
+            hits = ix.postings_for(self.field).filter(F.col("term").startswith(self.prefix))
         else:
             hits = ix.corpus.filter(F.col(self.field).startswith(self.prefix))
         out = _ids(hits)
@@ -333,10 +358,10 @@ class Prefix(Query):
 
 def _term_or_value_matches(ix: Index, field: str, regex: str) -> DataFrame:
     if field in ix.fields:
-        vocab = ix.postings.filter(F.col("field") == field).select("term").distinct()
+        vocab = ix.postings_for(field).select("term").distinct()
         kept = vocab.filter(F.col("term").rlike(regex))
         small, _ = broadcast_if_small(kept, 2_000_000)
-        return _ids(ix.postings.filter(F.col("field") == field).join(small, "term"))
+        return _ids(ix.postings_for(field).join(small, "term"))
     return _ids(ix.corpus.filter(F.col(field).rlike(regex)))
 
 
@@ -386,14 +411,14 @@ class Fuzzy(Query):
     max_expansions: int = 50
 
     def run(self, ix: Index) -> DataFrame:
-        vocab = ix.postings.filter(F.col("field") == self.field).select("term", "df").distinct()
+        vocab = ix.postings_for(self.field).select("term", "df").distinct()
         cand = vocab.withColumn("dist", F.levenshtein(F.col("term"), F.lit(self.term)))
         cand = cand.filter(F.col("dist") <= self.edits)
         if self.prefix_length > 0:
             cand = cand.filter(F.substring("term", 1, self.prefix_length) == self.term[: self.prefix_length])
         kept = cand.orderBy(F.asc("dist"), F.desc("df"), F.asc("term")).limit(self.max_expansions).select("term")
         small, _ = broadcast_if_small(kept, max(self.max_expansions, 1))
-        return _ids(ix.postings.filter(F.col("field") == self.field).join(small, "term"))
+        return _ids(ix.postings_for(self.field).join(small, "term"))
 
 
 @dataclass
@@ -428,7 +453,7 @@ def _positions_by_term(ix: Index, field: str, terms: list[str], prefix_last: boo
     """Per document holding all ``terms``: ``p0..p{m-1}`` position arrays (last may be a prefix)."""
     m = len(terms)
     exact = terms[:-1] if prefix_last else terms
-    p = ix.postings.filter(F.col("field") == field)
+    p = ix.postings_for(field)
     cond = F.col("term").isin(exact)
     if prefix_last:
         cond = cond | F.col("term").startswith(terms[-1])
@@ -491,7 +516,7 @@ class SpanFirst(Query):
     end: int = 3
 
     def spans(self, ix: Index) -> DataFrame:
-        hits = ix.postings.filter((F.col("field") == self.field) & (F.col("term") == self.term))
+        hits = ix.postings_for(self.field).filter((F.col("term") == self.term))
         return hits.select("id", F.col("positions")[0].alias("first_position")).filter(F.col("first_position") < self.end)
 
     def run(self, ix: Index) -> DataFrame:
@@ -534,7 +559,7 @@ class SpanTerm(Query):
     term: str
 
     def spans(self, ix: Index) -> DataFrame:
-        hits = ix.postings.filter((F.col("field") == self.field) & (F.col("term") == self.term))
+        hits = ix.postings_for(self.field).filter((F.col("term") == self.term))
         return hits.select("id", F.explode("positions").alias("start")).select(
             "id", F.col("start").cast("int").alias("start"), (F.col("start") + 1).cast("int").alias("end")
         )

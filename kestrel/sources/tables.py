@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +30,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     Rows are hash-partitioned on a hash of the whole row: as even as round-robin for
     distinct rows, repeatable when a task is retried, and without the local sort a
-    retry-safe round-robin needs. (Catalyst still pushes cheap row filters below this
-    exchange, which also shrinks what is shuffled.)
+    retry-safe round-robin needs. The spread rows are kept (memory, spilling to disk):
+    otherwise Catalyst would push the parsing filters below the exchange, back into the
+    few scan tasks, and every job reading the table would shuffle it again. The input is
+    small by construction (fewer splits than half the cores).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        spread_df = df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+        return spread_df.persist(StorageLevel.MEMORY_AND_DISK)
     return df
