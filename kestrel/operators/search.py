@@ -55,15 +55,18 @@ def field_tokens(corpus: DataFrame, fields: list[str], mode: str = "standard", f
 def build_postings(corpus: DataFrame, fields: list[str]) -> DataFrame:
     """Postings of ``fields``: one row per (field, term, id) with tf, positions, dl and df.
 
-    Term statistics come from aggregations keyed by (field, term); the join that attaches
-    ``df`` to each posting broadcasts the vocabulary when it is provably small and falls
-    back to a shuffle join (split by adaptive skew handling for very common terms).
+    Tokens are grouped per (field, term, id) right where the document sits: when the
+    corpus is already partitioned by id (a keyed table is), no token is shuffled. That
+    per-document table is kept and both statistics derive from it: field lengths by id
+    (same partitioning, no shuffle) and document frequencies by term. The frequency join
+    broadcasts the vocabulary when it is provably small and otherwise shuffles, with
+    adaptive skew handling splitting very common terms.
     """
     toks = field_tokens(corpus, fields)
     per_doc = toks.groupBy("field", "term", "id").agg(
         F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list(F.col("position").cast("int"))).alias("positions")
-    )
-    lengths = toks.groupBy("field", "id").agg(F.count("*").cast("int").alias("dl"))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    lengths = per_doc.groupBy("field", "id").agg(F.sum("tf").cast("int").alias("dl"))
     dfs = per_doc.groupBy("field", "term").agg(F.count("*").alias("df"))
     small_dfs, _ = broadcast_if_small(dfs, 2_000_000)
     return per_doc.join(lengths, ["field", "id"]).join(small_dfs, ["field", "term"]).select(
@@ -104,7 +107,7 @@ class Index:
             if self.stored is not None:
                 self._postings[field] = self.stored.filter(F.col("field") == field)
             else:
-                self._postings[field] = build_postings(self.corpus, [field]).persist(StorageLevel.MEMORY_AND_DISK)
+                self._postings[field] = build_postings(self.corpus, [field])
         return self._postings[field]
 
     @property

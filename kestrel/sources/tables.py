@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tables whose rows carry raw text that every job parses with regular expressions.
-TEXT_HEAVY = {"access_lines", "app_lines", "text_lines", "articles", "article_changes", "visit_lines", "brand_lines"}
+TEXT_HEAVY = {"access_lines", "app_lines", "text_lines"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
