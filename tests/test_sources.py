@@ -74,3 +74,37 @@ def test_catalog_tables(spark, tmp_out):
     assert files.load_delimited_table(spark, path, "t_catalog", "a int, b string").count() == 2
     files.drop_table(spark, "t_catalog")
     assert not spark.catalog.tableExists("t_catalog")
+
+
+def _python_ingest(path, content):
+    marks = {b"\xef\xbb": "utf-8", b"\xff\xfe": "utf-16le", b"\xfe\xff": "utf-16be", b"\\u": "ascii"}
+    enc = marks.get(bytes(content[:2]), "gbk")
+    codec = {"utf-8": "utf-8", "utf-16le": "utf-16-le", "utf-16be": "utf-16-be", "ascii": "ascii", "gbk": "gbk"}[enc]
+    text = bytes(content).decode(codec, errors="replace").lstrip("\ufeff")
+    rows = []
+    for raw in text.split("\n"):
+        line = raw[:-1] if raw.endswith("\r") else raw
+        if line == "":
+            continue
+        f = line.split(",")
+        if len(f) != 4:
+            continue
+        try:
+            vals = [int(f[0]) if f[0] != "" else None, f[1] if f[1] != "" else None,
+                    int(f[2]) if f[2] != "" else None, float(f[3]) if f[3] != "" else None]
+        except ValueError:
+            continue
+        rows.append((path, enc, *vals))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_matches_python_decoding(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_root, folder, "uploaded_files.parquet")).to_pylist()
+    want = sorted((r for t in table for r in _python_ingest(t["path"], t["content"])), key=repr)
+    df = spark.read.parquet(os.path.join(data_root, folder, "uploaded_files.parquet"))
+    rows, _ = files.ingest_staff_files(df)
+    got = sorted((tuple(r) for r in rows.collect()), key=repr)
+    assert got == want
