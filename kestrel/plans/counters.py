@@ -69,26 +69,39 @@ def status_counters(clean: DataFrame) -> DataFrame:
 
 
 def backfill_daily_counters(clean: DataFrame, days: list[int] | None = None) -> DataFrame:
-    """Endpoint and status counters recomputed from the stored log, for ``days`` (all if None)."""
+    """Endpoint and status counters recomputed from the stored log, for ``days`` (all if None).
+
+    Each counted request yields its endpoint key and (when it has a status) its status key,
+    so both counter kinds come from one scan and one aggregation.
+    """
     if days is not None:
         clean = clean.filter(F.col("day").isin(days))
-    ep = endpoint_counters(clean).select(F.lit("endpoint").alias("kind"), "row_key", "count")
-    st = status_counters(clean).select(F.lit("status").alias("kind"), "row_key", "count")
-    return ep.unionByName(st)
+    counted = clean.filter(F.col("code") < COUNTED_CODE_LIMIT)
+    keys = F.array(
+        F.struct(F.lit("endpoint").alias("kind"), row_key(F.col("day"), F.col("code")).alias("row_key")),
+        F.when(
+            F.col("status").isNotNull(),
+            F.struct(F.lit("status").alias("kind"), row_key(F.col("day"), F.col("status")).alias("row_key")),
+        ),
+    )
+    return (
+        counted.select(F.inline(F.filter(keys, lambda k: k.isNotNull())))
+        .groupBy("kind", "row_key")
+        .agg(F.count("*").alias("count"))
+    )
 
 
-def labelled_counters(
-    endpoint_totals: DataFrame, status_totals: DataFrame, labels: dict[tuple[str, str], str] | None = None
-) -> DataFrame:
-    """Counter rows with a display name for their endpoint code or status."""
+def labelled_counters(counters: DataFrame, labels: dict[tuple[str, str], str] | None = None) -> DataFrame:
+    """Counter rows ``(kind, row_key, count)`` with their day, value and display name."""
     labels = DEFAULT_LABELS if labels is None else labels
-    spark = endpoint_totals.sparkSession
+    spark = counters.sparkSession
     label_df = spark.createDataFrame([(k, v, n) for (k, v), n in labels.items()], "kind string, value string, name string")
     small, _ = broadcast_if_small(label_df, 1_000_000)
-    rows = endpoint_totals.select(
-        F.lit("endpoint").alias("kind"), "day", F.col("code").cast("string").alias("value"), "count"
-    ).unionByName(
-        status_totals.select(F.lit("status").alias("kind"), "day", F.col("status").cast("string").alias("value"), "count")
+    rows = counters.select(
+        "kind",
+        F.substring_index("row_key", "_", 1).cast("int").alias("day"),
+        F.substring_index("row_key", "_", -1).alias("value"),
+        "count",
     )
     return rows.join(small, ["kind", "value"], "left").select(
         "kind", "day", "value", F.coalesce("name", F.lit(UNKNOWN_LABEL)).alias("name"), "count"
@@ -133,8 +146,7 @@ def backfill_daily_counters_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def labelled_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
-    return labelled_counters(endpoint_counters(clean), status_counters(clean))
+    return labelled_counters(backfill_daily_counters(_clean(spark, tables_dir)))
 
 
 def counter_day_scan_job(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:

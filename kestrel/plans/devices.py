@@ -41,12 +41,19 @@ def os_counts(lines: DataFrame) -> DataFrame:
 
 
 def region_device_daily(lines: DataFrame, dim: DataFrame) -> DataFrame:
-    """Requests per ``(date, region, os, mobile)`` for clean rows, via the device dimension."""
+    """Requests per ``(date, region, os, mobile)`` for clean rows.
+
+    One scan of the log: clean rows are counted per (date, region, agent), the distinct
+    agents of that small table are classified once, joined back (broadcast when provably
+    small), and summed by label. Rows without an agent are Unknown and not mobile.
+    """
     clean = P.clean_access_log(lines, dim, keep=["user_agent"])
     per_agent = clean.groupBy("date", "region", "user_agent").agg(F.count("*").alias("n"))
-    devices = device_dimension(lines).select("user_agent", "os", "mobile")
-    small, _ = broadcast_if_small(devices, 5_000_000)
-    joined = per_agent.join(small, "user_agent", "left")
+    agents = with_device_columns(per_agent.select("user_agent").distinct(), "user_agent").select(
+        "user_agent", "os", "mobile"
+    )
+    small, _ = broadcast_if_small(agents, 5_000_000)
+    joined = per_agent.join(small, per_agent["user_agent"].eqNullSafe(small["user_agent"]), "left")
     return (
         joined.select(
             "date", "region",

@@ -236,16 +236,18 @@ def daily_play_type_counts(clean: DataFrame, day: int | list[int] | None = None)
 
 
 def attribute_ranking(clean: DataFrame, attributes: tuple[str, ...] = ("owner", "play_type")) -> DataFrame:
-    """Dense ranking of owner and play-type values by request count over all days."""
-    counts = None
-    for attr in attributes:
-        part = (
-            clean.filter(F.col(attr) != "")
-            .groupBy(F.col(attr).alias("value"))
-            .agg(F.count("*").alias("times"))
-            .withColumn("attribute", F.lit(attr))
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    """Dense ranking of owner and play-type values by request count over all days.
+
+    Each row contributes one ``(attribute, value)`` pair per attribute, so one scan and
+    one aggregation serve every attribute.
+    """
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes])
+    counts = (
+        clean.select(F.inline(pairs))
+        .filter(F.col("value") != "")
+        .groupBy("attribute", "value")
+        .agg(F.count("*").alias("times"))
+    )
     return dense_rank_by_count(counts, "attribute", "times", "rank").select("attribute", "value", "times", "rank")
 
 
@@ -271,27 +273,26 @@ def share_of_total(endpoint_counts: DataFrame) -> DataFrame:
 
 
 def five_minute_traffic(formatted: DataFrame, grains: tuple[str, ...] = ("hour", "5min")) -> DataFrame:
-    """Requests and bytes per hour and per five-minute slot of reporting wall time."""
-    base = formatted.select(
-        F.regexp_replace(F.substring("time", 1, 13), "[- ]", "").alias("hour"),
-        F.substring("time", 15, 2).cast("int").alias("minute"),
-        "bytes",
-    )
-    out = None
+    """Requests and bytes per hour and per five-minute slot of reporting wall time.
+
+    Every row yields one ``(grain, slot)`` pair per grain, aggregated in a single pass.
+    """
+    hour = F.regexp_replace(F.substring("time", 1, 13), "[- ]", "")
+    minute = F.substring("time", 15, 2).cast("int")
+    slots = []
     for grain in grains:
         if grain == "hour":
-            slot = F.col("hour")
+            slot = hour
         elif grain == "5min":
-            slot = F.concat(F.col("hour"), F.lpad(((F.col("minute") / 5).cast("int") * 5).cast("string"), 2, "0"))
+            slot = F.concat(hour, F.lpad(((minute / 5).cast("int") * 5).cast("string"), 2, "0"))
         else:
             raise ValueError(f"unknown grain {grain!r}; use 'hour' or '5min'")
-        part = (
-            base.groupBy(slot.alias("slot"))
-            .agg(F.count("*").alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
-            .select(F.lit(grain).alias("grain"), "slot", "requests", "bytes")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+        slots.append(F.struct(F.lit(grain).alias("grain"), slot.alias("slot")))
+    return (
+        formatted.select(F.inline(F.array(*slots)), "bytes")
+        .groupBy("grain", "slot")
+        .agg(F.count("*").alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+    )
 
 
 def top_hits_per_region(clean: DataFrame, n: int = 3) -> DataFrame:

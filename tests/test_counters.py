@@ -81,7 +81,10 @@ def test_increment_is_idempotent(spark):
 
 def test_labels_and_day_scan(spark):
     ep = spark.createDataFrame([("20240101_1", 20240101, 1, 3), ("20240102_5", 20240102, 5, 1)], "row_key string, day int, code int, count long")
-    st = spark.createDataFrame([("20240101_999", 20240101, 999, 2)], "row_key string, day int, status int, count long")
-    got = {(r["kind"], r["value"]): r["name"] for r in C.labelled_counters(ep, st).collect()}
+    both = spark.createDataFrame(
+        [("endpoint", "20240101_1", 3), ("endpoint", "20240102_5", 1), ("status", "20240101_999", 2)],
+        "kind string, row_key string, count long",
+    )
+    got = {(r["kind"], r["value"]): r["name"] for r in C.labelled_counters(both).collect()}
     assert got == {("endpoint", "1"): "login", ("endpoint", "5"): "commit order", ("status", "999"): "unknown"}
     assert [r["row_key"] for r in C.counter_day_scan(ep, "20240101").collect()] == ["20240101_1"]
