@@ -63,6 +63,21 @@ def day_number(time_text: Column) -> Column:
     return F.regexp_replace(F.substring(time_text, 1, 10), "-", "").cast("int")
 
 
+def time_key(time_text: Column, grain: str = "second") -> Column:
+    """Compact key of a ``yyyy-MM-dd HH:mm:ss`` wall time: second, day, hour or 5min."""
+    digits = F.regexp_replace(time_text, "[- :]", "")
+    if grain == "second":
+        return digits
+    if grain == "day":
+        return F.substring(digits, 1, 8)
+    if grain == "hour":
+        return F.substring(digits, 1, 10)
+    if grain == "5min":
+        minute = F.substring(digits, 11, 2).cast("int")
+        return F.concat(F.substring(digits, 1, 10), F.lpad(((minute / 5).cast("int") * 5).cast("string"), 2, "0"))
+    raise ValueError("grain must be one of second, day, hour, 5min")
+
+
 def uri(line: Column) -> Column:
     """Request URI, space token 6, as written."""
     return token(line, 6)

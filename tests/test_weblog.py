@@ -143,3 +143,13 @@ def test_report_for_day_reads_one_partition(spark, small_dir):
     assert "PartitionFilters: [isnotnull(date" in plan
     assert out.count() == P.daily_endpoint_counts(clean, days[0]).count()
     assert P.report_for_day(spark, "report_serve_test", "endpoints", 19000101).count() == 0
+
+
+def test_time_keys(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.functions.weblog import time_key
+
+    df = spark.createDataFrame([("2024-01-02 03:47:59",)], "t string")
+    got = df.select(*[time_key(F.col("t"), g).alias(g) for g in ("second", "day", "hour", "5min")]).first()
+    assert tuple(got) == ("20240102034759", "20240102", "2024010203", "202401020345")
