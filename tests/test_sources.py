@@ -108,3 +108,31 @@ def test_ingest_matches_python_decoding(spark, data_root, folder):
     rows, _ = files.ingest_staff_files(df)
     got = sorted((tuple(r) for r in rows.collect()), key=repr)
     assert got == want
+
+
+def test_snapshots_never_overwrite(spark, tmp_out):
+    from kestrel.operators import keyed
+    from kestrel.sources import snapshots
+
+    root = os.path.join(tmp_out, "table")
+    base = spark.createDataFrame([("k1", "a"), ("k2", "b")], "id string, v string")
+    assert snapshots.write_snapshot(spark, base, root) == 1
+    current = snapshots.read_snapshot(spark, root)
+    changes = spark.createDataFrame([(1, "k2", "c"), (2, "k3", "d")], "seq long, id string, v string")
+    assert snapshots.write_snapshot(spark, keyed.patch(current, changes, "id", "seq", ["v"], True), root) == 2
+    assert sorted(tuple(r) for r in snapshots.read_snapshot(spark, root).collect()) == [("k1", "a"), ("k2", "c"), ("k3", "d")]
+    assert sorted(tuple(r) for r in snapshots.read_snapshot(spark, root, 1).collect()) == [("k1", "a"), ("k2", "b")]
+
+
+def test_export_files_hold_at_most_batch_records(spark, tmp_out):
+    from kestrel.plans import search as P
+
+    docs = spark.range(0, 25).selectExpr("cast(id as string) as id", "to_json(named_struct('n', id)) as json")
+    path = os.path.join(tmp_out, "export")
+    P.write_export(docs, path, batch=10)
+    counts = []
+    for name in os.listdir(path):
+        if name.startswith("part-"):
+            with open(os.path.join(path, name)) as fh:
+                counts.append(sum(1 for _ in fh))
+    assert sum(counts) == 25 and max(counts) <= 10
