@@ -191,7 +191,9 @@ def bm25_parts(ix: Index, field: str, terms: list[str]) -> DataFrame:
         return ix.postings_for(field).limit(0).select(
             "id", "field", "term", "tf", "df", "dl", F.lit(0.0).alias("idf"), F.lit(0.0).alias("part")
         )
-    hits = ix.postings_for(field).join(_terms_df(ix, terms), "term")
+    # A literal IN list (query terms are few) reaches the Parquet scan of a stored index,
+    # where postings sorted by term let whole row groups be skipped.
+    hits = ix.postings_for(field).filter(F.col("term").isin(terms))
     idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.lit(avgdl if avgdl else 1.0))
     part = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)

@@ -208,4 +208,4 @@ def test_stored_index_gives_same_scores(spark, ix, tmp_out):
     b = {r["id"]: r["score"] for r in S.Match("content", "spark kafka").run(stored).collect()}
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
     plan = S.Match("content", "spark").run(stored)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan and "field" in plan
+    assert "PushedFilters" in plan and "EqualTo(term,spark)" in plan
