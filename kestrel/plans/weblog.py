@@ -167,6 +167,13 @@ def _integer(text):
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
 
 
+def format_rejects(lines: DataFrame) -> DataFrame:
+    """Lines the formatter cannot use: fewer than 12 space tokens, or an unparsable time."""
+    parsed = W.with_parsed_fields(lines.select("line"))
+    reason = F.when(F.col("n_tokens") < W.MIN_TOKENS, "short").when(F.col("time").isNull(), "bad_time")
+    return parsed.select("line", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def format_access_log(lines: DataFrame) -> DataFrame:
     """First-stage format: ``time, uri, bytes, ip`` and their tab-joined ``line``."""
     parsed = (

@@ -56,11 +56,27 @@ COUNTER_STREAMS = {
 }
 
 
-def run_counter(spark: SparkSession, kind: str, source_dir: str, sink: str, checkpoint: str, files_per_trigger: int = 2) -> DataFrame:
-    """Run a daily counter over the files of ``source_dir`` to the end; return the totals."""
+def run_counter(
+    spark: SparkSession,
+    kind: str,
+    source_dir: str,
+    sink: str,
+    checkpoint: str,
+    files_per_trigger: int = 2,
+    rejects_sink: str | None = None,
+) -> DataFrame:
+    """Run a daily counter over the files of ``source_dir`` to the end; return the totals.
+
+    With ``rejects_sink``, a second query over the same files quarantines the lines that
+    do not parse (appended per batch, with its own checkpoint).
+    """
     build, keys = COUNTER_STREAMS[kind]
     stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA, max_files_per_trigger=files_per_trigger)
-    io.run_to_end(io.start(build(stream), sink, checkpoint, "update"))
+    queries = [io.start(build(stream), sink, checkpoint, "update")]
+    if rejects_sink:
+        queries.append(io.start(rejected_app_lines(stream), rejects_sink, checkpoint + "-rejects", "append"))
+    for q in queries:
+        io.run_to_end(q)
     return io.latest_totals(spark, sink, keys)
 
 

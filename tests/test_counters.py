@@ -61,13 +61,16 @@ def test_counter_stream_equals_batch_and_survives_restart(spark, tmp_out):
         spark.createDataFrame(rows, "line string, received_at timestamp").coalesce(1).write.parquet(
             os.path.join(src_root, f"part{i + 1:04d}")
         )
-    final = jobs.run_counter(spark, "endpoint", src, sink, ckpt, files_per_trigger=1)
+    rejects = os.path.join(tmp_out, "rejects")
+    final = jobs.run_counter(spark, "endpoint", src, sink, ckpt, files_per_trigger=1, rejects_sink=rejects)
     got = {r["row_key"]: r["count"] for r in final.collect()}
     assert got == {"20240101_1": 2, "20240101_4": 1, "20240102_1": 1, "20240102_2": 1}
     everything = spark.read.parquet(src)
     batch = {r["row_key"]: r["count"] for r in C.endpoint_counters(app_log_clean(everything)).collect()}
     assert got == batch
     assert app_log_rejects(everything).count() == 1
+    # the rejects query started with the second run, so it quarantines lines from all files
+    assert [r["line"] for r in spark.read.parquet(rejects).collect()] == ["junk"]
 
 
 def test_increment_is_idempotent(spark):

@@ -153,3 +153,10 @@ def test_time_keys(spark):
     df = spark.createDataFrame([("2024-01-02 03:47:59",)], "t string")
     got = df.select(*[time_key(F.col("t"), g).alias(g) for g in ("second", "day", "hour", "5min")]).first()
     assert tuple(got) == ("20240102034759", "20240102", "2024010203", "202401020345")
+
+
+def test_format_rejects(toy):
+    lines, _, _ = toy
+    reasons = sorted(r["reason"] for r in P.format_rejects(lines).collect())
+    assert reasons == ["bad_time", "short"]
+    assert P.format_access_log(lines).count() + len(reasons) == lines.count()
