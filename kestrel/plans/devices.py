@@ -76,3 +76,86 @@ def os_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def region_device_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_device_daily(read_table(spark, tables_dir, "access_lines"), P.dimension_job(spark, tables_dir))
+
+
+# ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
+# The statements are generated from the same rule tables, so they check how the rules are
+# composed (first match wins, labels with groups, per-browser versions, mobile flag).
+
+
+def _sql_quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _sql_label(agent: str, pattern: str, label: str) -> str:
+    if "$" not in label:
+        return _sql_quote(label)
+    parts, rest = [], label
+    while "$" in rest:
+        head, _, tail = rest.partition("$")
+        parts.append(_sql_quote(head))
+        parts.append(f"regexp_extract({agent}, {_sql_quote(pattern)}, {int(tail[0])}, 'i')")
+        rest = tail[1:]
+    parts.append(_sql_quote(rest))
+    return "(" + " || ".join(parts) + ")"
+
+
+def _sql_classify(agent: str, rules) -> str:
+    whens = " ".join(
+        f"WHEN regexp_matches({agent}, {_sql_quote(p)}, 'i') THEN {_sql_label(agent, p, lbl)}" for p, lbl in rules
+    )
+    return f"CASE {whens} ELSE 'Unknown' END"
+
+
+def _sql_version(agent: str, label_col: str, patterns: dict) -> str:
+    whens = " ".join(
+        f"WHEN {label_col} = {_sql_quote(lbl)} THEN nullif(regexp_extract({agent}, {_sql_quote(p)}, 1, 'i'), '')"
+        for lbl, p in patterns.items()
+    )
+    return f"CASE {whens} END"
+
+
+def _device_cte(source: str) -> str:
+    from kestrel.functions import devices as DV
+
+    browsers = dict.fromkeys([lbl for _, lbl in DV.BROWSER_RULES] + [DV.UNKNOWN])
+    bpat = {b: DV.BROWSER_VERSION_RULES.get(b, DV._quote(b) + DV.OTHER_BROWSER_VERSION) for b in browsers}
+    engines = dict.fromkeys([lbl for _, lbl in DV.ENGINE_RULES] + [DV.UNKNOWN])
+    epat = {e: DV._quote(e) + DV.ENGINE_VERSION for e in engines}
+    mobile_p = ", ".join(_sql_quote(x) for x in DV.MOBILE_PLATFORMS)
+    mobile_b = ", ".join(_sql_quote(x) for x in DV.MOBILE_BROWSERS)
+    return f"""
+labelled AS (
+  SELECT *, {_sql_classify('user_agent', DV.OS_RULES)} AS os, {_sql_classify('user_agent', DV.BROWSER_RULES)} AS browser,
+    {_sql_classify('user_agent', DV.ENGINE_RULES)} AS engine, {_sql_classify('user_agent', DV.PLATFORM_RULES)} AS platform
+  FROM {source}),
+devices AS (
+  SELECT *, {_sql_version('user_agent', 'browser', bpat)} AS browser_version,
+    {_sql_version('user_agent', 'engine', epat)} AS engine_version,
+    (platform IN ({mobile_p}) OR browser IN ({mobile_b})) AS mobile
+  FROM labelled)"""
+
+
+_AGENTS = "agents AS (SELECT string_split(line, '\"')[6] AS user_agent FROM access_lines)"
+
+DEVICE_DIMENSION_SQL = (
+    "WITH " + _AGENTS + ", per_agent AS (SELECT user_agent, count(*) AS requests FROM agents "
+    "WHERE user_agent IS NOT NULL GROUP BY user_agent)," + _device_cte("per_agent")
+    + "\nSELECT user_agent, requests, os, browser, browser_version, engine, engine_version, platform, mobile FROM devices"
+)
+
+OS_COUNTS_SQL = "WITH " + _AGENTS + "," + _device_cte("agents") + "\nSELECT os, count(*) AS requests FROM devices GROUP BY os"
+
+
+def _region_device_daily_sql() -> str:
+    from kestrel.plans import weblog as W
+
+    return (
+        "WITH " + W._DIMENSION_CTE + "," + W._LINES_CTE + "," + W._CLEAN_CTE
+        + ", clean_agents AS (SELECT date, region, string_split(line, '\"')[6] AS user_agent FROM clean),"
+        + _device_cte("clean_agents")
+        + "\nSELECT date, region, os, mobile, count(*) AS requests FROM devices GROUP BY ALL"
+    )
+
+
+REGION_DEVICE_DAILY_SQL = _region_device_daily_sql()

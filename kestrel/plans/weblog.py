@@ -510,7 +510,8 @@ prefixed AS (
                    'sesskey=([^-&]*)', 1) AS owner,
     time,
     regexp_extract(CASE WHEN path = '/site/api/room/cookieJoin.html' AND contains(referer, 'pType=') THEN referer ELSE uri END,
-                   'pType=([^&]*)', 1) AS play_type
+                   'pType=([^&]*)', 1) AS play_type,
+    line
   FROM flagged WHERE reason IS NULL
 )"""
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import re
 
+import pytest
+
 from kestrel.functions import devices as DV
 from kestrel.plans import devices as P
 
@@ -81,3 +83,17 @@ def test_region_device_law(spark, small_dir):
     per_region = {(r["date"], r["region"]): r["n"] for r in daily.groupBy("date", "region").agg({"requests": "sum"}).withColumnRenamed("sum(requests)", "n").collect()}
     clean = {(r["date"], r["region"]): r["count"] for r in W.clean_job(spark, small_dir).groupBy("date", "region").count().collect()}
     assert per_region == clean
+
+
+@pytest.mark.parametrize("job,sql,tables", [
+    (P.device_dimension_job, P.DEVICE_DIMENSION_SQL, ["access_lines"]),
+    (P.os_counts_job, P.OS_COUNTS_SQL, ["access_lines"]),
+    (P.region_device_daily_job, P.REGION_DEVICE_DAILY_SQL, ["access_lines", "ip_ranges", "region_codes"]),
+], ids=["device_dimension", "os_counts", "region_device_daily"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, data_root, job, sql, tables, folder):
+    from conftest import duck_rows, rows_of
+
+    d = os.path.join(data_root, folder)
+    got = job(spark, d)
+    assert rows_of(got) == duck_rows(sql, d, tables, got.columns)
