@@ -200,3 +200,24 @@ def app_log_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from kestrel.functions.applog import app_log_rejects
 
     return app_log_rejects(read_table(spark, tables_dir, "app_lines"))
+
+_LABEL_VALUES = ", ".join(f"('{k}', '{v}', '{n}')" for (k, v), n in DEFAULT_LABELS.items())
+
+LABELLED_COUNTERS_SQL = (
+    "WITH " + APP_CLEAN_CTE
+    + f""",
+counters AS (
+  SELECT 'endpoint' AS kind, day, CAST(code AS VARCHAR) AS value, count(*) AS count FROM clean WHERE code < 6 GROUP BY ALL
+  UNION ALL
+  SELECT 'status', day, CAST(status AS VARCHAR), count(*) FROM clean WHERE code < 6 AND status IS NOT NULL GROUP BY ALL),
+labels(kind, value, name) AS (VALUES {_LABEL_VALUES})
+SELECT c.kind, c.day, c.value, coalesce(l.name, 'unknown') AS name, c.count
+FROM counters c LEFT JOIN labels l ON c.kind = l.kind AND c.value = l.value"""
+)
+
+COUNTER_DAY_SCAN_SQL = (
+    "WITH " + APP_CLEAN_CTE
+    + """
+SELECT CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, count(*) AS count
+FROM clean WHERE code < 6 AND day = (SELECT max(day) FROM clean WHERE code < 6) GROUP BY ALL"""
+)

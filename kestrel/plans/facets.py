@@ -216,3 +216,18 @@ SELECT name_value, count(*) AS elements, count(DISTINCT id) AS articles FROM ele
 
 ARTICLE_RELATED_FLAT_SQL = "WITH " + BASE_CTE + ", " + _ELEMENTS + """
 SELECT id, CAST(pos AS INTEGER) AS pos, name_value, weight, first_name FROM elements"""
+
+AGG_DATE_HISTOGRAM_SQL = "WITH " + BASE_CTE + f"""
+SELECT timezone('UTC', date_trunc('month', timezone('UTC', date))) AS bucket, tag, count(*) AS docs
+FROM (SELECT date, unnest(CASE WHEN len({_TAGS}) > 0 THEN {_TAGS} ELSE [''] END) AS tag FROM base WHERE date IS NOT NULL)
+GROUP BY ALL"""
+
+AGG_FILTERED_SUM_SQL = "WITH " + BASE_CTE + r"""
+SELECT count(*) AS matched,
+  sum(CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(price) AS DOUBLE) END) AS total_price
+FROM base
+WHERE list_has_any(
+        list_concat(coalesce(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+'), []),
+                    coalesce(regexp_extract_all(lower(author), '[\p{L}\p{Nd}]+'), []),
+                    coalesce(regexp_extract_all(lower(tag), '[\p{L}\p{Nd}]+'), [])), ['spark'])
+  AND date >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND date <= TIMESTAMPTZ '2023-12-31 23:59:59+00'"""

@@ -379,3 +379,69 @@ scored AS (
   FROM tf JOIN df USING (term) JOIN dl USING (id) CROSS JOIN stats s GROUP BY tf.id)
 SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
 FROM scored ORDER BY round(score, 6) DESC, id LIMIT 10"""
+
+SEARCH_WILDCARD_SQL = "WITH " + _BASE + f"""
+SELECT id, 1.0 AS score FROM base WHERE len(list_filter({_std('content')}, lambda t: regexp_full_match(t, 'ba.a.*'))) > 0"""
+
+SEARCH_REGEXP_SQL = "WITH " + _BASE + f"""
+SELECT id, 1.0 AS score FROM base WHERE len(list_filter({_std('content')}, lambda t: regexp_full_match(t, 'dor[a-z]*sa'))) > 0"""
+
+SEARCH_CONSTANT_SCORE_SQL = SEARCH_TERM_SQL
+
+SEARCH_SPAN_FIRST_SQL = "WITH " + _BASE + f"""
+SELECT id, CAST(list_position({_std('content')}, 'ba') - 1 AS INTEGER) AS first_position, 1.0 AS score
+FROM base WHERE list_position({_std('content')}, 'ba') BETWEEN 1 AND 3"""
+
+
+def _bm25_cte(name: str, field: str, text: str) -> str:
+    """CTE ``name(id, score)``: BM25 of the standard tokens of ``text`` over ``field``."""
+    return f"""
+{name}_toks AS (SELECT id, unnest({_std(field)}) AS term FROM base),
+{name}_dl AS (SELECT id, count(*) AS dl FROM {name}_toks GROUP BY id),
+{name}_stats AS (SELECT (SELECT count(*) FROM base) AS n, (SELECT coalesce(sum(dl), 0) FROM {name}_dl) / (SELECT count(*) FROM base) AS avgdl),
+{name}_q AS (SELECT DISTINCT unnest({_std(_sql_text(text))}) AS term),
+{name}_tf AS (SELECT id, term, count(*) AS tf FROM {name}_toks WHERE term IN (SELECT term FROM {name}_q) GROUP BY id, term),
+{name}_df AS (SELECT term, count(*) AS df FROM {name}_tf GROUP BY term),
+{name} AS (
+  SELECT t.id, sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2
+                   / (t.tf + 1.2 * (0.25 + 0.75 * l.dl / s.avgdl))) AS score
+  FROM {name}_tf t JOIN {name}_df d USING (term) JOIN {name}_dl l USING (id) CROSS JOIN {name}_stats s GROUP BY t.id)"""
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_TAG_SPARK = f"SELECT id FROM base WHERE list_contains({_std('tag')}, 'spark')"
+
+SEARCH_BOOSTING_SQL = "WITH " + _BASE + "," + _bm25_cte("m", "content", EXAMPLE_TEXT) + f"""
+SELECT id, CASE WHEN id IN ({_TAG_SPARK}) THEN score * 0.5 ELSE score END AS score FROM m"""
+
+SEARCH_DIS_MAX_SQL = (
+    "WITH " + _BASE + "," + _bm25_cte("t", "title", EXAMPLE_TEXT) + "," + _bm25_cte("c", "content", EXAMPLE_TEXT)
+    + """
+SELECT id, 1.0 * (max(score) + 0.2 * (sum(score) - max(score))) AS score
+FROM (SELECT * FROM t UNION ALL SELECT * FROM c) GROUP BY id"""
+)
+
+SEARCH_MULTI_MATCH_SQL = (
+    "WITH " + _BASE + "," + _bm25_cte("t", "title", EXAMPLE_TEXT) + "," + _bm25_cte("c", "content", EXAMPLE_TEXT)
+    + "," + _bm25_cte("g", "tag", EXAMPLE_TEXT)
+    + """,
+parts AS (SELECT id, 2.0 * score AS s FROM t UNION ALL SELECT id, score FROM c UNION ALL SELECT id, score FROM g),
+scored AS (SELECT id, max(s) + 0.3 * (sum(s) - max(s)) AS score FROM parts GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
+FROM scored ORDER BY round(score, 6) DESC, id LIMIT 10"""
+)
+
+SEARCH_BOOL_SQL = (
+    "WITH " + _BASE + "," + _bm25_cte("c", "content", EXAMPLE_TEXT) + "," + _bm25_cte("t", "title", EXAMPLE_TEXT)
+    + f""",
+viewed AS (
+  SELECT id FROM base
+  WHERE CASE WHEN regexp_full_match(trim(view), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(view) AS DOUBLE) END >= 1),
+kafka AS (SELECT id FROM base WHERE list_contains({_std('tag')}, 'kafka'))
+SELECT c.id, c.score + coalesce(2.0 * t.score, 0) AS score
+FROM c LEFT JOIN t ON c.id = t.id
+WHERE c.id IN (SELECT id FROM viewed) AND c.id NOT IN (SELECT id FROM kafka)"""
+)

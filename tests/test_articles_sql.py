@@ -26,8 +26,9 @@ CASES = [
     (FA.agg_nested_job, FA.AGG_NESTED_SQL),
     (FA.agg_reverse_nested_job, FA.AGG_REVERSE_NESTED_SQL),
     (FA.article_related_flat_job, FA.ARTICLE_RELATED_FLAT_SQL),
+    (FA.agg_date_histogram_job, FA.AGG_DATE_HISTOGRAM_SQL),
 ]
-TIME_COLS = {"date"}
+TIME_COLS = {"date", "bucket"}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -50,6 +51,15 @@ SEARCH_CASES = [
     (SE.search_nested_job, SE.SEARCH_NESTED_SQL),
     (SE.count_rows_job, SE.COUNT_ROWS_SQL),
     (SE.search_match_job, SE.SEARCH_MATCH_SQL),
+    (SE.search_wildcard_job, SE.SEARCH_WILDCARD_SQL),
+    (SE.search_regexp_job, SE.SEARCH_REGEXP_SQL),
+    (SE.search_constant_score_job, SE.SEARCH_CONSTANT_SCORE_SQL),
+    (SE.search_span_first_job, SE.SEARCH_SPAN_FIRST_SQL),
+    (SE.search_boosting_job, SE.SEARCH_BOOSTING_SQL),
+    (SE.search_dis_max_job, SE.SEARCH_DIS_MAX_SQL),
+    (SE.search_multi_match_job, SE.SEARCH_MULTI_MATCH_SQL),
+    (SE.search_bool_job, SE.SEARCH_BOOL_SQL),
+    (FA.agg_filtered_sum_job, FA.AGG_FILTERED_SUM_SQL),
 ]
 
 

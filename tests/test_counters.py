@@ -16,6 +16,8 @@ from kestrel.streaming import io, jobs
 CASES = [
     (C.app_log_clean_job, C.APP_LOG_CLEAN_SQL, ["day", "endpoint", "code", "status", "ip"]),
     (C.backfill_daily_counters_job, C.BACKFILL_DAILY_COUNTERS_SQL, None),
+    (C.labelled_counters_job, C.LABELLED_COUNTERS_SQL, None),
+    (C.counter_day_scan_job, C.COUNTER_DAY_SCAN_SQL, None),
 ]
 
 
