@@ -436,7 +436,7 @@ FROM scored ORDER BY round(score, 6) DESC, id LIMIT 10"""
 
 SEARCH_BOOL_SQL = (
     "WITH " + _BASE + "," + _bm25_cte("c", "content", EXAMPLE_TEXT) + "," + _bm25_cte("t", "title", EXAMPLE_TEXT)
-    + f""",
+    + rf""",
 viewed AS (
   SELECT id FROM base
   WHERE CASE WHEN regexp_full_match(trim(view), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(trim(view) AS DOUBLE) END >= 1),
