@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ def dense_rank_by_count(df: DataFrame, group: str, count_col: str, rank_col: str
     there are at most about sqrt(2 * total) distinct counts however many values are
     ranked. The ranked counts are joined back, broadcast when provably small.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)  # read by the size check and by the join
     levels = df.select(group, count_col).distinct()
     ranked = levels.withColumn(
         rank_col, F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(count_col))).cast("int")

@@ -7,6 +7,7 @@ the labels. The regular expressions therefore run once per agent, not once per l
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def region_device_daily(lines: DataFrame, dim: DataFrame) -> DataFrame:
     small), and summed by label. Rows without an agent are Unknown and not mobile.
     """
     clean = P.clean_access_log(lines, dim, keep=["user_agent"])
-    per_agent = clean.groupBy("date", "region", "user_agent").agg(F.count("*").alias("n"))
+    per_agent = (
+        clean.groupBy("date", "region", "user_agent").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     agents = with_device_columns(per_agent.select("user_agent").distinct(), "user_agent").select(
         "user_agent", "os", "mobile"
     )
