@@ -476,12 +476,17 @@ def _positions_by_term(ix: Index, field: str, terms: list[str], prefix_last: boo
     return per_doc
 
 
+def _later_than(bound: Column):
+    """A one-argument predicate ``x > bound`` (a bound default argument would be read by
+    ``F.filter`` as the element index)."""
+    return lambda x: x > bound
+
+
 def _greedy_chain(start: Column, arrays: list[str]) -> Column:
     """Smallest position reachable by a strictly increasing chain through ``arrays`` from ``start``."""
     cur = start
     for a in arrays:
-        prev = cur
-        cur = F.array_min(F.filter(F.col(a), lambda x, prev=prev: x > prev))
+        cur = F.array_min(F.filter(F.col(a), _later_than(cur)))
     return cur
 
 

@@ -445,3 +445,84 @@ SELECT c.id, c.score + coalesce(2.0 * t.score, 0) AS score
 FROM c LEFT JOIN t ON c.id = t.id
 WHERE c.id IN (SELECT id FROM viewed) AND c.id NOT IN (SELECT id FROM kafka)"""
 )
+
+
+def _positions_cte(field: str) -> str:
+    """``pos_<field>(id, position, term)``: standard tokens with 0-based positions."""
+    return f"""
+pos_{field} AS (
+  SELECT id, CAST(i - 1 AS INTEGER) AS position, {_std(field)}[i] AS term
+  FROM (SELECT id, {field}, generate_subscripts({_std(field)}, 1) AS i FROM base WHERE {field} IS NOT NULL))"""
+
+
+SEARCH_SCORE_BREAKDOWN_SQL = "WITH " + _BASE + "," + _bm25_cte("m", "content", EXAMPLE_TEXT) + """,
+hits AS (SELECT id FROM m ORDER BY round(score, 6) DESC, id LIMIT 10)
+SELECT t.id, 'content' AS field, t.term, CAST(t.tf AS INTEGER) AS tf, d.df, CAST(l.dl AS INTEGER) AS dl,
+  ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) AS idf,
+  ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2 / (t.tf + 1.2 * (0.25 + 0.75 * l.dl / s.avgdl)) AS part
+FROM m_tf t JOIN m_df d USING (term) JOIN m_dl l USING (id) CROSS JOIN m_stats s
+WHERE t.id IN (SELECT id FROM hits)"""
+
+SEARCH_COMMON_TERMS_SQL = "WITH " + _BASE + "," + _bm25_cte("m", "content", "ba babaka dorsami") + """,
+qdf AS (SELECT q.term, coalesce(d.df, 0) AS df FROM m_q q LEFT JOIN m_df d USING (term)),
+rare AS (SELECT term FROM qdf WHERE df / (SELECT n FROM m_stats) <= 0.001),
+held AS (SELECT id, count(*) AS n_terms, count(*) FILTER (WHERE term IN (SELECT term FROM rare)) AS n_rare FROM m_tf GROUP BY id),
+matched AS (
+  SELECT m.id, m.score FROM m JOIN held h USING (id)
+  WHERE CASE WHEN (SELECT count(*) FROM rare) > 0 THEN h.n_rare > 0 ELSE h.n_terms = (SELECT count(*) FROM m_q) END)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
+FROM matched ORDER BY round(score, 6) DESC, id LIMIT 10"""
+
+SEARCH_PHRASE_PREFIX_SQL = "WITH " + _BASE + "," + _positions_cte("content") + """
+SELECT DISTINCT a.id, 1.0 AS score FROM pos_content a JOIN pos_content b
+  ON a.id = b.id AND b.position - a.position BETWEEN 1 AND 2
+WHERE a.term = 'ba' AND starts_with(b.term, 'bab')"""
+
+_SPAN_NEAR = """
+near AS (
+  SELECT DISTINCT a.id, a.position AS start, b.position + 1 AS "end" FROM pos_content a JOIN pos_content b
+    ON a.id = b.id AND b.position - a.position BETWEEN 1 AND 2
+  WHERE a.term = 'ba' AND b.term = 'baba')"""
+
+SEARCH_SPAN_NEAR_SQL = "WITH " + _BASE + "," + _positions_cte("content") + "," + _SPAN_NEAR + """
+SELECT id, CAST(start AS INTEGER) AS start, CAST("end" AS INTEGER) AS "end" FROM near"""
+
+SEARCH_SPAN_OR_NOT_SQL = "WITH " + _BASE + "," + _positions_cte("content") + "," + _SPAN_NEAR + """
+SELECT id, CAST(start AS INTEGER) AS start, CAST("end" AS INTEGER) AS "end" FROM near n
+WHERE NOT EXISTS (
+  SELECT 1 FROM pos_content x WHERE x.id = n.id AND x.term = 'babaka' AND n.start < x.position + 1 AND x.position < n."end")"""
+
+SEARCH_FREE_TEXT_SQL = (
+    "WITH " + _BASE + "," + _bm25_cte("t", "title", EXAMPLE_TEXT + " ba") + "," + _bm25_cte("c", "content", EXAMPLE_TEXT + " ba")
+    + "," + _bm25_cte("g", "tag", EXAMPLE_TEXT + " ba")
+    + f""",
+toks AS (SELECT id, list_concat(coalesce({_std('title')}, []), coalesce({_std('content')}, []), coalesce({_std('tag')}, [])) AS all_terms FROM base),
+scored AS (SELECT id, sum(score) AS score FROM (SELECT * FROM t UNION ALL SELECT * FROM c UNION ALL SELECT * FROM g) GROUP BY id),
+matched AS (
+  SELECT s.id, s.score FROM scored s JOIN toks k USING (id)
+  WHERE list_has_any(k.all_terms, {_std(_sql_text(EXAMPLE_TEXT))}) AND list_contains(k.all_terms, 'ba')
+    AND NOT list_contains(k.all_terms, 'baba'))
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
+FROM matched ORDER BY round(score, 6) DESC, id LIMIT 10"""
+)
+
+MULTI_SEARCH_SQL = "WITH " + _BASE + "," + _bm25_cte("m", "content", EXAMPLE_TEXT) + f"""
+SELECT 'match' AS query_id, id, score, CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank FROM m
+UNION ALL
+SELECT 'tagged', id, 1.0, CAST(NULL AS INTEGER) FROM base WHERE list_contains({_std('tag')}, 'spark')
+UNION ALL
+SELECT 'priced', id, 1.0, CAST(NULL AS INTEGER) FROM (
+  SELECT id, CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                  THEN TRY_CAST(trim(price) AS DOUBLE) END AS p FROM base) WHERE p >= 100 AND p <= 500"""
+
+ARTICLE_POSTINGS_SQL = (
+    "WITH " + _BASE + "," + _positions_cte("title") + "," + _positions_cte("content") + "," + _positions_cte("tag")
+    + """,
+toks AS (
+  SELECT 'title' AS field, * FROM pos_title UNION ALL SELECT 'content', * FROM pos_content UNION ALL SELECT 'tag', * FROM pos_tag),
+per_doc AS (SELECT field, term, id, CAST(count(*) AS INTEGER) AS tf, list(position ORDER BY position) AS positions FROM toks GROUP BY ALL),
+lengths AS (SELECT field, id, CAST(count(*) AS INTEGER) AS dl FROM toks GROUP BY ALL),
+dfs AS (SELECT field, term, count(*) AS df FROM per_doc GROUP BY ALL)
+SELECT p.field, p.term, p.id, p.tf, p.positions, l.dl, d.df
+FROM per_doc p JOIN lengths l USING (field, id) JOIN dfs d USING (field, term)"""
+)

@@ -60,6 +60,14 @@ SEARCH_CASES = [
     (SE.search_multi_match_job, SE.SEARCH_MULTI_MATCH_SQL),
     (SE.search_bool_job, SE.SEARCH_BOOL_SQL),
     (FA.agg_filtered_sum_job, FA.AGG_FILTERED_SUM_SQL),
+    (SE.search_score_breakdown_job, SE.SEARCH_SCORE_BREAKDOWN_SQL),
+    (SE.search_common_terms_job, SE.SEARCH_COMMON_TERMS_SQL),
+    (SE.search_phrase_prefix_job, SE.SEARCH_PHRASE_PREFIX_SQL),
+    (SE.search_span_near_job, SE.SEARCH_SPAN_NEAR_SQL),
+    (SE.search_span_or_not_job, SE.SEARCH_SPAN_OR_NOT_SQL),
+    (SE.search_free_text_job, SE.SEARCH_FREE_TEXT_SQL),
+    (SE.multi_search_job, SE.MULTI_SEARCH_SQL),
+    (SE.article_postings_job, SE.ARTICLE_POSTINGS_SQL),
 ]
 
 

@@ -209,3 +209,13 @@ def test_stored_index_gives_same_scores(spark, ix, tmp_out):
     assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
     plan = S.Match("content", "spark").run(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(term,spark)" in plan
+
+
+def test_phrase_prefix_with_positions_beyond_the_array_length(spark):
+    # made-up document where the prefix term only occurs before the first phrase term
+    corpus = spark.createDataFrame([("x", " ".join(["w"] * 10 + ["babe", "babu", "ba", "zz"]))], "id string, content string")
+    ix = S.make_index(corpus, ["content"])
+    assert S.PhrasePrefix("content", "ba bab", 1).run(ix).count() == 0
+    assert S.PhrasePrefix("content", "ba zz", 0).run(ix).count() == 1
+    three = S.SpanNear("content", ["babe", "babu", "zz"], 1).spans(ix).collect()
+    assert [(r["start"], r["end"]) for r in three] == [(10, 14)]
