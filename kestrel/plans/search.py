@@ -526,3 +526,10 @@ dfs AS (SELECT field, term, count(*) AS df FROM per_doc GROUP BY ALL)
 SELECT p.field, p.term, p.id, p.tf, p.positions, l.dl, d.df
 FROM per_doc p JOIN lengths l USING (field, id) JOIN dfs d USING (field, term)"""
 )
+
+SEARCH_FUZZY_SQL = "WITH " + _BASE + "," + _positions_cte("content") + """,
+vocab AS (SELECT term, count(DISTINCT id) AS df FROM pos_content GROUP BY term),
+cand AS (SELECT term, df, levenshtein(term, 'babaka') AS dist FROM vocab WHERE levenshtein(term, 'babaka') <= 2),
+kept AS (SELECT term FROM cand ORDER BY dist, df DESC, term LIMIT 50)
+SELECT DISTINCT id, 1.0 AS score FROM pos_content WHERE term IN (SELECT term FROM kept)"""
+

@@ -68,6 +68,7 @@ SEARCH_CASES = [
     (SE.search_free_text_job, SE.SEARCH_FREE_TEXT_SQL),
     (SE.multi_search_job, SE.MULTI_SEARCH_SQL),
     (SE.article_postings_job, SE.ARTICLE_POSTINGS_SQL),
+    (SE.search_fuzzy_job, SE.SEARCH_FUZZY_SQL),
 ]
 
 
