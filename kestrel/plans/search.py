@@ -533,3 +533,14 @@ cand AS (SELECT term, df, levenshtein(term, 'babaka') AS dist FROM vocab WHERE l
 kept AS (SELECT term FROM cand ORDER BY dist, df DESC, term LIMIT 50)
 SELECT DISTINCT id, 1.0 AS score FROM pos_content WHERE term IN (SELECT term FROM kept)"""
 
+
+EXPORT_MATCHES_SQL = "WITH " + _BASE + "," + _bm25_cte("m", "content", EXAMPLE_TEXT) + """
+SELECT id, '{' || concat_ws(',',
+    CASE WHEN author IS NOT NULL THEN '"author":' || CAST(to_json(author) AS VARCHAR) END,
+    CASE WHEN title IS NOT NULL THEN '"title":' || CAST(to_json(title) AS VARCHAR) END,
+    CASE WHEN content IS NOT NULL THEN '"content":' || CAST(to_json(content) AS VARCHAR) END,
+    CASE WHEN price IS NOT NULL THEN '"price":' || CAST(to_json(price) AS VARCHAR) END,
+    CASE WHEN view IS NOT NULL THEN '"view":' || CAST(to_json(view) AS VARCHAR) END,
+    CASE WHEN tag IS NOT NULL THEN '"tag":' || CAST(to_json(tag) AS VARCHAR) END,
+    CASE WHEN date IS NOT NULL THEN '"date":"' || strftime(timezone('UTC', date), '%Y-%m-%d %H:%M:%S') || '"' END) || '}' AS json
+FROM base WHERE id IN (SELECT id FROM m)"""

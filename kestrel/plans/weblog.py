@@ -621,3 +621,26 @@ SELECT region, hit, time, endpoint, owner, play_type FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY time DESC, endpoint, owner, play_type) AS INTEGER) AS hit
   FROM clean) WHERE hit <= 3"""
 )
+
+PUBLISH_TO_QUEUE_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r"""
+SELECT region AS key,
+  '{' || concat_ws(',', '"date":' || CAST(date AS VARCHAR), '"endpoint":' || CAST(to_json(endpoint) AS VARCHAR),
+    '"region":' || CAST(to_json(region) AS VARCHAR), '"owner":' || CAST(to_json(owner) AS VARCHAR),
+    '"time":' || CAST(to_json(time) AS VARCHAR), '"play_type":' || CAST(to_json(play_type) AS VARCHAR)) || '}' AS value,
+  'clean_access_log' AS topic
+FROM clean"""
+)
+
+REPORT_FOR_DAY_SQL = (
+    "WITH " + _DIMENSION_CTE + "," + _LINES_CTE + "," + _CLEAN_CTE
+    + r""",
+counts AS (SELECT date, region, endpoint, count(*) AS times FROM clean WHERE endpoint <> '' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, region ORDER BY times DESC, endpoint ASC) AS times_rank FROM counts)
+SELECT date, '{' || concat_ws(',', '"date":' || CAST(date AS VARCHAR), '"region":' || CAST(to_json(region) AS VARCHAR),
+    '"endpoint":' || CAST(to_json(endpoint) AS VARCHAR), '"times":' || CAST(times AS VARCHAR),
+    '"times_rank":' || CAST(times_rank AS VARCHAR)) || '}' AS json
+FROM ranked WHERE times_rank <= 3 AND date = (SELECT max(date) FROM clean)"""
+)

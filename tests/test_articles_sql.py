@@ -69,6 +69,7 @@ SEARCH_CASES = [
     (SE.multi_search_job, SE.MULTI_SEARCH_SQL),
     (SE.article_postings_job, SE.ARTICLE_POSTINGS_SQL),
     (SE.search_fuzzy_job, SE.SEARCH_FUZZY_SQL),
+    (SE.export_matches_job, SE.EXPORT_MATCHES_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ SQL_CASES = [
     (P.daily_traffic_job, P.DAILY_TRAFFIC_SQL),
     (P.five_minute_traffic_job, P.FIVE_MINUTE_TRAFFIC_SQL),
     (P.top_hits_per_region_job, P.TOP_HITS_PER_REGION_SQL),
+    (P.report_for_day_job, P.REPORT_FOR_DAY_SQL),
 ]
 
 
