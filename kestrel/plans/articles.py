@@ -257,3 +257,8 @@ FROM base"""
 def article_change_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change-feed rows that are not applied (unknown operation or missing id), with the reason."""
     return change_rejects(_changes(spark, tables_dir)).select("seq", "op", KEY, "reason")
+
+ARTICLE_CHANGE_REJECTS_SQL = """
+SELECT seq, op, id, CASE WHEN op NOT IN ('index', 'update', 'upsert', 'delete') THEN 'unknown_op' ELSE 'null_id' END AS reason
+FROM article_changes WHERE op NOT IN ('index', 'update', 'upsert', 'delete') OR id IS NULL
+"""

@@ -221,3 +221,9 @@ COUNTER_DAY_SCAN_SQL = (
 SELECT CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, count(*) AS count
 FROM clean WHERE code < 6 AND day = (SELECT max(day) FROM clean WHERE code < 6) GROUP BY ALL"""
 )
+
+APP_LOG_REJECTS_SQL = """
+SELECT line, received_at, CASE WHEN len(f) <> 4 THEN 'field_count' ELSE 'bad_time' END AS reason
+FROM (SELECT line, received_at, string_split(line, chr(9)) AS f FROM app_lines)
+WHERE len(f) <> 4 OR try_strptime(f[1], '%Y-%m-%d %H:%M:%S') IS NULL
+"""

@@ -18,6 +18,7 @@ CASES = [
     (C.backfill_daily_counters_job, C.BACKFILL_DAILY_COUNTERS_SQL, None),
     (C.labelled_counters_job, C.LABELLED_COUNTERS_SQL, None),
     (C.counter_day_scan_job, C.COUNTER_DAY_SCAN_SQL, None),
+    (C.app_log_rejects_job, C.APP_LOG_REJECTS_SQL, ["line", "reason"]),
 ]
 
 
