@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.ipaddr import ipv4_to_number
 
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 REPORT_OFFSET_MINUTES = 8 * 60  # reporting wall clock is UTC+08:00
@@ -32,12 +31,6 @@ def token(line: Column, i: int) -> Column:
     return F.get(tokens(line), i)
 
 
-def log_instant(line: Column) -> Column:
-    """Request time (tokens 3-4 without brackets) as an instant; null when unparsable."""
-    raw = F.regexp_replace(F.concat_ws(" ", token(line, 3), token(line, 4)), r"[\[\]]", "")
-    return F.try_to_timestamp(raw, F.lit(LOG_TIME_FORMAT))
-
-
 def local_seconds(instant: Column, offset_minutes: int = REPORT_OFFSET_MINUTES) -> Column:
     """Seconds since the epoch of the wall clock at a fixed UTC offset (session-zone free)."""
     return F.unix_seconds(instant) + F.lit(offset_minutes * 60)
@@ -164,7 +157,3 @@ def with_parsed_fields(lines: DataFrame) -> DataFrame:
     )
     staged = staged.withColumn("time", wall_text_from_seconds(F.col("_local")))
     return staged.drop("_toks", "_parts", "_raw_time", "_n_parts", "_fwd", "_local")
-
-
-def client_ip_number(line: Column) -> Column:
-    return ipv4_to_number(client_ip(line))

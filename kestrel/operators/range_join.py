@@ -65,7 +65,3 @@ def range_left_join(
     return (
         joined.drop(probe[BUCKET_COL]).drop(salted[BUCKET_COL]).drop(probe[SALT_COL]).drop(salted[SALT_COL])
     )
-
-
-def between_key(key: Column, start: Column, end: Column) -> Column:
-    return key.between(start, end)

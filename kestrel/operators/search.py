@@ -180,9 +180,6 @@ def _ids(df: DataFrame, score: float = 1.0) -> DataFrame:
     return df.select("id").distinct().select("id", F.lit(float(score)).alias("score"))
 
 
-def _terms_df(ix: Index, terms: list[str]) -> DataFrame:
-    return F.broadcast(ix.spark.createDataFrame([(t,) for t in terms], "term string"))
-
 
 def bm25_parts(ix: Index, field: str, terms: list[str]) -> DataFrame:
     """``(id, field, term, tf, df, dl, idf, part)`` of the query terms found in ``field``."""

@@ -64,9 +64,6 @@ def endpoint_counters(clean: DataFrame) -> DataFrame:
     return endpoint_counter_rows(clean).groupBy("row_key", "day", "code").agg(F.count("*").alias("count"))
 
 
-def status_counters(clean: DataFrame) -> DataFrame:
-    return status_counter_rows(clean).groupBy("row_key", "day", "status").agg(F.count("*").alias("count"))
-
 
 def backfill_daily_counters(clean: DataFrame, days: list[int] | None = None) -> DataFrame:
     """Endpoint and status counters recomputed from the stored log, for ``days`` (all if None).

@@ -24,7 +24,6 @@ EXPORT_FIELDS = ["author", "title", "content", "price", "view", "tag", "date"]
 
 # Standing example queries used by the runnable jobs.
 EXAMPLE_TEXT = "babaka dorsami zenjin"
-EXAMPLE_PHRASE = "ba baba"
 
 
 def article_index(articles: DataFrame) -> S.Index:

@@ -161,3 +161,24 @@ def test_format_rejects(toy):
     reasons = sorted(r["reason"] for r in P.format_rejects(lines).collect())
     assert reasons == ["bad_time", "short"]
     assert P.format_access_log(lines).count() + len(reasons) == lines.count()
+
+
+def test_range_join_salted_path_equals_broadcast_and_naive(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.range_join import range_left_join
+
+    # made-up ranges and keys, one key very hot
+    ranges = spark.createDataFrame(
+        [(0, 99, "a"), (100, 70000, "b"), (70001, 70001, "c"), (200000, 300000, "d")], "s long, e long, label string"
+    )
+    keys = spark.range(0, 400).select((F.col("id") * 997 % 320000).alias("k")).unionByName(
+        spark.range(0, 300).select(F.lit(150).cast("long").alias("k"))
+    ).unionByName(spark.createDataFrame([(None,)], "k long"))
+    def rows(df):
+        return sorted(((r["k"] if r["k"] is not None else -1), r["label"] or "") for r in df.collect())
+
+    naive = rows(keys.join(ranges, keys["k"].between(ranges["s"], ranges["e"]), "left"))
+    fast = rows(range_left_join(keys, "k", ranges, "s", "e"))
+    salted = rows(range_left_join(keys, "k", ranges, "s", "e", max_broadcast_rows=0, salt_buckets=4))
+    assert fast == naive == salted
