@@ -92,6 +92,7 @@ def search_score_breakdown(ix: S.Index, text: str, field: str = "content", k: in
     """Per (hit, term) BM25 contributions; the parts of a hit sum to its score."""
     terms = ix.query_terms(text)
     hits = S.top_k(S.bm25(ix, field, terms), k).select("id")
+    # ``hits`` holds at most k rows (a top-k), so broadcasting it is bounded by construction.
     parts = S.bm25_parts(ix, field, terms).join(F.broadcast(hits), "id", "left_semi")
     return parts.select("id", "field", "term", "tf", "df", "dl", "idf", "part")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.applog import app_log_clean
+from kestrel.operators.sizing import broadcast_if_small
 from kestrel.plans import counters as C
 from kestrel.plans.text import split_tokens, strip_whitespace, whitespace_tokens
 from kestrel.streaming import io
@@ -195,7 +196,7 @@ def blacklist_filter_stream(visits: DataFrame, blacklist: DataFrame) -> DataFram
     """Visit lines whose name (text after the first ``_``) is not blacklisted; others pass unchanged."""
     cut = F.instr(F.col("line"), "_")
     named = visits.withColumn("name", F.when(cut > 0, F.substr(F.col("line"), cut + 1)))
-    listed = F.broadcast(blacklist.select(F.col("name").alias("_bl")).distinct())
+    listed, _ = broadcast_if_small(blacklist.select(F.col("name").alias("_bl")).distinct(), 1_000_000)
     return named.join(listed, named["name"] == listed["_bl"], "left_anti").select("line", "arrived_at")
 
 
