@@ -182,3 +182,22 @@ def test_range_join_salted_path_equals_broadcast_and_naive(spark):
     fast = rows(range_left_join(keys, "k", ranges, "s", "e"))
     salted = rows(range_left_join(keys, "k", ranges, "s", "e", max_broadcast_rows=0, salt_buckets=4))
     assert fast == naive == salted
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from kestrel.plans import counters
+
+    def snapshot():
+        clean = sorted(tuple(r) for r in P.clean_job(spark, small_dir).collect())
+        app = sorted(tuple(r)[:5] for r in counters.app_log_clean_job(spark, small_dir).collect())
+        return clean, app
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = snapshot()
+        spark.conf.set(key, "America/Los_Angeles")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set(key, before)
