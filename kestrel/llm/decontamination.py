@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class ItemIndex:
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for words, _ in split for w in words}), 1)}
         self.bags, self.lengths, self.places = [], [len(words) for words, _ in split], defaultdict(list)
         for item, (words, _) in enumerate(split):
-            keys = self.keys(words).tolist()
+            keys = self.keys(self.numbers(words)).tolist()
             self.bags.append(Counter(keys))
             for at, key in enumerate(keys):
                 self.places[key].append((at, self.lengths[item]))
@@ -52,14 +53,18 @@ class ItemIndex:
         self.prints = np.array([self.fingerprint(bag) for bag in self.bags], np.uint64)
         self.near = self._near_octets(max_distance // 8)
 
-    def keys(self, words: list[bytes]) -> np.ndarray:
-        """One 64-bit key for each shingle; a text shorter than a shingle has one key."""
-        get = self.vocabulary.get
-        ids = np.fromiter((get(w, 0) for w in words), np.uint64, len(words))
-        size = min(self.shingle, len(words))
-        keys = np.full(len(words) - size + 1, size, np.uint64)
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        """The words' numbers in the items' vocabulary; 0 for words that no item has."""
+        return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
+
+    def keys(self, numbers: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+        """One 64-bit key for each shingle, or for those at ``starts``; a short text has one key."""
+        size = min(self.shingle, len(numbers))
+        if starts is None:
+            starts = np.arange(len(numbers) - size + 1)
+        keys = np.full(len(starts), size, np.uint64)
         for i in range(size):
-            keys = keys + ids[i:len(words) - size + 1 + i] * _MIX[i % 5] + np.uint64(i)
+            keys = keys + numbers[starts + i] * _MIX[i % 5] + np.uint64(i)
             keys = (keys ^ (keys >> np.uint64(31))) * _MIX[2]
         return keys ^ (keys >> np.uint64(29))
 
@@ -85,8 +90,14 @@ class ItemIndex:
         words = text.translate(_PLAIN).split()
         if not words or not self.ids:
             return []
-        keys = self.keys(words)
-        hits = np.flatnonzero(np.isin(keys, self.known)) if len(keys) else []
+        numbers = self.numbers(words)
+        size = min(self.shingle, len(words))
+        known = numbers > 0
+        starts = np.flatnonzero(np.logical_and.reduce([known[i:len(words) - size + 1 + i] for i in range(size)]))
+        hits = starts[np.isin(self.keys(numbers, starts), self.known)]
+        if not len(hits):
+            return []
+        keys = self.keys(numbers)
         # A window can only be similar to an item if it holds one of its shingles. Each such
         # shingle says where the window of the item's size has to start.
         windows = {(max(0, int(p) - at), length) for p in hits for at, length in self.places[int(keys[p])]}
