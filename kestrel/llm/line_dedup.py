@@ -52,16 +52,18 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     words = texts.select("place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
     line = Window.partitionBy("place")
     upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = words.select("place", "i", F.xxhash64("i", "word").alias("from_start"),
+    hashed = words.select("place", "n", "i", F.xxhash64("i", "word").alias("from_start"),
                           F.xxhash64(F.col("n") - F.col("i"), "word", F.lit("end")).alias("from_end"))
     sums = hashed.select(
-        "place", "from_start", "from_end", F.bit_xor("from_start").over(upto).alias("head"),
+        "place", "n", "i", "from_start", "from_end", F.bit_xor("from_start").over(upto).alias("head"),
         F.bit_xor("from_end").over(upto).bitwiseXOR(F.bit_xor("from_end").over(line)).alias("tail"))
     before = F.col("head").bitwiseXOR(F.col("from_start"))
     onward = F.col("tail").bitwiseXOR(F.col("from_end"))
-    keys = F.array(F.struct(before.alias("head"), F.col("tail")), F.struct(before.alias("head"), onward.alias("tail")),
-                   F.struct(F.col("head"), F.col("tail")))
-    return sums.select("place", F.explode(keys).alias("k")).select("place", "k.head", "k.tail").distinct()
+    # The gap behind a word is the gap before the next one, so only the last word adds its own.
+    keys = F.array_compact(F.array(
+        F.struct(before.alias("head"), F.col("tail")), F.struct(before.alias("head"), onward.alias("tail")),
+        F.when(F.col("i") == F.col("n") - 1, F.struct(F.col("head"), F.col("tail")))))
+    return sums.select("place", F.explode(keys).alias("k")).select("place", "k.head", "k.tail")
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -110,7 +112,7 @@ def repeated_lines(docs: DataFrame, min_words_for_edit: int = MIN_WORDS_FOR_EDIT
         "near-lines")
 
     keys = stored(_deletion_keys(texts.select("place", "words")), "deletion-keys")
-    earliest = keys.groupBy("head", "tail").agg(F.min("place").alias("earlier"), F.count("*").alias("n")).where("n > 1")
+    earliest = keys.groupBy("head", "tail").agg(F.min("place").alias("earlier"), F.max("place").alias("latest")).where("earlier < latest")
     pairs = keys.join(earliest, ["head", "tail"]).where("earlier < place").select("place", "earlier").distinct()
     earlier_texts = texts.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
     edited = (
