@@ -1,11 +1,8 @@
-"""Device attributes of a user-agent string, as ordered case-insensitive rules.
+"""Device attributes of a user-agent string.
 
-Each attribute is a ``CASE WHEN`` chain of regular-expression searches evaluated inside
-the JVM: the first rule whose pattern occurs anywhere in the agent wins, and an agent no
-rule matches is ``Unknown``. Patterns use Java regular-expression syntax, as Spark does.
-
-The rule tables below are the classification contract (order matters). Two labels of the
-original rule set were misspelt; here they read ``Thunderbird`` and ``Konqueror``.
+Every attribute is found by looking for names in the agent, in a fixed order and without
+regard to case; the first name that occurs decides, and an agent with none is ``Unknown``.
+A version is the token that follows a name.
 """
 
 from __future__ import annotations
@@ -14,178 +11,131 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
-_V = r"([\d\w\.\-]+)"  # a version token
-
-# Operating system rules: (pattern, label); ``$1``/``$2`` in a label take the pattern's groups.
-OS_RULES = [
-    (r"AdobeAir\/" + _V, "Adobe Air $1"),
-    (r"windows (ce|phone|mobile)( os)?", "Windows Phone"),
-    (r"windows nt 6\.0", "Windows Vista"),
-    (r"windows nt 6\.\d+", "Windows 7"),
-    (r"windows nt 5\.2", "Windows 2003"),
-    (r"windows nt 5\.1", "Windows XP"),
-    (r"windows nt 5\.0", "Windows 2000"),
-    (r"windows", "Windows"),
-    (r"os x (\d+)[._](\d+)", "OS X $1.$2"),
-    (r"linux", "Linux"),
-    (r"wii", "Wii"),
-    (r"playstation 3", "Playstation 3"),
-    (r"playstation portable", "Playstation Portable"),
-    (r"iPod touch[\s\;]+iPhone.*os (\d+)[._](\d+)", "iPhone OS $1.$2"),
-    (r"iPad[\s\;]+iPhone.*os (\d+)[._](\d+)", "iPhone OS $1.$2"),
-    (r"iPhone[\s\;]+iPhone.*os (\d+)[._](\d+)", "iPhone OS $1.$2"),
-    (r"\(iPad.*os (\d+)[._](\d+)", "iPad OS $1.$2"),
-    (r"\(iPhone.*os (\d+)[._](\d+)", "iPhone OS $1.$2"),
-    (r"Darwin\/" + _V, "Darwin"),
-    (r"Java[\s]+" + _V, "Java $1"),
-    (r"symbian(os)?", "Symbian OS"),
-    (r"BlackBerry", "BlackBerry OS"),
-]
 
-# Browser rules: (pattern, label).
-BROWSER_RULES = [
-    (r"konqueror", "Konqueror"),
-    (r"chrome", "Chrome"),
-    (r"safari", "Safari"),
-    (r"opera", "Opera"),
-    (r"playstation 3", "PS3"),
-    (r"playstation portable", "PSP"),
-    (r"firefox", "Firefox"),
-    (r"lotus.notes", "Lotus"),
-    (r"netscape", "Netscape"),
-    (r"seamonkey", "Seamonkey"),
-    (r"thunderbird", "Thunderbird"),
-    (r"microsoft.outlook", "Outlook"),
-    (r"evolution", "Evolution"),
-    (r"emobile|windows phone", "IEMobile"),
-    (r"msie", "MSIE"),
-    (r"BlackBerry", "Blackberry"),
-    (r"Gabble", "Gabble"),
-    (r"AdobeAir", "Yammer Desktop"),
-    (r"Yammer[\s]+" + _V, "Yammer Mobile"),
-    (r"Apache\-HttpClient", "Apache HTTP Client"),
+# Labels in the order in which they are tried, each with the texts that stand for it.
+BROWSER_NAMES = [
+    ("Konqueror", ["konqueror"]),
+    ("Chrome", ["chrome"]),
+    ("Safari", ["safari"]),
+    ("Opera", ["opera"]),
+    ("PS3", ["playstation 3"]),
+    ("PSP", ["playstation portable"]),
+    ("Firefox", ["firefox"]),
+    ("Lotus", ["lotus-notes", "lotus notes"]),
+    ("Netscape", ["netscape"]),
+    ("Seamonkey", ["seamonkey"]),
+    ("Thunderbird", ["thunderbird"]),
+    ("Outlook", ["microsoft outlook", "microsoft-outlook"]),
+    ("Evolution", ["evolution"]),
+    ("IEMobile", ["iemobile", "windows phone"]),
+    ("MSIE", ["msie"]),
+    ("Blackberry", ["blackberry"]),
+    ("Gabble", ["gabble"]),
+    ("Yammer Desktop", ["adobeair"]),
+    ("Yammer Mobile", ["yammer "]),
+    ("Apache HTTP Client", ["apache-httpclient"]),
 ]
-
-# Browser version patterns for browsers with their own rule; others use ``<label>[/ ]<version>``.
-BROWSER_VERSION_RULES = {
-    "Chrome": r"chrome\/" + _V,
-    "Safari": r"version\/" + _V,
-    "PS3": _V + r"\)\s*$",
-    "PSP": _V + r"\)?\s*$",
-    "Lotus": r"Lotus-Notes\/([\w.]+)",
-    "Blackberry": r"BlackBerry[\d]+\/" + _V,
-    "Yammer Desktop": _V + r"\/Yammer",
-    "Yammer Mobile": r"Yammer[\s]+" + _V,
-    "Apache HTTP Client": r"Apache\-HttpClient\/" + _V,
-}
-OTHER_BROWSER_VERSION = r"[\/ ]" + _V
-
-# Rendering engine rules: (pattern, label); an Opera agent without a known engine is Unknown.
-ENGINE_RULES = [
-    (r"webkit", "Webkit"),
-    (r"khtml", "KHTML"),
-    (r"konqueror", "Konqueror"),
-    (r"chrome", "Chrome"),
-    (r"presto", "Presto"),
-    (r"gecko", "Gecko"),
-    (r"opera", UNKNOWN),
-    (r"msie", "MSIE"),
-    (r"MIDP", "MIDP"),
+ENGINE_NAMES = [
+    ("Webkit", ["webkit"]),
+    ("KHTML", ["khtml"]),
+    ("Konqueror", ["konqueror"]),
+    ("Chrome", ["chrome"]),
+    ("Presto", ["presto"]),
+    ("Gecko", ["gecko"]),
+    (UNKNOWN, ["opera"]),
+    ("MSIE", ["msie"]),
+    ("MIDP", ["midp"]),
 ]
-ENGINE_VERSION = r"[\/\- ]" + _V
-
-# Platform rules: (pattern, label).
-PLATFORM_RULES = [
-    (r"windows (ce|phone|mobile)( os)?", "Windows Phone"),
-    (r"windows", "Windows"),
-    (r"(macintosh|darwin)", "Mac"),
-    (r"android", "Android"),
-    (r"blackberry", "Blackberry"),
-    (r"linux", "Linux"),
-    (r"wii", "Wii"),
-    (r"playstation", "Playstation"),
-    (r"ipad", "iPad"),
-    (r"ipod", "iPod"),
-    (r"iphone", "iPhone"),
-    (r"symbian(os)?", "Symbian"),
-    (r"java", "Java"),
+PLATFORM_NAMES = [
+    ("Windows Phone", ["windows phone", "windows ce", "windows mobile"]),
+    ("Windows", ["windows"]),
+    ("Mac", ["macintosh", "darwin"]),
+    ("Android", ["android"]),
+    ("Blackberry", ["blackberry"]),
+    ("Linux", ["linux"]),
+    ("Wii", ["wii"]),
+    ("Playstation", ["playstation"]),
+    ("iPad", ["ipad"]),
+    ("iPod", ["ipod"]),
+    ("iPhone", ["iphone"]),
+    ("Symbian", ["symbian"]),
+    ("Java", ["java"]),
 ]
 MOBILE_PLATFORMS = ["Android", "Blackberry", "iPad", "iPod", "iPhone", "Symbian", "Windows Phone"]
 MOBILE_BROWSERS = ["PSP"]
 
-
-def _ci(pattern: str) -> str:
-    return "(?i)" + pattern
-
-
-def _label(agent: Column, pattern: str, label: str) -> Column:
-    """Label text with ``$n`` replaced by group ``n`` of the pattern's first match."""
-    if "$" not in label:
-        return F.lit(label)
-    parts: list[Column] = []
-    rest = label
-    while "$" in rest:
-        head, _, tail = rest.partition("$")
-        parts.append(F.lit(head))
-        parts.append(F.regexp_extract(agent, _ci(pattern), int(tail[0])))
-        rest = tail[1:]
-    parts.append(F.lit(rest))
-    return F.concat(*parts)
+# Browsers whose version follows another text than their name.
+VERSION_FOLLOWS = {"Safari": ["version"], "PS3": ["playstation 3;"], "PSP": ["playstation portable);"], "Yammer Mobile": ["yammer"]}
 
 
-def classify(agent: Column, rules: list[tuple[str, str]]) -> Column:
-    """First matching rule's label, else ``Unknown`` (also for a null agent)."""
-    expr = None
-    for pattern, label in rules:
-        cond = agent.rlike(_ci(pattern))
-        expr = F.when(cond, _label(agent, pattern, label)) if expr is None else expr.when(cond, _label(agent, pattern, label))
-    return expr.otherwise(F.lit(UNKNOWN))
-
-
-def _version(agent: Column, pattern: str) -> Column:
-    v = F.regexp_extract(agent, _ci(pattern), 1)
-    return F.when(v != "", v)
-
-
-def os_label(agent: Column) -> Column:
-    return classify(agent, OS_RULES)
+def _has(agent: Column, texts: list[str]) -> Column:
+    found = F.lower(agent).contains(texts[0])
+    for text in texts[1:]:
+        found = found | F.lower(agent).contains(text)
+    return found
 
 
-def browser_label(agent: Column) -> Column:
-    return classify(agent, BROWSER_RULES)
+def first_named(agent: Column, names: list[tuple[str, list[str]]]) -> Column:
+    """Label of the first entry one of whose texts occurs in ``agent``; else ``Unknown``."""
+    labels = [F.when(_has(agent, texts), F.lit(label)) for label, texts in names]
+    return F.coalesce(*labels, F.lit(UNKNOWN))
 
 
-def engine_label(agent: Column) -> Column:
-    return classify(agent, ENGINE_RULES)
+def token_after(agent: Column, texts: list[str], between: str = "[/ -]") -> Column:
+    """The version that follows the first of ``texts`` to have one, else null.
 
-
-def platform_label(agent: Column) -> Column:
-    return classify(agent, PLATFORM_RULES)
-
-
-def browser_version(agent: Column, browser: Column) -> Column:
-    """Version token after the browser's name (Safari: after ``Version/``), else null."""
-    labels = [label for _, label in BROWSER_RULES] + [UNKNOWN]
-    expr = None
-    for label in dict.fromkeys(labels):
-        pattern = BROWSER_VERSION_RULES.get(label, _quote(label) + OTHER_BROWSER_VERSION)
-        expr = F.when(browser == label, _version(agent, pattern)) if expr is None else expr.when(
-            browser == label, _version(agent, pattern)
-        )
-    return expr
+    A slash, space or dash stands between name and version, after the model number if the
+    name has one.
+    """
+    tokens = [F.regexp_extract(agent, rf"(?i)\Q{text}\E\d*{between}([\w.-]+)", 1) for text in texts]
+    return F.coalesce(*[F.nullif(token, F.lit("")) for token in tokens])
 
 
-def engine_version(agent: Column, engine: Column) -> Column:
-    labels = dict.fromkeys([label for _, label in ENGINE_RULES] + [UNKNOWN])
-    expr = None
-    for label in labels:
-        v = _version(agent, _quote(label) + ENGINE_VERSION)
-        expr = F.when(engine == label, v) if expr is None else expr.when(engine == label, v)
-    return expr
+def _versions(agent: Column, label: Column, names: list[tuple[str, list[str]]]) -> Column:
+    """The version that belongs to each row's label."""
+    # A number that a space parts from BlackBerry is the model.
+    known = [F.when(label == name, token_after(agent, VERSION_FOLLOWS.get(name, texts), "/" if name == "Blackberry" else "[/ -]"))
+             for name, texts in names if name != UNKNOWN]
+    return F.coalesce(*known)
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/-" else ch for ch in text)
+def os_label(agent: Column) -> Column:
+    """Operating system. Apple's carry the first two parts of their version, Adobe Air and Java all of it."""
+
+    def release(after: str) -> Column:
+        found = F.regexp_extract(agent, rf"(?i){after} (\d+[._]\d+)", 1)
+        return F.nullif(F.translate(found, "_", "."), F.lit(""))
+
+    def named(label: str, *texts: str) -> Column:
+        return F.when(_has(agent, list(texts)), F.lit(label))
+
+    def apple(label: str, *devices: str) -> Column:
+        return F.when(_has(agent, list(devices)), F.concat(F.lit(label), release("os")))
+
+    return F.coalesce(
+        F.concat(F.lit("Adobe Air "), token_after(agent, ["adobeair"])),
+        named("Windows Phone", "windows phone", "windows ce", "windows mobile"),
+        named("Windows Vista", "windows nt 6.0"),
+        named("Windows 7", "windows nt 6."),
+        named("Windows 2003", "windows nt 5.2"),
+        named("Windows XP", "windows nt 5.1"),
+        named("Windows 2000", "windows nt 5.0"),
+        named("Windows", "windows"),
+        F.concat(F.lit("OS X "), release("os x")),
+        named("Linux", "linux"),
+        named("Wii", "wii"),
+        named("Playstation 3", "playstation 3"),
+        named("Playstation Portable", "playstation portable"),
+        # Apps name the device first and then the system.
+        apple("iPhone OS ", "ipod touch; iphone", "ipad; iphone", "iphone; iphone"),
+        apple("iPad OS ", "(ipad"),
+        apple("iPhone OS ", "(iphone"),
+        named("Darwin", "darwin/"),
+        F.concat(F.lit("Java "), F.nullif(F.regexp_extract(agent, r"(?i)java ([\w.-]+)", 1), F.lit(""))),
+        named("Symbian OS", "symbian"),
+        named("BlackBerry OS", "blackberry"),
+        F.lit(UNKNOWN),
+    )
 
 
 def is_mobile(platform: Column, browser: Column) -> Column:
@@ -193,26 +143,12 @@ def is_mobile(platform: Column, browser: Column) -> Column:
 
 
 def with_device_columns(df: DataFrame, agent_col: str) -> DataFrame:
-    """Add the seven device attributes of ``agent_col``.
-
-    Labels are computed in one projection and versions in the next, so each label chain
-    is evaluated once per row rather than once per version branch.
-    """
+    """Add the seven device attributes of ``agent_col``; a null agent is ``Unknown`` throughout."""
     agent = F.col(agent_col)
-    labelled = df.select(
-        "*",
-        os_label(agent).alias("os"),
-        browser_label(agent).alias("browser"),
-        engine_label(agent).alias("engine"),
-        platform_label(agent).alias("platform"),
-    )
+    labelled = df.withColumns({
+        "os": os_label(agent), "browser": first_named(agent, BROWSER_NAMES), "engine": first_named(agent, ENGINE_NAMES),
+        "platform": first_named(agent, PLATFORM_NAMES)})
     return labelled.select(
-        *df.columns,
-        "os",
-        "browser",
-        browser_version(agent, F.col("browser")).alias("browser_version"),
-        "engine",
-        engine_version(agent, F.col("engine")).alias("engine_version"),
-        "platform",
-        is_mobile(F.col("platform"), F.col("browser")).alias("mobile"),
-    )
+        *df.columns, "os", "browser", _versions(agent, F.col("browser"), BROWSER_NAMES).alias("browser_version"),
+        "engine", _versions(agent, F.col("engine"), ENGINE_NAMES).alias("engine_version"),
+        "platform", is_mobile(F.col("platform"), F.col("browser")).alias("mobile"))

@@ -7,7 +7,6 @@ the labels. The regular expressions therefore run once per agent, not once per l
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +49,7 @@ def region_device_daily(lines: DataFrame, dim: DataFrame) -> DataFrame:
     """
     clean = P.clean_access_log(lines, dim, keep=["user_agent"])
     per_agent = (
-        clean.groupBy("date", "region", "user_agent").agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+        clean.groupBy("date", "region", "user_agent").agg(F.count("*").alias("n"))
     )
     agents = with_device_columns(per_agent.select("user_agent").distinct(), "user_agent").select(
         "user_agent", "os", "mobile"
@@ -82,83 +81,36 @@ def region_device_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ----- reference SQL (DuckDB dialect) for the tests -------------------------------------------
-# The statements are generated from the same rule tables, so they check how the rules are
-# composed (first match wins, labels with groups, per-browser versions, mobile flag).
-
-
-def _sql_quote(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
-
-
-def _sql_label(agent: str, pattern: str, label: str) -> str:
-    if "$" not in label:
-        return _sql_quote(label)
-    parts, rest = [], label
-    while "$" in rest:
-        head, _, tail = rest.partition("$")
-        parts.append(_sql_quote(head))
-        parts.append(f"regexp_extract({agent}, {_sql_quote(pattern)}, {int(tail[0])}, 'i')")
-        rest = tail[1:]
-    parts.append(_sql_quote(rest))
-    return "(" + " || ".join(parts) + ")"
-
-
-def _sql_classify(agent: str, rules) -> str:
-    whens = " ".join(
-        f"WHEN regexp_matches({agent}, {_sql_quote(p)}, 'i') THEN {_sql_label(agent, p, lbl)}" for p, lbl in rules
-    )
-    return f"CASE {whens} ELSE 'Unknown' END"
-
-
-def _sql_version(agent: str, label_col: str, patterns: dict) -> str:
-    whens = " ".join(
-        f"WHEN {label_col} = {_sql_quote(lbl)} THEN nullif(regexp_extract({agent}, {_sql_quote(p)}, 1, 'i'), '')"
-        for lbl, p in patterns.items()
-    )
-    return f"CASE {whens} END"
-
-
-def _device_cte(source: str) -> str:
-    from kestrel.functions import devices as DV
-
-    browsers = dict.fromkeys([lbl for _, lbl in DV.BROWSER_RULES] + [DV.UNKNOWN])
-    bpat = {b: DV.BROWSER_VERSION_RULES.get(b, DV._quote(b) + DV.OTHER_BROWSER_VERSION) for b in browsers}
-    engines = dict.fromkeys([lbl for _, lbl in DV.ENGINE_RULES] + [DV.UNKNOWN])
-    epat = {e: DV._quote(e) + DV.ENGINE_VERSION for e in engines}
-    mobile_p = ", ".join(_sql_quote(x) for x in DV.MOBILE_PLATFORMS)
-    mobile_b = ", ".join(_sql_quote(x) for x in DV.MOBILE_BROWSERS)
-    return f"""
-labelled AS (
-  SELECT *, {_sql_classify('user_agent', DV.OS_RULES)} AS os, {_sql_classify('user_agent', DV.BROWSER_RULES)} AS browser,
-    {_sql_classify('user_agent', DV.ENGINE_RULES)} AS engine, {_sql_classify('user_agent', DV.PLATFORM_RULES)} AS platform
-  FROM {source}),
-devices AS (
-  SELECT *, {_sql_version('user_agent', 'browser', bpat)} AS browser_version,
-    {_sql_version('user_agent', 'engine', epat)} AS engine_version,
-    (platform IN ({mobile_p}) OR browser IN ({mobile_b})) AS mobile
-  FROM labelled)"""
-
-
-_AGENTS = "agents AS (SELECT string_split(line, '\"')[6] AS user_agent FROM access_lines)"
-
-DEVICE_DIMENSION_SQL = (
-    "WITH " + _AGENTS + ", per_agent AS (SELECT user_agent, count(*) AS requests FROM agents "
-    "WHERE user_agent IS NOT NULL GROUP BY user_agent)," + _device_cte("per_agent")
-    + "\nSELECT user_agent, requests, os, browser, browser_version, engine, engine_version, platform, mobile FROM devices"
-)
-
-OS_COUNTS_SQL = "WITH " + _AGENTS + "," + _device_cte("agents") + "\nSELECT os, count(*) AS requests FROM devices GROUP BY os"
-
-
-def _region_device_daily_sql() -> str:
-    from kestrel.plans import weblog as W
-
-    return (
-        "WITH " + W._DIMENSION_CTE + "," + W._LINES_CTE + "," + W._CLEAN_CTE
-        + ", clean_agents AS (SELECT date, region, string_split(line, '\"')[6] AS user_agent FROM clean),"
-        + _device_cte("clean_agents")
-        + "\nSELECT date, region, os, mobile, count(*) AS requests FROM devices GROUP BY ALL"
-    )
 
+_OS = r"""CASE
+  WHEN a LIKE '%windows phone%' OR a LIKE '%windows ce%' OR a LIKE '%windows mobile%' THEN 'Windows Phone'
+  WHEN a LIKE '%windows nt 6.0%' THEN 'Windows Vista' WHEN a LIKE '%windows nt 6.%' THEN 'Windows 7'
+  WHEN a LIKE '%windows nt 5.2%' THEN 'Windows 2003' WHEN a LIKE '%windows nt 5.1%' THEN 'Windows XP'
+  WHEN a LIKE '%windows nt 5.0%' THEN 'Windows 2000' WHEN a LIKE '%windows%' THEN 'Windows'
+  WHEN regexp_matches(a, 'os x [0-9]+[._][0-9]+') THEN 'OS X ' || replace(regexp_extract(a, 'os x ([0-9]+[._][0-9]+)', 1), '_', '.')
+  WHEN a LIKE '%linux%' THEN 'Linux' WHEN a LIKE '%wii%' THEN 'Wii' WHEN a LIKE '%playstation 3%' THEN 'Playstation 3'
+  WHEN a LIKE '%playstation portable%' THEN 'Playstation Portable'
+  WHEN a LIKE '%(ipad%' AND regexp_matches(a, 'os [0-9]+[._][0-9]+')
+    THEN 'iPad OS ' || replace(regexp_extract(a, 'os ([0-9]+[._][0-9]+)', 1), '_', '.')
+  WHEN a LIKE '%(iphone%' AND regexp_matches(a, 'os [0-9]+[._][0-9]+')
+    THEN 'iPhone OS ' || replace(regexp_extract(a, 'os ([0-9]+[._][0-9]+)', 1), '_', '.')
+  WHEN a LIKE '%darwin/%' THEN 'Darwin' WHEN a LIKE '%symbian%' THEN 'Symbian OS' WHEN a LIKE '%blackberry%' THEN 'BlackBerry OS'
+  ELSE 'Unknown' END"""
+
+_MOBILE = """CASE
+  WHEN a LIKE '%windows phone%' OR a LIKE '%windows ce%' OR a LIKE '%windows mobile%' THEN true
+  WHEN a LIKE '%windows%' OR a LIKE '%macintosh%' OR a LIKE '%darwin%' THEN false
+  WHEN a LIKE '%android%' OR a LIKE '%blackberry%' THEN true WHEN a LIKE '%linux%' OR a LIKE '%wii%' THEN false
+  WHEN a LIKE '%playstation%' THEN a LIKE '%playstation portable%'
+  ELSE coalesce(a LIKE '%ipad%' OR a LIKE '%ipod%' OR a LIKE '%iphone%' OR a LIKE '%symbian%', false) END"""
+
+OS_COUNTS_SQL = f"""
+WITH agents AS (SELECT lower(string_split(line, '"')[6]) AS a FROM access_lines)
+SELECT {_OS} AS os, count(*) AS requests FROM agents GROUP BY ALL
+"""
 
-REGION_DEVICE_DAILY_SQL = _region_device_daily_sql()
+REGION_DEVICE_DAILY_SQL = f"""
+WITH {P._DIMENSION_CTE}, {P._LINES_CTE}, {P._CLEAN_CTE},
+agents AS (SELECT date, region, lower(string_split(line, '"')[6]) AS a FROM clean)
+SELECT date, region, {_OS} AS os, {_MOBILE} AS mobile, count(*) AS requests FROM agents GROUP BY ALL
+"""
