@@ -32,7 +32,8 @@ def fold_accents(text: pd.Series) -> pd.Series:
     def fold(s):
         if s is None:
             return None
-        return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+        bare = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+        return unicodedata.normalize("NFC", bare)  # puts Hangul syllables together again
 
     return text.map(fold)
 

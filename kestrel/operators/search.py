@@ -22,15 +22,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field as dc_field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.tokens import WORD_CHAR, standard_tokens, tokenize
 from kestrel.operators.sizing import broadcast_if_small
-from kestrel.operators.topn import global_rank
 
 K1 = 1.2
 B = 0.75
@@ -65,7 +64,7 @@ def build_postings(corpus: DataFrame, fields: list[str]) -> DataFrame:
     toks = field_tokens(corpus, fields)
     per_doc = toks.groupBy("field", "term", "id").agg(
         F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list(F.col("position").cast("int"))).alias("positions")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
     lengths = per_doc.groupBy("field", "id").agg(F.sum("tf").cast("int").alias("dl"))
     dfs = per_doc.groupBy("field", "term").agg(F.count("*").alias("df"))
     small_dfs, _ = broadcast_if_small(dfs, 2_000_000)
@@ -85,9 +84,9 @@ def write_postings(postings: DataFrame, path: str, partitions: int = 64) -> None
 class Index:
     """A corpus with its postings and per-field statistics.
 
-    Postings are built per field on first use and kept (memory, spilling to disk), so a
-    query touching one field never tokenises the others, and compound queries that read a
-    field several times build it once. An index over stored postings reads them instead.
+    Without stored postings a query reads the corpus itself: each document's tokens are an
+    array within its row, so looking for a few terms is a projection and shuffles nothing.
+    An index over stored postings reads only the rows of the terms instead.
     """
 
     corpus: DataFrame
@@ -122,10 +121,44 @@ class Index:
         """``(N, avgdl)`` of a field; ``N`` counts all corpus documents, empty fields as length 0."""
         if field not in self._stats:
             n = self._docs()
-            total = self.postings_for(field).agg(F.sum("tf")).first()[0] or 0
+            total = self.corpus.agg(F.sum(F.size(standard_tokens(F.col(field))))).first()[0] or 0
             self._stats[field] = (n, total / n if n else 0.0)
         return self._stats[field]
 
+    def having(self, field: str, wanted: Callable[[Column], Column]) -> DataFrame:
+        """Ids of the documents with a term of ``field`` for which ``wanted`` holds."""
+        if self.stored is not None:
+            return self.postings_for(field).filter(wanted(F.col("term"))).select("id").distinct()
+        return self.corpus.filter(F.exists(standard_tokens(F.col(field)), wanted)).select("id")
+
+    def occurrences(self, field: str, wanted: Callable[[Column], Column]) -> DataFrame:
+        """``(id, term, tf, positions, dl)`` of the terms of ``field`` for which ``wanted`` holds."""
+        if self.stored is not None:
+            return self.postings_for(field).filter(wanted(F.col("term"))).select("id", "term", "tf", "positions", "dl")
+        docs = self.corpus.select("id", standard_tokens(F.col(field)).alias("tokens"))
+        found = docs.select("id", "tokens", F.explode(F.array_distinct(F.filter("tokens", wanted))).alias("term"))
+        places = F.filter(F.sequence(F.lit(0), F.size("tokens") - 1), lambda i: F.get("tokens", i) == F.col("term"))
+        return found.select("id", "term", places.alias("positions"), F.size("tokens").alias("dl")).select(
+            "id", "term", F.size("positions").alias("tf"), "positions", "dl")
+
+    def document_frequencies(self, field: str, terms: list[str]) -> dict[str, int]:
+        """How many documents have each of a few ``terms``; the field's statistics come from the same pass."""
+        if self.stored is not None:
+            rows = self.postings_for(field).filter(F.col("term").isin(terms)).select("term", "df").distinct().collect()
+            return {r["term"]: r["df"] for r in rows}
+        docs = self.corpus.select(standard_tokens(F.col(field)).alias("tokens"))
+        n, total, *counts = docs.agg(
+            F.count("*"), F.sum(F.size("tokens")), *[F.count_if(F.array_contains("tokens", t)) for t in terms]).first()
+        self._stats[field] = (n, (total or 0) / n if n else 0.0)
+        return dict(zip(terms, counts))
+
+    def vocabulary(self, field: str) -> DataFrame:
+        """``(term, df)`` of every term of ``field``."""
+        if self.stored is not None:
+            return self.postings_for(field).select("term", "df").distinct()
+        terms = self.corpus.select(F.explode(F.array_distinct(standard_tokens(F.col(field)))).alias("term"))
+        return terms.groupBy("term").agg(F.count("*").alias("df"))
+
     def _docs(self) -> int:
         if "_n" not in self._stats:
             self._stats["_n"] = self.corpus.count()
@@ -171,6 +204,7 @@ def make_index(corpus: DataFrame, fields: list[str]) -> Index:
 
 class Query:
     scored = False
+    ranked = False  # whether the search returns its best hits only, numbered
 
     def run(self, ix: Index) -> DataFrame:  # (id, score)
         raise NotImplementedError
@@ -183,14 +217,16 @@ def _ids(df: DataFrame, score: float = 1.0) -> DataFrame:
 
 def bm25_parts(ix: Index, field: str, terms: list[str]) -> DataFrame:
     """``(id, field, term, tf, df, dl, idf, part)`` of the query terms found in ``field``."""
-    n, avgdl = ix.field_stats(field)
     if not terms:
-        return ix.postings_for(field).limit(0).select(
-            "id", "field", "term", "tf", "df", "dl", F.lit(0.0).alias("idf"), F.lit(0.0).alias("part")
-        )
+        return ix.spark.createDataFrame(
+            [], "id string, field string, term string, tf int, df long, dl int, idf double, part double")
+    df = ix.document_frequencies(field, terms)
+    n, avgdl = ix.field_stats(field)
     # A literal IN list (query terms are few) reaches the Parquet scan of a stored index,
     # where postings sorted by term let whole row groups be skipped.
-    hits = ix.postings_for(field).filter(F.col("term").isin(terms))
+    by_term = F.create_map(*[F.lit(x) for t in terms for x in (t, df.get(t, 0))])
+    hits = ix.occurrences(field, lambda t: t.isin(terms)).withColumns(
+        {"field": F.lit(field), "df": by_term[F.col("term")].cast("long")})
     idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(K1) * (F.lit(1 - B) + F.lit(B) * F.col("dl") / F.lit(avgdl if avgdl else 1.0))
     part = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + norm)
@@ -201,16 +237,13 @@ def bm25(ix: Index, field: str, terms: list[str]) -> DataFrame:
     return bm25_parts(ix, field, terms).groupBy("id").agg(F.sum("part").alias("score"))
 
 
-def top_k(scored: DataFrame, k: int | None, offset: int = 0) -> DataFrame:
+def top_k(scored: DataFrame, k: int, offset: int = 0) -> DataFrame:
     """Rank by score rounded to 6 decimals (descending), then id; keep ranks offset+1..offset+k.
 
     ``orderBy().limit()`` keeps at most offset+k rows per partition before the final
     merge, so ranking a large result set never sorts it in one task.
     """
     order = [F.round("score", SCORE_DECIMALS).desc(), F.col("id").asc()]
-    if k is None:
-        ranked = global_rank(scored, order)
-        return ranked.filter(F.col("rank") > offset).select("rank", "id", "score")
     head = scored.orderBy(*order).limit(offset + k)
     ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.filter(F.col("rank") > offset).select("rank", "id", "score")
@@ -223,6 +256,7 @@ class Match(Query):
     field: str
     text: str
     scored = True
+    ranked = True
 
     def run(self, ix: Index) -> DataFrame:
         return bm25(ix, self.field, ix.query_terms(self.text))
@@ -236,6 +270,7 @@ class MultiMatch(Query):
     weights: dict[str, float] = dc_field(default_factory=lambda: {"title": 2.0, "content": 1.0, "tag": 1.0})
     tie: float = 0.0
     scored = True
+    ranked = True
 
     def run(self, ix: Index) -> DataFrame:
         if not 0.0 <= self.tie <= 1.0:
@@ -257,6 +292,7 @@ class CommonTerms(Query):
     text: str
     cutoff: float = 0.001
     scored = True
+    ranked = True
 
     def run(self, ix: Index) -> DataFrame:
         terms = ix.query_terms(self.text)
@@ -266,8 +302,8 @@ class CommonTerms(Query):
         per_doc = parts.groupBy("id").agg(
             F.sum("part").alias("score"), F.max(rare.cast("int")).alias("has_rare"), F.count("*").alias("n_terms")
         )
-        vocab = ix.postings_for(self.field).filter(F.col("term").isin(terms)).select("term", "df").distinct()
-        any_rare = vocab.filter(F.col("df") / F.lit(float(n)) <= F.lit(self.cutoff)).limit(1).count() > 0
+        found = [df for df in ix.document_frequencies(self.field, terms).values() if df] if terms else []
+        any_rare = any(df / n <= self.cutoff for df in found)
         if any_rare:
             return per_doc.filter(F.col("has_rare") == 1).select("id", "score")
         return per_doc.filter(F.col("n_terms") == len(terms)).select("id", "score")
@@ -291,7 +327,7 @@ class Terms(Query):
 
     def run(self, ix: Index) -> DataFrame:
         if self.field in ix.fields:
-            hits = ix.postings_for(self.field).filter(F.col("term").isin(self.values))
+            hits = ix.having(self.field, lambda t: t.isin(self.values))
         else:
             hits = ix.corpus.filter(F.col(self.field).isin(self.values))
         return _ids(hits)
@@ -332,12 +368,10 @@ class Exists(Query):
 
     def run(self, ix: Index) -> DataFrame:
         if self.field in ix.fields:
-            return _ids(ix.postings_for(self.field))
+            return _ids(ix.having(self.field, lambda t: t.isNotNull()))
         col = F.col(self.field)
         dtype = dict(ix.corpus.dtypes)[self.field]
         cond = (F.size(col) > 0) if dtype.startswith("array") else col.isNotNull()
-        if dtype == "string" and self.field not in ix.keyword_fields:
-            cond = cond & (F.size(standard_tokens(col)) > 0)
         return _ids(ix.corpus.filter(cond))
 
 
@@ -351,7 +385,7 @@ class Prefix(Query):
 
     def run(self, ix: Index) -> DataFrame:
         if self.field in ix.fields:
-            hits = ix.postings_for(self.field).filter(F.col("term").startswith(self.prefix))
+            hits = ix.having(self.field, lambda t: t.startswith(self.prefix))
         else:
             hits = ix.corpus.filter(F.col(self.field).startswith(self.prefix))
         out = _ids(hits)
@@ -360,10 +394,7 @@ class Prefix(Query):
 
 def _term_or_value_matches(ix: Index, field: str, regex: str) -> DataFrame:
     if field in ix.fields:
-        vocab = ix.postings_for(field).select("term").distinct()
-        kept = vocab.filter(F.col("term").rlike(regex))
-        small, _ = broadcast_if_small(kept, 2_000_000)
-        return _ids(ix.postings_for(field).join(small, "term"))
+        return _ids(ix.having(field, lambda t: t.rlike(regex)))
     return _ids(ix.corpus.filter(F.col(field).rlike(regex)))
 
 
@@ -413,14 +444,14 @@ class Fuzzy(Query):
     max_expansions: int = 50
 
     def run(self, ix: Index) -> DataFrame:
-        vocab = ix.postings_for(self.field).select("term", "df").distinct()
-        cand = vocab.withColumn("dist", F.levenshtein(F.col("term"), F.lit(self.term)))
+        term = self.term.lower()
+        cand = ix.vocabulary(self.field).withColumn("dist", F.levenshtein(F.col("term"), F.lit(term)))
         cand = cand.filter(F.col("dist") <= self.edits)
         if self.prefix_length > 0:
-            cand = cand.filter(F.substring("term", 1, self.prefix_length) == self.term[: self.prefix_length])
+            cand = cand.filter(F.substring("term", 1, self.prefix_length) == term[: self.prefix_length])
         kept = cand.orderBy(F.asc("dist"), F.desc("df"), F.asc("term")).limit(self.max_expansions).select("term")
-        small, _ = broadcast_if_small(kept, max(self.max_expansions, 1))
-        return _ids(ix.postings_for(self.field).join(small, "term"))
+        terms = [r["term"] for r in kept.collect()]  # at most max_expansions
+        return _ids(ix.having(self.field, lambda t: t.isin(terms)))
 
 
 @dataclass
@@ -455,11 +486,7 @@ def _positions_by_term(ix: Index, field: str, terms: list[str], prefix_last: boo
     """Per document holding all ``terms``: ``p0..p{m-1}`` position arrays (last may be a prefix)."""
     m = len(terms)
     exact = terms[:-1] if prefix_last else terms
-    p = ix.postings_for(field)
-    cond = F.col("term").isin(exact)
-    if prefix_last:
-        cond = cond | F.col("term").startswith(terms[-1])
-    p = p.filter(cond)
+    p = ix.occurrences(field, lambda t: (t.isin(exact) | t.startswith(terms[-1])) if prefix_last else t.isin(exact))
     aggs = [F.max(F.when(F.col("term") == t, F.col("positions"))).alias(f"p{i}") for i, t in enumerate(exact)]
     if prefix_last:
         aggs.append(
@@ -523,7 +550,7 @@ class SpanFirst(Query):
     end: int = 3
 
     def spans(self, ix: Index) -> DataFrame:
-        hits = ix.postings_for(self.field).filter((F.col("term") == self.term))
+        hits = ix.occurrences(self.field, lambda t: t == self.term)
         return hits.select("id", F.col("positions")[0].alias("first_position")).filter(F.col("first_position") < self.end)
 
     def run(self, ix: Index) -> DataFrame:
@@ -566,7 +593,7 @@ class SpanTerm(Query):
     term: str
 
     def spans(self, ix: Index) -> DataFrame:
-        hits = ix.postings_for(self.field).filter((F.col("term") == self.term))
+        hits = ix.occurrences(self.field, lambda t: t == self.term)
         return hits.select("id", F.explode("positions").alias("start")).select(
             "id", F.col("start").cast("int").alias("start"), (F.col("start") + 1).cast("int").alias("end")
         )
@@ -615,9 +642,8 @@ class Bool(Query):
                     "id", F.lit(kind).alias("kind"), F.lit(i).alias("clause"), (F.col("score") * boost).alias("s")
                 )
                 tagged = part if tagged is None else tagged.unionByName(part)
-        if not (self.must or self.filter or self.should):
-            universe = ix.corpus.select("id", F.lit("all").alias("kind"), F.lit(0).alias("clause"), F.lit(0.0).alias("s"))
-            tagged = universe if tagged is None else tagged.unionByName(universe)
+        if not (self.must or self.filter or self.should):  # nothing that a document could match
+            return ix.corpus.select("id", F.lit(0.0).alias("score")).limit(0)
         per = tagged.groupBy("id").agg(
             F.count_distinct(F.when(F.col("kind") == "must", F.col("clause"))).alias("n_must"),
             F.count_distinct(F.when(F.col("kind") == "filter", F.col("clause"))).alias("n_filter"),
@@ -626,7 +652,7 @@ class Bool(Query):
             F.sum(F.when(F.col("kind").isin("must", "should"), F.col("s"))).alias("score"),
         )
         cond = (F.col("n_must") == len(self.must)) & (F.col("n_filter") == len(self.filter)) & (F.col("n_not") == 0)
-        if not self.must and not self.filter and self.should:
+        if not self.must and not self.filter:
             cond = cond & (F.col("n_should") >= 1)
         return per.filter(cond).select("id", F.coalesce("score", F.lit(0.0)).alias("score"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,30 +26,9 @@ def dense_rank_by_count(df: DataFrame, group: str, count_col: str, rank_col: str
     there are at most about sqrt(2 * total) distinct counts however many values are
     ranked. The ranked counts are joined back, broadcast when provably small.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)  # read by the size check and by the join
     levels = df.select(group, count_col).distinct()
     ranked = levels.withColumn(
         rank_col, F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(count_col))).cast("int")
     )
     small, _ = broadcast_if_small(ranked, 2_000_000)
     return df.join(small, [group, count_col], "inner")
-
-
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Number every row 1..N in ``order`` (which must be a total order) without one big task.
-
-    Rows are range-partitioned on the ordering (balanced even with many ties, since the
-    order is total), each partition is numbered locally, and a small table of per-partition
-    row counts turns local numbers into global ranks.
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = parted.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_offset")
-    small, _ = broadcast_if_small(offsets, 1_000_000)
-    return local.join(small, "_pid").withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_pid", "_local", "_offset"
-    )

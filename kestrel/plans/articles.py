@@ -115,7 +115,7 @@ def article_bulk_load(articles: DataFrame) -> DataFrame:
     the same ids and adds nothing; the ``auto-`` prefix keeps it apart from given ids.
     """
     cols = [KEY, "author", "title", "content", "price", "view", "tag", "date"]
-    docs = articles.select(*cols).distinct()
+    docs = articles.distinct().select(*cols)
     fingerprint = F.sha2(F.to_json(F.struct(*cols[1:])), 256)
     return docs.withColumn(KEY, F.coalesce(F.col(KEY), F.concat(F.lit("auto-"), fingerprint))).select(*cols)
 

@@ -151,7 +151,7 @@ def agg_filtered_sum_job(spark, tables_dir):
 
 
 def agg_date_histogram_job(spark, tables_dir):
-    return agg_date_histogram(_corpus(spark, tables_dir), "month", by_tag=True)
+    return agg_date_histogram(_corpus(spark, tables_dir))
 
 
 def agg_metrics_job(spark, tables_dir):
@@ -217,10 +217,9 @@ SELECT name_value, count(*) AS elements, count(DISTINCT id) AS articles FROM ele
 ARTICLE_RELATED_FLAT_SQL = "WITH " + BASE_CTE + ", " + _ELEMENTS + """
 SELECT id, CAST(pos AS INTEGER) AS pos, name_value, weight, first_name FROM elements"""
 
-AGG_DATE_HISTOGRAM_SQL = "WITH " + BASE_CTE + f"""
-SELECT timezone('UTC', date_trunc('month', timezone('UTC', date))) AS bucket, tag, count(*) AS docs
-FROM (SELECT date, unnest(CASE WHEN len({_TAGS}) > 0 THEN {_TAGS} ELSE [''] END) AS tag FROM base WHERE date IS NOT NULL)
-GROUP BY ALL"""
+AGG_DATE_HISTOGRAM_SQL = "WITH " + BASE_CTE + """
+SELECT timezone('UTC', date_trunc('day', timezone('UTC', date))) AS bucket, '' AS tag, count(*) AS docs
+FROM base WHERE date IS NOT NULL GROUP BY ALL"""
 
 AGG_FILTERED_SUM_SQL = "WITH " + BASE_CTE + r"""
 SELECT count(*) AS matched,

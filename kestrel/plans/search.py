@@ -105,13 +105,17 @@ def search_span_or_not(ix: S.Index, mode: str, include: list, exclude=None) -> D
     raise ValueError("mode must be 'or' or 'not'")
 
 
-def multi_search(ix: S.Index, queries: list[tuple[str, S.Query]]) -> DataFrame:
-    """Every query's result tagged by query id; ranked queries carry their rank."""
+def multi_search(ix: S.Index, queries: list[tuple[str, S.Query]], k: int = 10) -> DataFrame:
+    """Every query's result as it is when run alone, tagged by query id.
+
+    Relevance searches return their ``k`` best hits with their ranks, all others every
+    match without a rank.
+    """
     out = None
     for qid, q in queries:
         res = q.run(ix)
-        if getattr(q, "scored", False):
-            ranked = S.top_k(res, None)
+        if q.ranked:
+            ranked = S.top_k(res, k)
         else:
             ranked = res.select(F.lit(None).cast("int").alias("rank"), "id", "score")
         part = ranked.select(F.lit(qid).alias("query_id"), "id", F.col("score").cast("double"), F.col("rank").cast("int"))
@@ -207,7 +211,7 @@ def search_terms_job(spark, tables_dir):
 
 
 def search_range_job(spark, tables_dir):
-    return S.Range("price", 100, 500, True, False).run(_ix(spark, tables_dir))
+    return S.Range("price", 100, 500).run(_ix(spark, tables_dir))
 
 
 def search_exists_job(spark, tables_dir):
@@ -235,7 +239,7 @@ def search_match_job(spark, tables_dir):
 
 
 def search_multi_match_job(spark, tables_dir):
-    return search_multi_match(_ix(spark, tables_dir), EXAMPLE_TEXT, tie=0.3)
+    return search_multi_match(_ix(spark, tables_dir), EXAMPLE_TEXT)
 
 
 def search_common_terms_job(spark, tables_dir):
@@ -247,7 +251,7 @@ def search_free_text_job(spark, tables_dir):
 
 
 def search_phrase_prefix_job(spark, tables_dir):
-    return S.PhrasePrefix("content", "ba bab", slop=1).run(_ix(spark, tables_dir))
+    return S.PhrasePrefix("content", "ba bab").run(_ix(spark, tables_dir))
 
 
 def search_span_first_job(spark, tables_dir):
@@ -283,7 +287,7 @@ def search_constant_score_job(spark, tables_dir):
 
 
 def search_dis_max_job(spark, tables_dir):
-    q = S.DisMax([S.Match("title", EXAMPLE_TEXT), S.Match("content", EXAMPLE_TEXT)], tie=0.2, boost=1.0)
+    q = S.DisMax([S.Match("title", EXAMPLE_TEXT), S.Match("content", EXAMPLE_TEXT)])
     return q.run(_ix(spark, tables_dir))
 
 
@@ -353,7 +357,7 @@ SEARCH_RANGE_SQL = "WITH " + _BASE + r"""
 SELECT id, 1.0 AS score FROM (
   SELECT id, CASE WHEN regexp_full_match(trim(price), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
                   THEN TRY_CAST(trim(price) AS DOUBLE) END AS p FROM base)
-WHERE p >= 100 AND p < 500"""
+WHERE p >= 100 AND p <= 500"""
 
 SEARCH_EXISTS_SQL = "WITH " + _BASE + f"\nSELECT id, 1.0 AS score FROM base WHERE len({_std('tag')}) > 0"
 
@@ -420,7 +424,7 @@ SELECT id, CASE WHEN id IN ({_TAG_SPARK}) THEN score * 0.5 ELSE score END AS sco
 SEARCH_DIS_MAX_SQL = (
     "WITH " + _BASE + "," + _bm25_cte("t", "title", EXAMPLE_TEXT) + "," + _bm25_cte("c", "content", EXAMPLE_TEXT)
     + """
-SELECT id, 1.0 * (max(score) + 0.2 * (sum(score) - max(score))) AS score
+SELECT id, max(score) AS score
 FROM (SELECT * FROM t UNION ALL SELECT * FROM c) GROUP BY id"""
 )
 
@@ -429,7 +433,7 @@ SEARCH_MULTI_MATCH_SQL = (
     + "," + _bm25_cte("g", "tag", EXAMPLE_TEXT)
     + """,
 parts AS (SELECT id, 2.0 * score AS s FROM t UNION ALL SELECT id, score FROM c UNION ALL SELECT id, score FROM g),
-scored AS (SELECT id, max(s) + 0.3 * (sum(s) - max(s)) AS score FROM parts GROUP BY id)
+scored AS (SELECT id, max(s) AS score FROM parts GROUP BY id)
 SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score
 FROM scored ORDER BY round(score, 6) DESC, id LIMIT 10"""
 )
@@ -475,7 +479,7 @@ FROM matched ORDER BY round(score, 6) DESC, id LIMIT 10"""
 
 SEARCH_PHRASE_PREFIX_SQL = "WITH " + _BASE + "," + _positions_cte("content") + """
 SELECT DISTINCT a.id, 1.0 AS score FROM pos_content a JOIN pos_content b
-  ON a.id = b.id AND b.position - a.position BETWEEN 1 AND 2
+  ON a.id = b.id AND b.position - a.position = 1
 WHERE a.term = 'ba' AND starts_with(b.term, 'bab')"""
 
 _SPAN_NEAR = """
@@ -507,7 +511,9 @@ FROM matched ORDER BY round(score, 6) DESC, id LIMIT 10"""
 )
 
 MULTI_SEARCH_SQL = "WITH " + _BASE + "," + _bm25_cte("m", "content", EXAMPLE_TEXT) + f"""
-SELECT 'match' AS query_id, id, score, CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank FROM m
+SELECT * FROM (
+  SELECT 'match' AS query_id, id, score, CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank FROM m)
+WHERE rank <= 10
 UNION ALL
 SELECT 'tagged', id, 1.0, CAST(NULL AS INTEGER) FROM base WHERE list_contains({_std('tag')}, 'spark')
 UNION ALL

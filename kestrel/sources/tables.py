@@ -4,39 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Tables whose rows carry raw text that every job parses with regular expressions.
-TEXT_HEAVY = {"access_lines", "app_lines", "text_lines"}
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one raw table stored as Parquet under ``tables_dir``.
-
-    Parsing raw text is CPU-bound. When a text table arrives in fewer input splits than
-    the cluster has cores (one large row group, say), the rows are spread over all cores
-    first; a table that already arrives in many splits is read as is.
-    """
-    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-    if name in TEXT_HEAVY:
-        df = spread(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism when it has far fewer partitions.
-
-    Rows are hash-partitioned on a hash of the whole row: as even as round-robin for
-    distinct rows, repeatable when a task is retried, and without the local sort a
-    retry-safe round-robin needs. The spread rows are kept (memory, spilling to disk):
-    otherwise Catalyst would push the parsing filters below the exchange, back into the
-    few scan tasks, and every job reading the table would shuffle it again. The input is
-    small by construction (fewer splits than half the cores).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        spread_df = df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
-        return spread_df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df
+    """One raw table, stored as Parquet under ``tables_dir``, as its files are now."""
+    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

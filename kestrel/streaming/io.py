@@ -18,11 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.session import shared_dir
 
 
+# Files that arrive late are read however old their timestamps are.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: str, fmt: str = "parquet", max_files_per_trigger: int | None = 1
 ) -> DataFrame:
     """New files of a folder (or glob) as a stream, oldest first, each file read once."""
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
@@ -30,7 +34,7 @@ def file_stream(
 
 def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Lines of new text files, with the file each line came from."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"))
@@ -97,8 +101,15 @@ def last_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_to_end(query: StreamingQuery, timeout_s: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to drain its input; re-raise its failure."""
-    query.awaitTermination(timeout_s)
+    """Wait for an ``availableNow`` query to drain its input; re-raise its failure.
+
+    A query still running after ``timeout_s`` is stopped and reported as an error: its
+    output so far is not the final result. Its checkpoint lets a later run go on from there.
+    """
+    finished = query.awaitTermination(timeout_s)
+    if not finished:
+        query.stop()
+        raise TimeoutError(f"stream did not reach the end of its input within {timeout_s} s")
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

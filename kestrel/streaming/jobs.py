@@ -156,20 +156,26 @@ def jdbc_batch_writer(url: str, table: str, transform, properties: dict | None =
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         out = transform(batch, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _jdbc_execute(spark, url, f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}", ignore_missing=True)
+        _delete_batch(spark, url, table, int(batch_id), properties or {})
         out.write.mode("append").option("batchsize", 1000).jdbc(url, table, properties=properties or {})
 
     return handle
 
 
-def _jdbc_execute(spark: SparkSession, url: str, statement: str, ignore_missing: bool = False) -> None:
+def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int, properties: dict) -> None:
+    """Delete the rows of one batch. A table that does not exist yet has none; any other error is raised."""
     jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url)
+    login = jvm.java.util.Properties()
+    for key, value in properties.items():
+        login.setProperty(key, str(value))
+    conn = jvm.java.sql.DriverManager.getConnection(url, login)
     try:
-        conn.createStatement().executeUpdate(statement)
-    except Exception:
-        if not ignore_missing:
-            raise
+        schema, _, name = table.rpartition(".")
+        found = conn.getMetaData().getTables(None, schema or None, None, None)
+        while found.next():
+            if found.getString("TABLE_NAME").lower() == name.strip('"`').lower():
+                conn.createStatement().executeUpdate(f"DELETE FROM {table} WHERE batch_id = {batch_id}")
+                break
     finally:
         conn.close()
 
@@ -201,7 +207,7 @@ def blacklist_filter_stream(visits: DataFrame, blacklist: DataFrame) -> DataFram
 
 
 def run_blacklist_filter(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, blacklist: list[str] | None = None) -> DataFrame:
-    names = spark.createDataFrame([(n,) for n in (blacklist or DEFAULT_BLACKLIST)], "name string")
+    names = spark.createDataFrame([(n,) for n in (DEFAULT_BLACKLIST if blacklist is None else blacklist)], "name string")
     stream = io.file_stream(spark, source_dir, VISIT_LINE_SCHEMA, max_files_per_trigger=2)
     io.run_to_end(io.start(blacklist_filter_stream(stream, names), sink, checkpoint, "append"))
     return io.read_batches(spark, sink).drop("batch_id")

@@ -187,18 +187,6 @@ def test_facets(spark):
     assert hist == {(1, "spark"): 2, (1, "sql"): 1}
 
 
-def test_global_rank_matches_sort(spark):
-    from pyspark.sql import functions as F
-
-    from kestrel.operators.topn import global_rank
-
-    df = spark.range(0, 500).select(F.col("id").cast("string").alias("id"), (F.col("id") % 7).cast("double").alias("score"))
-    order = [F.desc("score"), F.asc("id")]
-    got = [(r["rank"], r["id"]) for r in global_rank(df, order, partitions=5).orderBy("rank").collect()]
-    want = sorted(((-s, i) for i, s in ((r["id"], r["score"]) for r in df.collect())))
-    assert got == [(n + 1, i) for n, (_, i) in enumerate(want)]
-
-
 def test_stored_index_gives_same_scores(spark, ix, tmp_out):
     import os
 
