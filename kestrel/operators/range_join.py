@@ -54,6 +54,9 @@ def range_left_join(
         return joined.drop(probe[BUCKET_COL]).drop(small[BUCKET_COL])
 
     # Deterministic salt from the row's own content: a retried task recomputes the same salt.
+    # Rows without a key match nothing; buckets of their own keep them from meeting in one task.
+    unkeyed = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(1 << 20))
+    probe = probe.withColumn(BUCKET_COL, F.coalesce(BUCKET_COL, unkeyed))
     probe = probe.withColumn(SALT_COL, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)))
     salted = buckets.withColumn(SALT_COL, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     cond = (

@@ -73,9 +73,9 @@ def build_postings(corpus: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def write_postings(postings: DataFrame, path: str, partitions: int = 64) -> None:
+def write_postings(postings: DataFrame, path: str) -> None:
     """Store postings range-partitioned and sorted by (field, term) for term lookups."""
-    postings.repartitionByRange(partitions, "field", "term").sortWithinPartitions("field", "term", "id").write.mode(
+    postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id").write.mode(
         "overwrite"
     ).parquet(path)
 
@@ -178,9 +178,9 @@ class Index:
         return sorted({r["t"] for r in df.collect()})
 
 
-def write_index(ix: Index, path: str, partitions: int = 64) -> None:
+def write_index(ix: Index, path: str) -> None:
     """Store the postings (sorted by field and term) and the per-field statistics."""
-    write_postings(ix.postings, os.path.join(path, "postings"), partitions)
+    write_postings(ix.postings, os.path.join(path, "postings"))
     ix.field_stats_table().write.mode("overwrite").parquet(os.path.join(path, "field_stats"))
 
 

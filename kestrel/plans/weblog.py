@@ -412,12 +412,23 @@ def build_report(clean: DataFrame, report: str, day: int | list[int] | None = No
 
 
 def publish_report(spark: SparkSession, clean: DataFrame, report: str, table: str, days: list[int] | None = None) -> list[int]:
-    """Replace the given days (default: every day of the clean log) of a published report."""
+    """Replace the given days of a published report.
+
+    By default these are all days with rows now and all that the report has had so far, so
+    a day that has left the log is cleared. The report is computed once, into the shared
+    folder, and published from there.
+    """
+    from kestrel.session import shared_dir
     from kestrel.sources.sinks import publish_days
 
-    rows = build_report(clean, report, days)
+    path = shared_dir(spark, f"report-{report}")
+    build_report(clean, report, days).write.parquet(path)
+    rows = spark.read.parquet(path)
     if days is None:
-        days = sorted(r[0] for r in clean.select("date").distinct().collect())
+        present = rows.select("date")
+        if spark.catalog.tableExists(table):
+            present = present.union(spark.table(table).select("date"))
+        days = sorted(r[0] for r in present.distinct().collect())
     publish_days(spark, rows, table, days)
     return days
 

@@ -174,7 +174,8 @@ def _delete_batch(spark: SparkSession, url: str, table: str, batch_id: int, prop
         found = conn.getMetaData().getTables(None, schema or None, None, None)
         while found.next():
             if found.getString("TABLE_NAME").lower() == name.strip('"`').lower():
-                conn.createStatement().executeUpdate(f"DELETE FROM {table} WHERE batch_id = {batch_id}")
+                quote = conn.getMetaData().getIdentifierQuoteString().strip()  # Spark creates its columns quoted
+                conn.createStatement().executeUpdate(f"DELETE FROM {table} WHERE {quote}batch_id{quote} = {batch_id}")
                 break
     finally:
         conn.close()
