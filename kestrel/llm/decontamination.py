@@ -94,7 +94,9 @@ class ItemIndex:
         size = min(self.shingle, len(words))
         known = numbers > 0
         starts = np.flatnonzero(np.logical_and.reduce([known[i:len(words) - size + 1 + i] for i in range(size)]))
-        hits = starts[np.isin(self.keys(numbers, starts), self.known)]
+        keys = self.keys(numbers, starts)
+        nearest = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
+        hits = starts[self.known[nearest] == keys]
         if not len(hits):
             return []
         keys = self.keys(numbers)
