@@ -124,19 +124,25 @@ def fit_lines(documents_: list[np.ndarray], labels: list[int], steps: int = 150,
 def learn_lines(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LineModel | None:
     """The line model from a fixed sample of documents labelled good (1) or bad (0) in ``labels.quality``.
 
-    Half of the sample is taken from each label. None if a label is missing.
+    Half of the sample is taken from each label; of rows that repeat a ``doc_id`` one counts.
+    None if a label is missing.
     """
-    texts = docs.select("doc_id", "text").where(F.size(F.split("text", "\n", -1)) <= SAMPLE_LINES)
-    sample = []
-    for label in (0, 1):
-        ids = (labels.where(F.col("quality") == label).select("doc_id").distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents // 2))
-        for row in texts.join(F.broadcast(ids), "doc_id", "left_semi").select("text").toLocalIterator():
-            if lines := [line for line in (row.text or "").encode().split(b"\n") if line.strip()]:
-                sample.append((line_features(lines), label))
+    def measure(text: bytes) -> list[float]:
+        return line_features([line for line in text.split(b"\n") if line.strip()]).ravel().tolist()
+
+    ids = [labels.where(F.col("quality") == label).select("doc_id", F.lit(label).alias("label")).distinct()
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents // 2) for label in (0, 1)]
+    # The features are taken where the texts are, so the driver holds a few numbers a line and no text.
+    rows = (
+        docs.select("doc_id", "text").where(F.size(F.split("text", "\n", -1)) <= SAMPLE_LINES)
+        .join(F.broadcast(ids[0].union(ids[1])), "doc_id")
+        .select("doc_id", "label", text_udf(measure, pa.list_(pa.float64()), "array<double>")("text").alias("features"))
+        .where(F.size("features") > 0).groupBy("doc_id", "label").agg(F.min("features").alias("features")).collect()
+    )
+    sample = [(np.array(r.features).reshape(-1, LINE_FEATURES), r.label) for r in sorted(rows)]
     if len({label for _, label in sample}) < 2:
         return None
-    return fit_lines([rows for rows, _ in sample], [label for _, label in sample])
+    return fit_lines([features for features, _ in sample], [label for _, label in sample])
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "content_words"]
