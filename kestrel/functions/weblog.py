@@ -46,6 +46,13 @@ def wall_text_from_seconds(local: Column) -> Column:
     )
 
 
+def wall_seconds(time_text: Column) -> Column:
+    """Wall-clock epoch seconds of a ``yyyy-MM-dd HH:mm:ss`` text, the inverse of ``wall_text_from_seconds``."""
+    days = F.unix_date(F.substring(time_text, 1, 10).cast("date")).cast("long")
+    hours, minutes, seconds = (F.substring(time_text, at, 2).cast("long") for at in (12, 15, 18))
+    return ((days * 24 + hours) * 60 + minutes) * 60 + seconds
+
+
 def wall_time_text(instant: Column, offset_minutes: int = REPORT_OFFSET_MINUTES) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of an instant at the reporting offset."""
     return wall_text_from_seconds(local_seconds(instant, offset_minutes))

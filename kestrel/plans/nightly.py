@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.applog import app_log_rejects
-from kestrel.operators.search import write_postings
+from kestrel.operators.search import make_index, write_index, write_postings
 from kestrel.plans import articles, counters, search, staff, text, weblog
 from kestrel.session import shared_dir
 from kestrel.sources.files import ingest_staff_files
@@ -115,6 +115,19 @@ def article_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot(articles.article_apply_changes_job(spark, tables_dir), "articles")
 
 
+def article_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings of the article table after the change feed, stored with the new version and its statistics.
+
+    Document frequencies change for articles that did not, so all postings are written anew.
+    Changes that cannot be applied are kept beside them with the reason.
+    """
+    root = shared_dir(spark, "article-index")
+    articles.article_change_rejects_job(spark, tables_dir).write.parquet(f"{root}/rejects")
+    index = make_index(article_apply_changes(spark, tables_dir), search.TEXT_FIELDS)
+    write_index(index, f"{root}/index")
+    return spark.read.parquet(f"{root}/index/postings")
+
+
 def article_table_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new version of the article table with changed columns."""
     return _snapshot(articles.article_table_evolve_job(spark, tables_dir), "articles")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.applog import app_log_clean
+from kestrel.functions.applog import app_log_clean, parse_app_lines
 from kestrel.operators.sizing import broadcast_if_small
 from kestrel.plans import counters as C
 from kestrel.plans.text import split_tokens, strip_whitespace, whitespace_tokens
@@ -49,11 +49,24 @@ def payment_counts_stream(app_lines: DataFrame) -> DataFrame:
     return rows.groupBy("row_key", "day", "name").agg(F.count("*").alias("count"))
 
 
+def error_counts_stream(app_lines: DataFrame) -> DataFrame:
+    """Running requests and failed requests per endpoint in windows of five minutes of the log's own time.
+
+    The window is a text key, not an event-time window, so no watermark ever drops a late row.
+    """
+    good = parse_app_lines(app_lines).where("reason is null")
+    minute = F.substring("line", 15, 2).cast("int")
+    window = F.concat(F.substring("line", 1, 14), F.lpad((minute - minute % 5).cast("string"), 2, "0"))
+    return good.groupBy(window.alias("window_start"), F.coalesce("endpoint", F.lit("")).alias("endpoint")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status").between(400, 599)).alias("errors"))
+
+
 COUNTER_STREAMS = {
     "endpoint": (endpoint_counts_stream, ["row_key", "day", "code"]),
     "status": (status_counts_stream, ["row_key", "day", "status"]),
     "login": (login_counts_stream, ["row_key", "day", "name"]),
     "payment": (payment_counts_stream, ["row_key", "day", "name"]),
+    "errors": (error_counts_stream, ["window_start", "endpoint"]),
 }
 
 
@@ -81,6 +94,12 @@ def run_counter(
     return io.latest_totals(spark, sink, keys)
 
 
+def run_error_rates(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
+    """Requests, errors and their share per window and endpoint; unparsable lines go to ``<sink>-rejects``."""
+    totals = run_counter(spark, "errors", source_dir, sink, checkpoint, rejects_sink=f"{sink}-rejects")
+    return totals.select("window_start", "endpoint", "requests", "errors", (F.col("errors") / F.col("requests")).alias("error_share"))
+
+
 def rejected_app_lines(app_lines: DataFrame) -> DataFrame:
     """The quarantine side of the counter stream: lines that do not parse."""
     from kestrel.functions.applog import app_log_rejects
