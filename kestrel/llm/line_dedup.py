@@ -49,10 +49,10 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     one word. The hashes are running XORs over the words with their distances from the
     start and from the end, so a line costs time in proportion to its length.
     """
-    words = texts.select("place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    line = Window.partitionBy("place")
+    words = texts.select("place", "version", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
+    line = Window.partitionBy("place", "version")
     upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = words.select("place", "n", "i", F.xxhash64("i", "word").alias("from_start"),
+    hashed = words.select("place", "version", "n", "i", F.xxhash64("i", "word").alias("from_start"),
                           F.xxhash64(F.col("n") - F.col("i"), "word", F.lit("end")).alias("from_end"))
     sums = hashed.select(
         "place", "n", "i", "from_start", "from_end", F.bit_xor("from_start").over(upto).alias("head"),
@@ -111,7 +111,8 @@ def repeated_lines(docs: DataFrame, min_words_for_edit: int = MIN_WORDS_FOR_EDIT
         lines.join(small_side(candidates, 24), "place").select("doc_id", "version", "line_no", "place", "words"),
         "near-lines")
 
-    keys = stored(_deletion_keys(texts.select("place", "words")), "deletion-keys")
+    # Rows can share a place: equal rows count once, different texts each by themselves.
+    keys = stored(_deletion_keys(texts.select("place", "version", "words").dropDuplicates(["place", "version"])), "deletion-keys")
     earliest = keys.groupBy("head", "tail").agg(F.min("place").alias("earlier"), F.max("place").alias("latest")).where("earlier < latest")
     pairs = keys.join(earliest, ["head", "tail"]).where("earlier < place").select("place", "earlier").distinct()
     earlier_texts = texts.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))

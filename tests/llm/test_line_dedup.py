@@ -63,3 +63,11 @@ def test_odd_rows(spark):
     assert sorted(((r.doc_id, r.text, r.n) for r in got.collect()), key=str) == sorted(
         [(1, "same line\n\n\nown", 0), (1, "same line\n\n\nown", 0), (2, "\n", 1), (None, "same line", 0), (3, None, 0), (4, "", 0), (5, long, 0), (6, "", 1)], key=str)
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_near_copies_of_lines_in_repeated_rows(spark):
+    line = " ".join(f"w{i}" for i in range(12))
+    near = [line.replace(f"w{i} ", "new ") for i in (3, 7)]
+    rows = [(1, line, 1, "x"), (1, line, 1, "x"), (1, "another text", 1, "x"), (2, near[0], 1, "x"), (3, near[1], 1, "x"), (3, near[1], 1, "x")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "another text"), (1, line), (1, line), (2, ""), (3, ""), (3, "")]
