@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -18,6 +19,7 @@ from kestrel.session import shared_dir
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE = range(0x184D2A50, 0x184D2A60)
 ZSTD_MAGIC = 0xFD2FB528
+_ANY_MAGIC = re.compile(rb"[\x50-\x5F]\x2A\x4D\x18|\x28\xB5\x2F\xFD")
 # Spark's text writer ends each row with a separator. This one is a skippable frame without
 # content, which every Zstandard reader passes over.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
@@ -85,39 +87,80 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
 
 
+def _frame_end(archive: memoryview, at: int) -> int | None:
+    """Where the frame at ``at`` ends by its headers; None unless a frame or the archive's end follows."""
+    if int.from_bytes(archive[at:at + 4], "little") in SKIPPABLE:
+        end = at + 8 + int.from_bytes(archive[at + 4:at + 8], "little")
+    elif _ANY_MAGIC.match(archive, at) and at + 4 < len(archive):
+        flags = archive[at + 4]
+        whole = flags >> 5 & 1  # a single segment has no window byte
+        end = at + 5 + (1 - whole) + (0, 1, 2, 4)[flags & 3] + (whole, 2, 4, 8)[flags >> 6]
+        last = False
+        while not last:
+            if end + 3 > len(archive):
+                return None
+            block = int.from_bytes(archive[end:end + 3], "little")
+            last, kind = block & 1, block >> 1 & 3
+            if kind == 3:
+                return None
+            end += 3 + (1 if kind == 1 else block >> 3)
+        end += 4 * (flags >> 2 & 1)
+    else:
+        return None
+    return end if end == len(archive) or end < len(archive) and _ANY_MAGIC.match(archive, end) else None
+
+
+def _after_fault(archive: memoryview, at: int) -> int:
+    """Where reading goes on after the faulty frame at ``at``: at its end, or at the next frame with sound headers."""
+    end = _frame_end(archive, at)
+    if end is not None:
+        return end
+    found = (m.start() for m in _ANY_MAGIC.finditer(archive, at + 1))
+    return next((x for x in found if _frame_end(archive, x) is not None), len(archive))
+
+
 def records_of(archive: bytes) -> Iterator[dict]:
     """The records of one archive; a damaged record has its fault in ``problem``.
 
     The dictionary comes from the leading skippable frame, where it may itself be
     compressed. Every other frame holds one record. A fault within a frame costs that
-    record; where a frame's end cannot be found, the rest of the archive is one fault.
+    record; where damage hides a frame's end, reading goes on at the next frame whose
+    headers are sound, and what lies between is one fault.
     """
     at, view, dictionary = 0, memoryview(archive), None
     while at < len(view):
         magic = int.from_bytes(view[at:at + 4], "little")
         if magic in SKIPPABLE:
+            end = _frame_end(view, at)
             size = int.from_bytes(view[at + 4:at + 8], "little")
-            if at + 8 + size > len(view):
-                yield {"problem": "cut off within a skippable frame"}
-                return
-            if at == 0 and magic == DICTIONARY_MAGIC:
+            if at == 0 and magic == DICTIONARY_MAGIC and 8 + size <= len(view):
                 content = bytes(view[8:8 + size])
-                if content[:4] == ZSTD_MAGIC.to_bytes(4, "little"):
-                    content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
-                dictionary = zstandard.ZstdCompressionDict(content)
-            at += 8 + size
+                try:
+                    if content[:4] == ZSTD_MAGIC.to_bytes(4, "little"):
+                        content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+                    dictionary = zstandard.ZstdCompressionDict(content)
+                except zstandard.ZstdError as error:
+                    yield {"problem": f"dictionary: {error}"}
+            if end is None:
+                fault = "cut off within a skippable frame" if at + 8 + size > len(view) else "no frame follows the skippable frame"
+                yield {"problem": f"{fault} at byte {at}"}
+            at = _after_fault(view, at) if end is None else end
             continue
-        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
         parts, begin = [], at
         try:
+            frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
             while not frame.eof and at < len(view):
                 piece = view[at:at + 65536]
                 parts.append(frame.decompress(piece))
                 at += len(piece) - len(frame.unused_data)
+            problem = None if frame.eof else f"frame at byte {begin} is cut off"
         except zstandard.ZstdError as error:
-            yield {"problem": f"frame at byte {begin}: {error}"}
-            return
-        yield _parsed(b"".join(parts)) if frame.eof else {"problem": f"frame at byte {begin} is cut off"}
+            problem = f"frame at byte {begin}: {error}"
+        if problem:
+            yield {"problem": problem}
+            at = _after_fault(view, begin)
+        else:
+            yield _parsed(b"".join(parts))
 
 
 def _parsed(record: bytes) -> dict:

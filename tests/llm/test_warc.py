@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import pytest
 import zstandard
@@ -61,6 +62,19 @@ def test_faults_are_reported(archive):
     assert all(r["problem"] for r in records_of(frames)) and len(list(records_of(frames))) == 4
 
 
+@pytest.mark.parametrize("where", [0, 4, 9, 60, -1])
+def test_records_behind_a_damaged_one_are_read(archive, where):
+    """The damage is made up: one byte of the magic, header, block header, content or checksum of a record in the middle."""
+    sound = list(records_of(archive))
+    starts = [m.start() for m in re.finditer(rb"\x28\xB5\x2F\xFD", archive)]
+    separator = 8
+    broken = bytearray(archive)
+    broken[starts[100] + where if where >= 0 else starts[101] - separator + where] ^= 0xFF
+    got = list(records_of(bytes(broken)))
+    assert [r for r in got if not r.get("problem")] == sound[:100] + sound[101:]
+    assert len([r for r in got if r.get("problem")]) == 1
+
+
 def test_compressed_dictionary_and_large_frames():
     words = [f"sample {i} of text {i * 7}".encode() * 9 for i in range(300)]
     trained = zstandard.train_dictionary(4096, words)
