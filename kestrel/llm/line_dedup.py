@@ -1,14 +1,16 @@
-"""Removal of lines that repeat, up to one changed word, a line seen earlier in the corpus."""
+"""Removal of lines that repeat, up to a tenth of their words, a line seen earlier in the corpus."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.common import BROADCAST_BYTES, WORD, documents, free_name, small_side, stored
 
-# One edited word is allowed in lines of at least this many words, so at most a tenth of a line.
+# One edited word is allowed for each so many words of a line, so at most a tenth of it.
 MIN_WORDS_FOR_EDIT = 10
+# Near copies are looked up by runs of so many words.
+RUN = 3
 
 # A place in the corpus is one number, so that minima over places combine in hash tables.
 PLACE = "decimal(38,0)"
@@ -25,102 +27,88 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _halves(words: Column) -> Column:
-    """Hashed halves of a line, of which two lines one edit apart share at least one.
+def _sketch(words: Column, words_per_edit: int) -> Column:
+    """Hashed runs of words of which a line shares at least one with each of its near copies.
 
-    The edit leaves the first or the last half of the shorter line untouched. Halves are
-    taken for the line's own length and for one word less, so that a line meets those of
-    its length and those one word shorter.
+    One edit touches at most ``RUN`` runs. A line that may have ``k`` edits therefore keeps
+    one of any ``RUN * k + 1`` runs, and if both lines take their first ones in the same
+    order, they have one in common. The longest runs come first, as these are the rarest.
+    The earlier line may be the shorter one, hence the division by one word less.
     """
-    n = F.size(words)
-    halves = []
-    for k in (F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")):
-        halves += [F.xxhash64(F.lit("head"), k, F.slice(words, F.lit(1), k)),
-                   F.xxhash64(F.lit("tail"), k, F.slice(words, n - k + 1, k))]
-    return F.array_distinct(F.array(*halves))
-
-
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """The deletion neighbourhood of each line, as hashed keys ``(place, head, tail)``.
-
-    A key hashes the words before a spot and those behind it: once with the word at the
-    spot left out, for every word, and once with nothing left out, for every gap. Two
-    lines share a key exactly if one becomes the other by replacing, inserting or deleting
-    one word. The hashes are running XORs over the words with their distances from the
-    start and from the end, so a line costs time in proportion to its length.
-    """
-    words = texts.select("place", "version", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    line = Window.partitionBy("place", "version")
-    upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hashed = words.select("place", "version", "n", "i", F.xxhash64("i", "word").alias("from_start"),
-                          F.xxhash64(F.col("n") - F.col("i"), "word", F.lit("end")).alias("from_end"))
-    sums = hashed.select(
-        "place", "n", "i", "from_start", "from_end", F.bit_xor("from_start").over(upto).alias("head"),
-        F.bit_xor("from_end").over(upto).bitwiseXOR(F.bit_xor("from_end").over(line)).alias("tail"))
-    before = F.col("head").bitwiseXOR(F.col("from_start"))
-    onward = F.col("tail").bitwiseXOR(F.col("from_end"))
-    # The gap behind a word is the gap before the next one, so only the last word adds its own.
-    keys = F.array_compact(F.array(
-        F.struct(before.alias("head"), F.col("tail")), F.struct(before.alias("head"), onward.alias("tail")),
-        F.when(F.col("i") == F.col("n") - 1, F.struct(F.col("head"), F.col("tail")))))
-    return sums.select("place", F.explode(keys).alias("k")).select("place", "k.head", "k.tail")
-
-
-def within_one_edit(a: Column, b: Column) -> Column:
-    """Whether word list ``a`` becomes ``b`` by at most one replaced, inserted or deleted word."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
-
-    def rest(words: Column, start: Column) -> Column:
-        return F.slice(words, start, F.size(words) + 1)
-
-    same_after = (
-        F.when(F.size(a) == F.size(b), rest(a, differs + 1) == rest(b, differs + 1))
-        .when(F.size(a) == F.size(b) + 1, rest(a, differs + 1) == rest(b, differs))
-        .when(F.size(b) == F.size(a) + 1, rest(a, differs) == rest(b, differs + 1))
-        .otherwise(False)
-    )
-    return (differs == 0) | same_after
+    run = min(RUN, words_per_edit // 2)
+
+    def ranked(i: Column) -> Column:
+        parts = [F.get(words, i + j) for j in range(run)]
+        length = F.least(sum((F.octet_length(x) for x in parts[1:]), F.octet_length(parts[0])), F.lit(127))
+        return F.shiftleft((F.lit(127) - length).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*parts), 8))
+
+    runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - run), ranked))
+    return F.array_distinct(F.slice(runs, F.lit(1), F.floor(F.size(words) / (words_per_edit - 1)).cast("int") * run + 1))
+
+
+def _as_text(numbers: Column) -> Column:
+    """Numbers below 2**20 as one character each, so that edits of words become edits of characters."""
+    return F.decode(F.unhex(F.array_join(F.transform(numbers, lambda x: F.lpad(F.hex(x + 0x10000), 8, "0")), "")), "UTF-32")
+
+
+def within_edits(a: Column, b: Column, edits: Column) -> Column:
+    """Whether word list ``a`` becomes ``b`` by at most ``edits`` replaced, inserted or deleted words."""
+    def close(known: Column) -> Column:
+        left, right = (_as_text(F.transform(x, lambda w: F.array_position(known, w))) for x in (a, b))
+        return F.levenshtein(left, right) <= edits
+
+    # As a lambda's argument the list of words is made once, not again for every word.
+    return F.get(F.transform(F.array(F.array_distinct(F.concat(a, b))), close), F.lit(0))
+
+
+def _near_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lines ``h`` of ``pairs(h, other)`` that are within their edits of the other line."""
+    other = texts.select(F.col("h").alias("other"), F.col("words").alias("other_words"), F.col("marks").alias("other_marks"))
+    # Marks hash the words, so their distance is never above that of the words and rules out most pairs.
+    close = pairs.join(texts, "h").join(other, "other").where(F.expr("levenshtein(marks, other_marks, edits) >= 0"))
+    return close.where(within_edits(F.col("words"), F.col("other_words"), F.col("edits"))).select("h").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_words_for_edit: int = MIN_WORDS_FOR_EDIT) -> DataFrame:
     """Lines that have an earlier copy: ``(doc_id, version, line_no)``, ``version`` hashing the text.
 
-    Earlier means a smaller ``(doc_id, line_no)``. A copy has the same words; in lines of at
-    least ``min_words_for_edit`` words one word may be replaced, inserted or deleted.
+    Earlier means a smaller ``(doc_id, line_no)``. A copy has the same words, up to one
+    replaced, inserted or deleted word for every ``min_words_for_edit`` words of the later
+    line; lines with fewer words have exact copies only.
 
     Equal lines are first reduced to their earliest place. Of the distinct lines only those
-    that share half of their words with another can be one edit from it, so only these get
-    a deletion neighbourhood. Lines that share a key are all within one edit of each other;
-    each is therefore set against the earliest only, never against all, and the edit
-    distance of that pair is verified.
+    that share a run of their sketches can be near copies. Each is set against the earliest
+    line with the same run first, which settles most of a large group of copies; what is left
+    is set against all earlier lines of fitting length that share a run.
     """
     lines = _lines(docs)
     words = F.col("words")
     seen = stored(
-        lines.select("doc_id", "version", "line_no", "place", F.xxhash64(words).alias("h"), F.hash(words).alias("h2"),
-                     F.when(F.size(words) >= min_words_for_edit, _halves(words)).alias("halves")),
+        lines.select("doc_id", "version", "line_no", "place", F.xxhash64(words).alias("h"), F.hash(words).alias("h2"), F.size(words).alias("n"),
+                     F.when(F.size(words) >= min_words_for_edit, _sketch(words, min_words_for_edit)).alias("runs")),
         "line-hashes")
     first = seen.groupBy("h", "h2").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = seen.join(first, ["h", "h2"]).where("place > first").select("doc_id", "version", "line_no")
 
-    halves = seen.select("place", "h", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a <> b").select("half")
-    similar = halves.join(shared, "half", "left_semi").groupBy("h").agg(F.min("place").alias("place"))
-    candidates = stored(similar.select("place"), "near-line-places")
+    runs = seen.select("h", "place", "n", F.explode("runs").alias("run"))
+    shared = runs.groupBy("run").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a <> b").select("run")
+    near = stored(runs.join(shared, "run", "left_semi").groupBy("run", "h").agg(F.min("place").alias("place"), F.first("n").alias("n")), "shared-runs")
+    candidates = stored(near.groupBy("h").agg(F.min("place").alias("place")), "near-line-places")
     texts = stored(
-        lines.join(small_side(candidates, 24), "place").select("doc_id", "version", "line_no", "place", "words"),
-        "near-lines")
-
-    # Rows can share a place: equal rows count once, different texts each by themselves.
-    keys = stored(_deletion_keys(texts.select("place", "version", "words").dropDuplicates(["place", "version"])), "deletion-keys")
-    earliest = keys.groupBy("head", "tail").agg(F.min("place").alias("earlier"), F.max("place").alias("latest")).where("earlier < latest")
-    pairs = keys.join(earliest, ["head", "tail"]).where("earlier < place").select("place", "earlier").distinct()
-    earlier_texts = texts.select(F.col("place").alias("earlier"), F.col("words").alias("earlier_words"))
-    edited = (
-        pairs.join(texts, "place").join(earlier_texts, "earlier")
-        .where(within_one_edit(F.col("words"), F.col("earlier_words"))).select("doc_id", "version", "line_no")
-    )
-    return copies.union(edited).distinct()
+        lines.withColumn("h", F.xxhash64(words)).join(small_side(candidates, 32), ["place", "h"]).dropDuplicates(["h"]).select(
+            "h", "words", F.floor(F.size(words) / min_words_for_edit).cast("int").alias("edits"),
+            _as_text(F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(2**20)))).alias("marks")), "near-lines")
+
+    fits = F.abs(F.col("n") - F.col("other_n")) <= F.floor(F.col("n") / min_words_for_edit)
+    earliest = near.groupBy("run").agg(F.min(F.struct("place", F.col("h").alias("other"), F.col("n").alias("other_n"))).alias("e")).select(
+        "run", F.col("e.place").alias("earlier"), "e.other", "e.other_n")
+    pairs = near.join(earliest, "run").where((F.col("earlier") < F.col("place")) & fits).select("h", "other").distinct()
+    settled = stored(_near_copies(pairs, texts), "near-copies")
+    others = near.select("run", F.col("place").alias("earlier"), F.col("h").alias("other"), F.col("n").alias("other_n"))
+    left = near.join(small_side(settled, 16), "h", "left_anti")
+    rest = left.join(others, (left.run == others.run) & (F.col("earlier") < F.col("place")) & fits).select("h", "other").distinct()
+    edited = stored(settled.union(_near_copies(rest, texts)), "edited-lines")
+    return copies.union(seen.join(small_side(edited, 16), "h", "left_semi").select("doc_id", "version", "line_no")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_words_for_edit: int = MIN_WORDS_FOR_EDIT,

@@ -9,13 +9,13 @@ from kestrel.llm.line_dedup import drop_repeated_lines
 SCHEMA = "doc_id long, text string, words int, dropped_lines string"
 
 
-def within_one(a: list[str], b: list[str]) -> bool:
-    if abs(len(a) - len(b)) > 1:
-        return False
-    short, long = sorted((a, b), key=len)
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) <= 1
-    return any(short == long[:i] + long[i + 1:] for i in range(len(long)))
+def distance(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
 
 
 def brute(rows: list[tuple], least: int) -> dict[int, str]:
@@ -24,7 +24,7 @@ def brute(rows: list[tuple], least: int) -> dict[int, str]:
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            copy = any(words == w or min(len(words), len(w)) >= least and within_one(words, w) for w in seen) if words else False
+            copy = any(words == w or min(len(words), len(w)) >= least and distance(words, w) <= len(words) // least for w in seen) if words else False
             if words:
                 seen.append(words)
             if not copy:
@@ -71,3 +71,18 @@ def test_near_copies_of_lines_in_repeated_rows(spark):
     rows = [(1, line, 1, "x"), (1, line, 1, "x"), (1, "another text", 1, "x"), (2, near[0], 1, "x"), (3, near[1], 1, "x"), (3, near[1], 1, "x")]
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "another text"), (1, line), (1, line), (2, ""), (3, ""), (3, "")]
+
+
+def test_edits_grow_with_the_line(spark):
+    rng = random.Random(5)
+    pool = [[f"w{rng.randrange(60)}" for _ in range(rng.randint(8, 70))] for _ in range(12)]
+    rows = []
+    for doc_id in range(60):
+        words = list(rng.choice(pool))
+        for _ in range(rng.randint(0, len(words) // 8)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [f"x{doc_id}"]])
+        rows.append((doc_id, " ".join(words), 1, "x"))
+    expected = brute(rows, 10)
+    assert 10 < sum(not text for text in expected.values()) < 50
+    assert {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
