@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from kestrel.llm.license_scan import scan_licences
+import textwrap
+
+from kestrel.llm.license_scan import HEADERS, full_texts, scan_licences
 
 SCHEMA = "path string, text string, folder string, licence int"
 
@@ -25,3 +27,19 @@ def test_notices_and_inheritance(spark):
         ("five.txt", "MIT", "inherited", "LICENSE"),
     }
     assert scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_full_texts_and_standard_headers(spark):
+    """The copyright holders are made up for the test."""
+    rows, expected = [], {}
+    for name, (text,) in full_texts().items():
+        rows.append((f"{name}/LICENSE", f"Copyright (c) 2020 Jo Example\n\n{text}", "x", 1))
+        rows.append((f"{name}/sub/plain.txt", "Nothing of interest", "x", 1))
+        expected |= {f"{name}/LICENSE": name, f"{name}/sub/plain.txt": name}
+    for name, texts in HEADERS.items():
+        for i, text in enumerate(texts):
+            header = "\n".join(f"# {line}" for line in ["Copyright 2021 The Example Authors", "", *textwrap.wrap(text, 70)])
+            rows.append((f"src/{name}-{i}.py", f"#!/bin/python\n{header}\n\nprint('hello')\n" + "x = 1\n" * 50, "x", 1))
+            expected[f"src/{name}-{i}.py"] = name
+    got = {r.path: r.licence for r in scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == expected
