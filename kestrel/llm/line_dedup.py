@@ -43,7 +43,8 @@ def _sketch(words: Column, words_per_edit: int) -> Column:
         return F.shiftleft((F.lit(127) - length).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*parts), 8))
 
     runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - run), ranked))
-    return F.array_distinct(F.slice(runs, F.lit(1), F.floor(F.size(words) / (words_per_edit - 1)).cast("int") * run + 1))
+    first = F.slice(runs, F.lit(1), F.floor(F.size(words) / (words_per_edit - 1)).cast("int") * run + 1)
+    return F.array_distinct(F.transform(first, lambda x: F.shiftright(F.shiftleft(x, 32), 32).cast("int")))
 
 
 def _as_text(numbers: Column) -> Column:
@@ -63,8 +64,13 @@ def within_edits(a: Column, b: Column, edits: Column) -> Column:
 
 def _near_copies(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The lines ``h`` of ``pairs(h, other)`` that are within their edits of the other line."""
+    # An edit flips at most two bits of the parity, which rules out most pairs before their texts are joined.
+    parity = small_side(texts.select("h", "edits", "parity"), 32)
+    other_parity = small_side(texts.select(F.col("h").alias("other"), F.col("parity").alias("other_parity")), 24)
+    pairs = pairs.join(parity, "h").join(other_parity, "other").where(
+        F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * F.col("edits")).select("h", "other")
     other = texts.select(F.col("h").alias("other"), F.col("words").alias("other_words"), F.col("marks").alias("other_marks"))
-    # Marks hash the words, so their distance is never above that of the words and rules out most pairs.
+    # Marks hash the words, so their distance is never above that of the words and rules out most others.
     close = pairs.join(texts, "h").join(other, "other").where(F.expr("levenshtein(marks, other_marks, edits) >= 0"))
     return close.where(within_edits(F.col("words"), F.col("other_words"), F.col("edits"))).select("h").distinct()
 
@@ -90,14 +96,19 @@ def repeated_lines(docs: DataFrame, min_words_for_edit: int = MIN_WORDS_FOR_EDIT
     first = seen.groupBy("h", "h2").agg(F.min("place").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     copies = seen.join(first, ["h", "h2"]).where("place > first").select("doc_id", "version", "line_no")
 
-    runs = seen.select("h", "place", "n", F.explode("runs").alias("run"))
+    runs = seen.select("h", F.explode("runs").alias("run"))
     shared = runs.groupBy("run").agg(F.min("h").alias("a"), F.max("h").alias("b")).where("a <> b").select("run")
-    near = stored(runs.join(shared, "run", "left_semi").groupBy("run", "h").agg(F.min("place").alias("place"), F.first("n").alias("n")), "shared-runs")
-    candidates = stored(near.groupBy("h").agg(F.min("place").alias("place")), "near-line-places")
+    near = stored(runs.join(shared, "run", "left_semi").distinct(), "shared-runs")
+    alike = stored(near.select("h").distinct(), "near-line-hashes")
+    candidates = stored(seen.join(small_side(alike, 16), "h").groupBy("h").agg(F.min("place").alias("place"), F.first("n").alias("n")), "near-line-places")
+    near = near.join(small_side(candidates, 40), "h")
     texts = stored(
-        lines.withColumn("h", F.xxhash64(words)).join(small_side(candidates, 32), ["place", "h"]).dropDuplicates(["h"]).select(
+        lines.withColumn("h", F.xxhash64(words)).join(small_side(candidates.select("h", "place"), 32), ["place", "h"]).select(
             "h", "words", F.floor(F.size(words) / min_words_for_edit).cast("int").alias("edits"),
+            F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, pmod(hash(w), 64)))").alias("parity"),
             _as_text(F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(2**20)))).alias("marks")), "near-lines")
+    if texts.count() > candidates.count():  # repeated rows
+        texts = stored(texts.dropDuplicates(["h"]), "distinct-near-lines")
 
     fits = F.abs(F.col("n") - F.col("other_n")) <= F.floor(F.col("n") / min_words_for_edit)
     earliest = near.groupBy("run").agg(F.min(F.struct("place", F.col("h").alias("other"), F.col("n").alias("other_n"))).alias("e")).select(
