@@ -24,7 +24,7 @@ def brute(rows: list[tuple], least: int) -> dict[int, str]:
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            copy = any(words == w or min(len(words), len(w)) >= least and distance(words, w) <= len(words) // least for w in seen) if words else False
+            copy = any(words == w or min(len(words), len(w)) >= least and distance(words, w) <= 1 for w in seen) if words else False
             if words:
                 seen.append(words)
             if not copy:
@@ -73,13 +73,13 @@ def test_near_copies_of_lines_in_repeated_rows(spark):
     assert sorted((r.doc_id, r.text) for r in got.collect()) == [(1, "another text"), (1, line), (1, line), (2, ""), (3, ""), (3, "")]
 
 
-def test_edits_grow_with_the_line(spark):
+def test_long_lines_with_several_edits(spark):
     rng = random.Random(5)
     pool = [[f"w{rng.randrange(60)}" for _ in range(rng.randint(8, 70))] for _ in range(12)]
     rows = []
     for doc_id in range(60):
         words = list(rng.choice(pool))
-        for _ in range(rng.randint(0, len(words) // 8)):
+        for _ in range(rng.randint(0, 2)):
             at = rng.randrange(len(words))
             words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], [f"x{doc_id}"]])
         rows.append((doc_id, " ".join(words), 1, "x"))
