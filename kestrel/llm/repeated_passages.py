@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
-from kestrel.llm.common import documents, free_name, small_side, stored
+from kestrel.llm.common import documents, free_name, stored
 
 # Bytes whose windows are looked at in one go.
 BLOCK = 1 << 17
@@ -185,12 +185,13 @@ def _single_windows(bodies: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROUP) -> DataFrame:
     """``(doc_id, version, start, stop)``: bytes of ``docs`` covered by strings of ``length`` bytes that also start elsewhere.
 
-    ``version`` hashes the text. Spans of a document may overlap.
+    ``version`` hashes the text. Spans of a document may overlap. Every table joined here grows
+    with the documents, so none is broadcast and the plan is the same at every size.
     """
     docs = docs.select("doc_id", "text")
     all_stretches = stored(_stretches(docs, length), "stretches")
     shared = stored(all_stretches.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-anchors")
-    stretches = stored(all_stretches.join(small_side(shared, 40), "key", "left_semi"), "shared-stretches")
+    stretches = stored(all_stretches.join(shared.hint("merge"), "key", "left_semi"), "shared-stretches")
     place = F.struct("doc_id", "version", "start", "size", "anchor")
     different = stored(stretches.groupBy("key", "hash").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "different-stretches")
 
@@ -199,7 +200,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROU
     version, id_ = F.xxhash64("text"), F.col("wanted_id")
     text = F.col("text").cast("binary")
     bodies = stored(
-        docs.join(small_side(wanted.withColumnRenamed("doc_id", "wanted_id"), 120), F.col("doc_id").eqNullSafe(id_) & (version == F.col("version")))
+        docs.join(wanted.withColumnRenamed("doc_id", "wanted_id").hint("merge"), F.col("doc_id").eqNullSafe(id_) & (version == F.col("version")))
         .select("key", "hash", "group_size", "size", F.substring(text, (F.col("start") + 1).cast("int"), F.col("anchor")).alias("before"),
                 F.substring(text, (F.col("start") + F.col("anchor") + 1).cast("int"), F.col("size") + length - 1 - F.col("anchor")).alias("onward")),
         "stretch-bytes")
@@ -209,7 +210,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, max_group: int = MAX_GROU
     found = _sorted_groups(bodies.where(few), length, max_group).union(_single_windows(bodies.where(~few), length))
     copied = different.where("copies > 1").select("key", "hash", F.lit(0).alias("first"), (F.col("place.size") - 1).alias("last"))
     repeats = stored(copied.union(found), "repeated-windows")
-    return stretches.join(small_side(repeats, 60), ["key", "hash"]).select(
+    return stretches.join(repeats.hint("merge"), ["key", "hash"]).select(
         "doc_id", "version", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("stop"))
 
 
