@@ -146,15 +146,6 @@ def labelled_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled_counters(backfill_daily_counters(_clean(spark, tables_dir)))
 
 
-def counter_day_scan_job(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """Counters of ``day``; by default the latest day in the log, as the dashboard opens on."""
-    counters = endpoint_counters(_clean(spark, tables_dir))
-    if day is None:
-        latest = counters.agg(F.max("day")).first()[0]
-        day = str(latest) if latest is not None else ""
-    return counter_day_scan(counters, day)
-
-
 def publish_to_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean log rows as keyed messages (key: region) ready for a message-queue topic."""
     from kestrel.plans.weblog import clean_job
@@ -212,13 +203,6 @@ SELECT c.kind, c.day, c.value, coalesce(l.name, 'unknown') AS name, c.count
 FROM counters c LEFT JOIN labels l ON c.kind = l.kind AND c.value = l.value"""
 )
 
-COUNTER_DAY_SCAN_SQL = (
-    "WITH " + APP_CLEAN_CTE
-    + """
-SELECT CAST(day AS VARCHAR) || '_' || CAST(code AS VARCHAR) AS row_key, count(*) AS count
-FROM clean WHERE code < 6 AND day = (SELECT max(day) FROM clean WHERE code < 6) GROUP BY ALL"""
-)
-
 APP_LOG_REJECTS_SQL = """
 SELECT line, received_at, CASE WHEN len(f) <> 4 THEN 'field_count' ELSE 'bad_time' END AS reason
 FROM (SELECT line, received_at, string_split(line, chr(9)) AS f FROM app_lines)

@@ -90,15 +90,6 @@ def backfill_daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _by_day(keyed, shared_dir(spark, "daily-counters"), "day").drop("day")
 
 
-def counter_day_scan(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
-    """The endpoint counters of ``day`` (default: the latest), read from that day's part of the keyed table."""
-    totals = counters.endpoint_counters(counters.app_log_clean_job(spark, tables_dir))
-    table = _by_day(totals, shared_dir(spark, "endpoint-counters"), "day")
-    if day is None:
-        day = table.agg(F.max("day")).first()[0]
-    return counters.counter_day_scan(table.where(F.col("day") == F.lit(day).cast("int")), str(day))
-
-
 def _snapshot(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as the next version of a keyed table, and that version."""
     root = shared_dir(df.sparkSession, name)

@@ -51,12 +51,13 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A ``foreachBatch`` function that stores each (optionally transformed) batch."""
+def batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                 write: Callable[[DataFrame, int, str], None] = write_batch):
+    """A ``foreachBatch`` function that stores each (optionally transformed) batch with ``write``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        write_batch(out, batch_id, path)
+        write(out, batch_id, path)
 
     return handle
 
@@ -69,10 +70,11 @@ def start(
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    write: Callable[[DataFrame, int, str], None] = write_batch,
 ) -> StreamingQuery:
-    """Start ``df`` into a batch-partitioned Parquet sink with checkpointed progress and state."""
+    """Start ``df`` into a Parquet sink (batch-partitioned by default) with checkpointed progress and state."""
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(
-        batch_writer(sink_path, transform)
+        batch_writer(sink_path, transform, write)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -10,14 +10,17 @@ without losing or double counting, and a late record always reaches its own day.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kestrel.functions.applog import app_log_clean, parse_app_lines
 from kestrel.operators.sizing import broadcast_if_small
 from kestrel.plans import counters as C
 from kestrel.plans.text import split_tokens, strip_whitespace, whitespace_tokens
-from kestrel.streaming import io
+from kestrel.streaming import counter_table, io
 
 APP_LINE_SCHEMA = "line string, received_at timestamp"
 TEXT_LINE_SCHEMA = "file_name string, line_no bigint, line string, arrived_at timestamp"
@@ -57,7 +60,7 @@ def error_counts_stream(app_lines: DataFrame) -> DataFrame:
     good = parse_app_lines(app_lines).where("reason is null")
     minute = F.substring("line", 15, 2).cast("int")
     window = F.concat(F.substring("line", 1, 14), F.lpad((minute - minute % 5).cast("string"), 2, "0"))
-    return good.groupBy(window.alias("window_start"), F.coalesce("endpoint", F.lit("")).alias("endpoint")).agg(
+    return good.groupBy(F.substring("line", 1, 10).alias("day"), window.alias("window_start"), F.coalesce("endpoint", F.lit("")).alias("endpoint")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("status").between(400, 599)).alias("errors"))
 
 
@@ -81,17 +84,30 @@ def run_counter(
 ) -> DataFrame:
     """Run a daily counter over the files of ``source_dir`` to the end; return the totals.
 
+    ``sink`` is a keyed table partitioned by day (see ``counter_table``). It belongs to the
+    ``checkpoint``: a stream that starts anew needs a new table.
+
     With ``rejects_sink``, a second query over the same files quarantines the lines that
     do not parse (appended per batch, with its own checkpoint).
     """
     build, keys = COUNTER_STREAMS[kind]
     stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA, max_files_per_trigger=files_per_trigger)
-    queries = [io.start(build(stream), sink, checkpoint, "update")]
+    totals = build(stream)
+    counter_table.create(spark, sink, totals.schema)
+    queries = [io.start(totals, sink, checkpoint, "update", write=partial(counter_table.merge_totals, keys=keys))]
     if rejects_sink:
         queries.append(io.start(rejected_app_lines(stream), rejects_sink, checkpoint + "-rejects", "append"))
     for q in queries:
         io.run_to_end(q)
-    return io.latest_totals(spark, sink, keys)
+    return counter_table.read_totals(spark, sink, totals.schema)
+
+
+def scan_counter_day(spark: SparkSession, sink: str, day: int | None = None) -> DataFrame:
+    """``(row_key, count)`` of one day from the table that ``run_counter`` keeps; by default the latest day."""
+    schema = StructType().add("row_key", "string").add("day", "integer").add("count", "long")
+    if day is None:
+        day = counter_table.read_totals(spark, sink, schema).agg(F.max("day")).first()[0]
+    return C.counter_day_scan(counter_table.read_totals(spark, sink, schema, only=day), str(day))
 
 
 def run_error_rates(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:

@@ -17,7 +17,6 @@ CASES = [
     (C.app_log_clean_job, C.APP_LOG_CLEAN_SQL, ["day", "endpoint", "code", "status", "ip"]),
     (C.backfill_daily_counters_job, C.BACKFILL_DAILY_COUNTERS_SQL, None),
     (C.labelled_counters_job, C.LABELLED_COUNTERS_SQL, None),
-    (C.counter_day_scan_job, C.COUNTER_DAY_SCAN_SQL, None),
     (C.app_log_rejects_job, C.APP_LOG_REJECTS_SQL, ["line", "reason"]),
 ]
 
@@ -74,6 +73,8 @@ def test_counter_stream_equals_batch_and_survives_restart(spark, tmp_out):
     assert app_log_rejects(everything).count() == 1
     # the rejects query started with the second run, so it quarantines lines from all files
     assert [r["line"] for r in spark.read.parquet(rejects).collect()] == ["junk"]
+    assert dict(jobs.scan_counter_day(spark, sink, 20240101).collect()) == {"20240101_1": 2, "20240101_4": 1}
+    assert dict(jobs.scan_counter_day(spark, sink).collect()) == {"20240102_1": 1, "20240102_2": 1}
 
 
 def test_increment_is_idempotent(spark):
