@@ -45,15 +45,12 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master, "kestrel-" + args.command)
 
-    from kestrel.plans import counters, search, text, weblog
+    from kestrel.plans import counters, nightly, search, text, weblog
     from kestrel.sources import sinks
     from kestrel.sources.tables import read_table
 
     if args.command == "clean":
-        lines = read_table(spark, args.tables, "access_lines")
-        clean = weblog.clean_access_log(lines, weblog.dimension_job(spark, args.tables))
-        sinks.sink_parquet_by_day(clean, os.path.join(args.out, "clean"), codec="gzip")
-        weblog.access_log_rejects(lines).write.mode("overwrite").parquet(os.path.join(args.out, "rejects"))
+        nightly.clean_access_log(spark, args.tables, args.out)
     elif args.command == "publish":
         table = f"report_{args.report}"
         days = weblog.publish_report(spark, weblog.clean_job(spark, args.tables), args.report, table, args.day)

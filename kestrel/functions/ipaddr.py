@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED_QUAD = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
 
-
-def ipv4_to_number(text: Column) -> Column:
-    """Dotted quad to its unsigned 32-bit value as LONG; null unless four decimal octets 0-255.
-
-    One regular-expression test validates the shape; the octets come from a plain split.
-    """
-    octets = F.split(text, r"\.", 4)
-    parts = [F.get(octets, i).try_cast("long") for i in range(4)]
-    in_range = (parts[0] <= 255) & (parts[1] <= 255) & (parts[2] <= 255) & (parts[3] <= 255)
-    value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(text.rlike(_DOTTED_QUAD), F.when(in_range, value))
+def ipv4_to_number(ip: Column) -> Column:
+    """Numeric value of a dotted-quad address of four octets from 0 to 255; null for anything else."""
+    octet = r"(25[0-5]|2[0-4]\d|[01]?\d?\d)"
+    parts = [F.substring_index(F.substring_index(ip, ".", i), ".", -1).try_cast("long") for i in (1, 2, 3, 4)]
+    return F.when(ip.rlike(rf"^{octet}\.{octet}\.{octet}\.{octet}$"), ((parts[0] * 256 + parts[1]) * 256 + parts[2]) * 256 + parts[3])

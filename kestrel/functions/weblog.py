@@ -38,12 +38,8 @@ def local_seconds(instant: Column, offset_minutes: int = REPORT_OFFSET_MINUTES)
 
 def wall_text_from_seconds(local: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of wall-clock epoch seconds; null stays null."""
-    days = F.floor(local / 86400)
-    sod = local - days * 86400
-    return F.concat(
-        F.date_format(F.date_from_unix_date(days.cast("int")), "yyyy-MM-dd"),
-        F.format_string(" %02d:%02d:%02d", F.floor(sod / 3600), F.floor((sod % 3600) / 60), sod % 60),
-    )
+    epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+    return (epoch + F.make_dt_interval(secs=local.cast("decimal(18,6)"))).cast("string")
 
 
 def wall_seconds(time_text: Column) -> Column:
@@ -130,37 +126,29 @@ def user_agent(line: Column) -> Column:
     return F.get(F.split(line, '"', -1), 5)
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """``df`` with added ``columns`` that are worked out once a row, however often they are used.
+
+    As the output of a generator they can't be copied into the filters and columns built on them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def with_parsed_fields(lines: DataFrame) -> DataFrame:
     """Add ``n_tokens, uri, referer, user_agent, instant, time, client_ip`` to lines.
 
-    The fields are added in stages so the line is split once and the time parsed once;
-    the later expressions reference those columns instead of repeating the parsing.
+    Each line is split once and its time parsed once.
     """
     line = F.col("line")
-    staged = lines.withColumn("_toks", tokens(line)).withColumn("_parts", F.split(line, '"', -1))
-    staged = staged.withColumns(
-        {
-            "n_tokens": F.size("_toks"),
-            "uri": F.get("_toks", 6),
-            "_raw_time": F.regexp_replace(F.concat_ws(" ", F.get("_toks", 3), F.get("_toks", 4)), r"[\[\]]", ""),
-            "_n_parts": F.size("_parts"),
-            "referer": F.regexp_replace(F.get("_toks", 10), '"', ""),
-            "user_agent": F.get("_parts", 5),
-        }
-    )
-    staged = staged.withColumns(
-        {
-            "instant": F.try_to_timestamp(F.col("_raw_time"), F.lit(LOG_TIME_FORMAT)),
-            "_fwd": F.get("_parts", F.when(F.col("_n_parts") % 2 == 1, F.col("_n_parts") - 2).otherwise(F.col("_n_parts") - 3)),
-        }
-    )
-    staged = staged.withColumns(
-        {
-            "_local": local_seconds(F.col("instant")),
-            "client_ip": F.when(F.col("_fwd").isNull() | (F.trim("_fwd") == ""), F.get("_toks", 0)).otherwise(
-                F.trim(F.substring_index("_fwd", ",", 1))
-            ),
-        }
-    )
-    staged = staged.withColumn("time", wall_text_from_seconds(F.col("_local")))
-    return staged.drop("_toks", "_parts", "_raw_time", "_n_parts", "_fwd", "_local")
+    split = computed_once(lines, _toks=tokens(line), _parts=F.split(line, '"', -1))
+    n_parts = F.size("_parts")
+    fields = computed_once(
+        split.withColumns({"n_tokens": F.size("_toks"), "uri": F.get("_toks", 6)}),
+        instant=F.try_to_timestamp(F.regexp_replace(F.concat_ws(" ", F.get("_toks", 3), F.get("_toks", 4)), r"[\[\]]", ""), F.lit(LOG_TIME_FORMAT)),
+        _fwd=F.get("_parts", F.when(n_parts % 2 == 1, n_parts - 2).otherwise(n_parts - 3)))
+    return fields.withColumns({
+        "referer": F.regexp_replace(F.get("_toks", 10), '"', ""),
+        "user_agent": F.get("_parts", 5),
+        "time": wall_text_from_seconds(local_seconds(F.col("instant"))),
+        "client_ip": F.when(F.col("_fwd").isNull() | (F.trim("_fwd") == ""), F.get("_toks", 0)).otherwise(F.trim(F.substring_index("_fwd", ",", 1))),
+    }).drop("_toks", "_parts", "_fwd")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import keyed as K
@@ -115,20 +115,20 @@ def article_bulk_load(articles: DataFrame) -> DataFrame:
     the same ids and adds nothing; the ``auto-`` prefix keeps it apart from given ids.
     """
     cols = [KEY, "author", "title", "content", "price", "view", "tag", "date"]
-    docs = articles.distinct().select(*cols)
-    fingerprint = F.sha2(F.to_json(F.struct(*cols[1:])), 256)
+    docs = articles.distinct()
+    fingerprint = F.sha2(F.to_json(F.struct(*[c for c in docs.columns if c != KEY])), 256)
     return docs.withColumn(KEY, F.coalesce(F.col(KEY), F.concat(F.lit("auto-"), fingerprint))).select(*cols)
 
 
-def load_into_table(spark: SparkSession, docs: DataFrame, table: str) -> DataFrame:
-    """Append documents whose id is not in ``table`` yet; returns loaded and generated counts."""
+def load_into_table(spark: SparkSession, docs: DataFrame, table: str) -> dict[str, int]:
+    """Append documents whose id is not in ``table`` yet; returns how many, and how many of them got a generated id."""
     if not spark.catalog.tableExists(table):
         docs.limit(0).write.format("parquet").saveAsTable(table)
-    fresh = docs.join(spark.table(table).select(KEY), KEY, "left_anti")
-    fresh.write.mode("append").insertInto(table)
-    return spark.table(table).agg(
-        F.count("*").alias("rows"), F.sum(F.col(KEY).startswith("auto-").cast("int")).alias("generated_ids")
-    )
+    counts = Observation()
+    fresh = docs.join(spark.table(table).select(KEY), KEY, "left_anti").select(docs.columns)
+    fresh.observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(KEY).startswith("auto-")).alias("generated_ids")).write.mode(
+        "append").insertInto(table)
+    return counts.get
 
 
 # ----- jobs over a folder of raw tables -----------------------------------------------------

@@ -1,23 +1,25 @@
 """The jobs as they run on a schedule: each stores its result, and what it rejects, and returns the stored result.
 
-Output goes to a new folder under the cluster's shared folder or to a catalog table of its
-own, so a run that is repeated leaves the earlier output as it was and holds one copy itself.
+Each job takes a ``target``, the folder or catalog table that holds its output; a run into the
+same target replaces what the earlier one stored. Without a target, output goes to a new folder
+under the cluster's shared folder or to a new table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.applog import app_log_rejects
-from kestrel.operators.search import make_index, write_index, write_postings
+from kestrel.functions.applog import parse_app_lines
+from kestrel.operators import index_segments
+from kestrel.operators.search import write_index
 from kestrel.plans import articles, counters, search, staff, text, weblog
 from kestrel.session import shared_dir
 from kestrel.sources.files import ingest_staff_files
-from kestrel.sources.sinks import sink_parquet_by_day, sink_routed, sink_text
-from kestrel.sources.snapshots import read_snapshot, write_snapshot
+from kestrel.sources.sinks import sink_judged, sink_parquet_by_day, sink_routed, sink_table, sink_text
+from kestrel.sources.snapshots import read_snapshot, versions, write_snapshot
 from kestrel.sources.tables import read_table
 
 
@@ -28,114 +30,147 @@ def _by_day(df: DataFrame, root: str, day: str) -> DataFrame:
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def clean_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_access_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The clean access log by day; lines that cannot be parsed are kept beside it with the reason."""
-    root = shared_dir(spark, "clean-access-log")
-    weblog.access_log_rejects_job(spark, tables_dir).write.parquet(f"{root}/rejects")
-    return _by_day(weblog.clean_job(spark, tables_dir), root, "date")
+    judged = weblog.judged_access_log(read_table(spark, tables_dir, "access_lines"), weblog.dimension_job(spark, tables_dir))
+    return sink_judged(judged, target or shared_dir(spark, "clean-access-log"), weblog.CLEAN_COLUMNS, ["line", "reason"], "date")
 
 
-def format_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The access log as tab-separated text files."""
-    rows = weblog.format_access_log_job(spark, tables_dir)
-    sink_text(rows, f"{shared_dir(spark, 'formatted-access-log')}/lines", cols=["time", "uri", "bytes", "ip"])
-    return rows
+def format_access_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The access log as tab-separated text files; lines that cannot be read are kept beside them with the reason."""
+    root = target or shared_dir(spark, "formatted-access-log")
+    judged = weblog.judged_format(read_table(spark, tables_dir, "access_lines"))
+    rows = sink_judged(judged, root, ["time", "uri", "bytes", "ip"], ["raw", "reason"])
+    sink_text(rows, f"{root}/lines", "overwrite")
+    return weblog.with_joined_line(rows)
 
 
-def ip_range_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ip_range_dimension(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The table of address ranges with their regions; invalid and overlapping ranges are kept beside it."""
-    root = shared_dir(spark, "ip-ranges")
+    root = target or shared_dir(spark, "ip-ranges")
     ranges, rejects = weblog.ip_range_dimension(
         read_table(spark, tables_dir, "ip_ranges"), read_table(spark, tables_dir, "region_codes"))
-    rejects.write.parquet(f"{root}/rejects")
+    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
     return _stored(ranges, f"{root}/rows")
 
 
-def _published(spark: SparkSession, tables_dir: str, report: str) -> DataFrame:
-    table = f"report_{report}_{uuid.uuid4().hex[:10]}"
-    weblog.publish_report(spark, weblog.clean_job(spark, tables_dir), report, table)
-    return spark.table(table).select(weblog.REPORT_COLUMNS[report])
+def _new_table(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:10]}"
+
+
+def _published(clean: DataFrame, report: str, target: str | None) -> DataFrame:
+    table = target or _new_table(f"report_{report}")
+    weblog.publish_report(clean.sparkSession, clean, report, table)
+    return clean.sparkSession.table(table).select(weblog.REPORT_COLUMNS[report])
 
 
-def daily_endpoint_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_endpoint_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Requests per day and endpoint, published as a report table."""
-    return _published(spark, tables_dir, "endpoints")
+    return _published(weblog.clean_job(spark, tables_dir), "endpoints", target)
 
 
-def top_endpoints_per_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_endpoints_per_region(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The busiest endpoints of each region and day, published as a report table."""
-    return _published(spark, tables_dir, "regions")
+    return _published(weblog.clean_job(spark, tables_dir), "regions", target)
 
 
-def daily_play_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per day and play type, published as a report table."""
-    return _published(spark, tables_dir, "play_types")
+def daily_play_type_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Requests per day and play type, published as a report table.
+
+    The number of requests whose play type is no integer is counted on the way and kept as the
+    table's property ``non_integer_play_types``.
+    """
+    odd = Observation()
+    clean = weblog.clean_job(spark, tables_dir).observe(odd, F.count_if(weblog.is_odd_play_type()).alias("n"))
+    target = target or _new_table("report_play_types")
+    report = _published(clean, "play_types", target)
+    spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('non_integer_play_types' = '{odd.get['n']}')")
+    return report
 
 
-def app_log_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def app_log_clean(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The clean application log by day; unparsable lines are kept beside it."""
-    root = shared_dir(spark, "clean-app-log")
-    app_log_rejects(read_table(spark, tables_dir, "app_lines")).write.parquet(f"{root}/rejects")
-    return _by_day(counters.app_log_clean_job(spark, tables_dir), root, "day")
+    judged = parse_app_lines(read_table(spark, tables_dir, "app_lines"))
+    columns = ["day", "endpoint", "code", "status", "ip", "received_at"]
+    return sink_judged(judged, target or shared_dir(spark, "clean-app-log"), columns, ["line", "received_at", "reason"], "day")
 
 
-def backfill_daily_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def backfill_daily_counters(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The daily counters recomputed from the log, each day replacing its earlier counters."""
     rows = counters.backfill_daily_counters_job(spark, tables_dir)
     keyed = rows.withColumn("day", F.substring_index("row_key", "_", 1).cast("int"))
-    return _by_day(keyed, shared_dir(spark, "daily-counters"), "day").drop("day")
+    return _by_day(keyed, target or shared_dir(spark, "daily-counters"), "day").drop("day")
 
 
-def _snapshot(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as the next version of a keyed table, and that version."""
-    root = shared_dir(df.sparkSession, name)
+def dept_headcount(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rows and salaries per department, saved as a catalog table."""
+    table = target or _new_table("dept_headcount")
+    sink_table(staff.dept_headcount_job(spark, tables_dir), table)
+    return spark.table(table)
+
+
+def _snapshot(df: DataFrame, root: str) -> DataFrame:
+    """``df`` written as the next version of the keyed table at ``root``, and that version."""
     return read_snapshot(df.sparkSession, root, write_snapshot(df.sparkSession, df, root))
 
 
-def article_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def article_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """A new version of the article table after the feed's replacements."""
-    return _snapshot(articles.article_upsert_job(spark, tables_dir), "articles")
+    return _snapshot(articles.article_upsert_job(spark, tables_dir), target or shared_dir(spark, "articles"))
 
 
-def article_apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A new version of the article table after the whole change feed."""
-    return _snapshot(articles.article_apply_changes_job(spark, tables_dir), "articles")
+def article_apply_changes(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """A new version of the article table after the whole change feed; changes that cannot be applied are kept beside it."""
+    root = target or shared_dir(spark, "articles")
+    articles.article_change_rejects_job(spark, tables_dir).write.mode("overwrite").parquet(f"{root}/rejects")
+    return _snapshot(articles.article_apply_changes_job(spark, tables_dir), root)
 
 
-def article_index_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Postings of the article table after the change feed, stored with the new version and its statistics.
+def article_index_refresh(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Postings of the article table after the change feed.
 
-    Document frequencies change for articles that did not, so all postings are written anew.
-    Changes that cannot be applied are kept beside them with the reason.
+    The index lies under ``target`` with the versions of the article table that it describes. The
+    first run indexes all articles; every run then adds a segment with the articles whose texts
+    the feed changed.
     """
-    root = shared_dir(spark, "article-index")
-    articles.article_change_rejects_job(spark, tables_dir).write.parquet(f"{root}/rejects")
-    index = make_index(article_apply_changes(spark, tables_dir), search.TEXT_FIELDS)
-    write_index(index, f"{root}/index")
-    return spark.read.parquet(f"{root}/index/postings")
-
-
-def article_table_evolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = target or shared_dir(spark, "article-index")
+    store, index, fields = f"{root}/articles", f"{root}/index", search.TEXT_FIELDS
+    if not versions(spark, store):
+        base = _snapshot(articles.article_base(read_table(spark, tables_dir, "articles")).select("id", *fields), f"{root}/first-articles")
+        index_segments.create(spark, index)
+        index_segments.add_segment(base.limit(0), base, fields, index)
+    else:
+        base = read_snapshot(spark, store)
+    changed = article_apply_changes(spark, tables_dir, store)
+    index_segments.add_segment(base, changed, fields, index)
+    return index_segments.read_postings(spark, index)
+
+
+def article_table_evolve(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """A new version of the article table with changed columns."""
-    return _snapshot(articles.article_table_evolve_job(spark, tables_dir), "articles")
+    return _snapshot(articles.article_table_evolve_job(spark, tables_dir), target or shared_dir(spark, "articles"))
+
 
+def article_bulk_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Articles loaded into a catalog table; documents that it already has are not loaded again.
 
-def article_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles loaded into a catalog table; documents that it already has are not loaded again."""
-    table = f"articles_{uuid.uuid4().hex[:10]}"
-    articles.load_into_table(spark, articles.article_bulk_load_job(spark, tables_dir), table)
+    The numbers of rows loaded and ids generated by the run are kept as the table's properties.
+    """
+    table = target or _new_table("articles")
+    loaded = articles.load_into_table(spark, articles.article_bulk_load_job(spark, tables_dir), table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES (" + ", ".join(f"'loaded_{name}' = '{n}'" for name, n in loaded.items()) + ")")
     return spark.table(table)
 
 
-def article_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The postings of all text fields, stored in term order for later searches."""
-    path = f"{shared_dir(spark, 'postings')}/postings"
-    write_postings(search.article_postings_job(spark, tables_dir), path)
-    return spark.read.parquet(path)
+def article_postings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The postings of all text fields, stored in term order with each field's statistics for later searches."""
+    root = target or shared_dir(spark, "postings")
+    write_index(search.article_index(read_table(spark, tables_dir, "articles")), root)
+    return spark.read.parquet(f"{root}/postings")
 
 
 def export_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ tables from a folder and are what the command line and the registry call.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import weblog as W
@@ -22,6 +22,7 @@ from kestrel.functions.ipaddr import ipv4_to_number
 from kestrel.operators.range_join import explode_buckets, range_left_join, BUCKET_COL
 from kestrel.operators.sizing import broadcast_if_small
 from kestrel.operators.topn import top_n_per_group, dense_rank_by_count
+from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table
 
 API_PREFIX = "/site/api/"
@@ -74,11 +75,9 @@ def ip_range_dimension(ranges: DataFrame, regions: DataFrame, bucket_bits: int =
         "code",
         F.lit("overlap").alias("reason"),
     )
-    labels = region_labels(regions)
-    small_labels, _ = broadcast_if_small(labels, 1_000_000)
     dim = (
         flagged.filter(~F.col("overlap"))
-        .join(small_labels, "code", "left")
+        .join(region_labels(regions), "code", "left")
         .select("ip_start_num", "ip_end_num", "code", "region")
     )
     return dim, invalid.unionByName(overlapping)
@@ -135,6 +134,21 @@ def access_log_rejects(lines: DataFrame, prefix: str = API_PREFIX) -> DataFrame:
     return _prefixed(lines, prefix).filter(F.col("reason").isNotNull()).select("line", "reason")
 
 
+def _clean_rows(prefixed: DataFrame, dim: DataFrame, referer_path: str, keep: list[str]) -> DataFrame:
+    ref = F.col("referer")
+    params_src = F.when((F.col("path") == referer_path) & ref.contains("pType="), ref).otherwise(F.col("uri"))
+    rows = prefixed.select(
+        W.day_number(F.col("time")).alias("date"),
+        "endpoint",
+        W.owner_param(params_src).alias("owner"),
+        "time",
+        W.play_type_param(params_src).alias("play_type"),
+        ipv4_to_number(F.col("client_ip")).alias("ip_num"),
+        *keep,
+    )
+    return locate(rows, "ip_num", dim).select(*CLEAN_COLUMNS, *keep)
+
+
 def clean_access_log(
     lines: DataFrame,
     dim: DataFrame,
@@ -147,45 +161,46 @@ def clean_access_log(
     Lines are filtered and parsed before the range join so rejected and out-of-prefix
     lines never reach it. ``keep`` names extra input columns to carry through.
     """
-    keep = keep or []
-    good = _prefixed(lines, prefix).filter(F.col("reason").isNull())
-    ref = F.col("referer")
-    params_src = F.when((F.col("path") == referer_path) & ref.contains("pType="), ref).otherwise(F.col("uri"))
-    rows = good.select(
-        W.day_number(F.col("time")).alias("date"),
-        "endpoint",
-        W.owner_param(params_src).alias("owner"),
-        "time",
-        W.play_type_param(params_src).alias("play_type"),
-        ipv4_to_number(F.col("client_ip")).alias("ip_num"),
-        *keep,
-    )
-    return locate(rows, "ip_num", dim).select(*CLEAN_COLUMNS, *keep)
+    return _clean_rows(_prefixed(lines, prefix).filter(F.col("reason").isNull()), dim, referer_path, keep or [])
+
+
+def judged_access_log(lines: DataFrame, dim: DataFrame, prefix: str = API_PREFIX, referer_path: str = COOKIE_JOIN_PATH) -> DataFrame:
+    """The rows of ``clean_access_log`` and ``access_log_rejects`` in one: ``reason`` is null for a clean row.
+
+    For jobs that store both, so that they read and parse the log once.
+    """
+    return _clean_rows(_prefixed(lines, prefix), dim, referer_path, ["line", "reason"])
 
 
 def _integer(text):
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
 
 
-def format_rejects(lines: DataFrame) -> DataFrame:
-    """Lines the formatter cannot use: fewer than 12 space tokens, or an unparsable time."""
-    parsed = W.with_parsed_fields(lines.select("line"))
+def judged_format(lines: DataFrame) -> DataFrame:
+    """Every line with ``time, uri, bytes, ip`` and a ``reason`` if the formatter cannot use it.
+
+    These are lines of fewer than 12 space tokens or with an unparsable time.
+    """
     reason = F.when(F.col("n_tokens") < W.MIN_TOKENS, "short").when(F.col("time").isNull(), "bad_time")
-    return parsed.select("line", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    parsed = W.with_parsed_fields(lines.select("line"))
+    return parsed.select("time", "uri", _integer(W.token(F.col("line"), 9)).alias("bytes"), F.col("client_ip").alias("ip"),
+                         F.col("line").alias("raw"), reason.alias("reason"))
+
+
+def format_rejects(lines: DataFrame) -> DataFrame:
+    """Lines the formatter cannot use, with the reason."""
+    return judged_format(lines).filter(F.col("reason").isNotNull()).select(F.col("raw").alias("line"), "reason")
 
 
 def format_access_log(lines: DataFrame) -> DataFrame:
     """First-stage format: ``time, uri, bytes, ip`` and their tab-joined ``line``."""
-    parsed = (
-        W.with_parsed_fields(lines.select("line"))
-        .filter((F.col("n_tokens") >= W.MIN_TOKENS) & F.col("time").isNotNull())
-        .select("time", "uri", _integer(W.token(F.col("line"), 9)).alias("bytes"), F.col("client_ip").alias("ip"))
-    )
-    joined = F.concat_ws(
-        "\t",
-        *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("time", "uri", "bytes", "ip")],
-    )
-    return parsed.select("time", "uri", "bytes", "ip", joined.alias("line"))
+    return with_joined_line(judged_format(lines).filter(F.col("reason").isNull()))
+
+
+def with_joined_line(rows: DataFrame) -> DataFrame:
+    columns = ["time", "uri", "bytes", "ip"]
+    joined = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
+    return rows.select(*columns, joined.alias("line"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -222,21 +237,26 @@ def top_endpoints_per_region(clean: DataFrame, day: int | list[int] | None = Non
     ).select("date", "region", "endpoint", "times", "times_rank")
 
 
+def is_odd_play_type() -> Column:
+    """Whether a row's play type is given but no integer in decimal digits."""
+    text = F.col("play_type")
+    return (text != "") & (~text.rlike(r"^[0-9]+$") | text.try_cast("int").isNull())
+
+
 def daily_play_type_counts(clean: DataFrame, day: int | list[int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Requests per ``(date, play_type)`` with the type as an integer.
 
     Returns ``(report, rejected)``; ``rejected`` counts the non-integer play types per day.
     """
     rows = _for_days(clean, day).filter(F.col("play_type") != "")
-    is_int = F.col("play_type").rlike(r"^[0-9]+$")
+    is_int = ~is_odd_play_type()
     report = (
         rows.filter(is_int)
         .select("date", F.col("play_type").try_cast("int").alias("play_type"))
-        .filter(F.col("play_type").isNotNull())
         .groupBy("date", "play_type")
         .agg(F.count("*").alias("count_play_type"))
     )
-    rejected = rows.filter(~is_int | F.col("play_type").try_cast("int").isNull()).groupBy("date").agg(
+    rejected = rows.filter(~is_int).groupBy("date").agg(
         F.count("*").alias("non_integer_play_types")
     )
     return report, rejected
@@ -333,8 +353,11 @@ def report_rows_as_json(report: DataFrame, day: int) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 
 def dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address ranges, stored first: size checks and joins then read a small file instead of building them again."""
+    path = shared_dir(spark, "address-ranges")
     dim, _ = ip_range_dimension(read_table(spark, tables_dir, "ip_ranges"), read_table(spark, tables_dir, "region_codes"))
-    return dim
+    dim.coalesce(1).write.parquet(path)
+    return spark.read.schema(dim.schema).parquet(path)
 
 
 def clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -418,7 +441,6 @@ def publish_report(spark: SparkSession, clean: DataFrame, report: str, table: st
     a day that has left the log is cleared. The report is computed once, into the shared
     folder, and published from there.
     """
-    from kestrel.session import shared_dir
     from kestrel.sources.sinks import publish_days
 
     path = shared_dir(spark, f"report-{report}")

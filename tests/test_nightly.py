@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import search as S
 from kestrel.functions.tokens import tokenize
-from kestrel.plans import articles, devices, nightly, weblog
+from kestrel.plans import articles, counters, devices, nightly, weblog
 from kestrel.sources.files import ingest_staff_files
 from kestrel.sources.tables import read_table
 from kestrel.streaming import io, jobs
@@ -29,6 +29,46 @@ def test_a_repeated_run_holds_one_copy(spark, small_dir, job, plain):
     assert rows_of(job(spark, small_dir)) == want and rows_of(job(spark, small_dir)) == want
 
 
+@pytest.mark.parametrize("job,parsed", [
+    (nightly.clean_access_log, lambda spark, d: weblog.access_log_rejects_job(spark, d)),
+    (nightly.format_access_log, lambda spark, d: weblog.format_rejects(read_table(spark, d, "access_lines"))),
+    (nightly.app_log_clean, lambda spark, d: counters.app_log_rejects_job(spark, d)),
+], ids=["clean log", "formatted log", "application log"])
+def test_rows_and_rejects_from_one_pass(spark, small_dir, tmp_out, job, parsed):
+    from conftest import rows_of
+
+    once = rows_of(job(spark, small_dir, tmp_out))
+    assert rows_of(job(spark, small_dir, tmp_out)) == once  # the same target holds one copy
+    rejects = spark.read.parquet(f"{tmp_out}/part=rejects").withColumnRenamed("raw", "line")
+    assert rows_of(rejects, ["line", "reason"]) == rows_of(parsed(spark, small_dir), ["line", "reason"])
+    assert spark.read.json(f"{tmp_out}/_counts").first().asDict() == {"rows": sum(once.values()), "rejects": rejects.count()}
+
+
+def _properties(spark, table: str) -> dict:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def test_tables_are_replaced_and_counts_kept(spark, data_root):
+    from conftest import rows_of
+
+    small_dir = os.path.join(data_root, "odd")  # has articles without an id
+    for job, table in ((nightly.daily_play_type_counts, "play_types_again"), (nightly.dept_headcount, "headcount_again"), (nightly.article_bulk_load, "articles_again")):
+        once = rows_of(job(spark, small_dir, table), spark.table(table).columns)
+        if job is nightly.article_bulk_load:
+            assert int(_properties(spark, table)["loaded_rows"]) == sum(once.values()) > int(_properties(spark, table)["loaded_generated_ids"]) > 0
+        assert rows_of(job(spark, small_dir, table), spark.table(table).columns) == rows_of(spark.table(table)) == once
+    _, odd = weblog.daily_play_type_counts(weblog.clean_job(spark, small_dir))
+    assert int(_properties(spark, "play_types_again")["non_integer_play_types"]) == (odd.agg(F.sum("non_integer_play_types")).first()[0] or 0)
+    assert _properties(spark, "articles_again")["loaded_rows"] == "0"
+
+
+def test_generated_ids_tell_articles_apart(spark):
+    schema = "id string, author string, title string, content string, price string, view string, tag string, date timestamp, related array<struct<name_value string, weight bigint>>"
+    row = (None, "a", "t", "c", "1", "2", "x", None)
+    loaded = articles.article_bulk_load(spark.createDataFrame([(*row, [("x", 1)]), (*row, [("x", 2)]), (*row, [("x", 2)])], schema))
+    assert loaded.select("id").distinct().count() == loaded.count() == 2
+
+
 def test_readers_see_replaced_files(spark, data_root, tmp_out):
     path = os.path.join(tmp_out, "access_lines.parquet")
     for size in ("sf0.001", "sf0.01"):
