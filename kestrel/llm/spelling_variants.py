@@ -131,11 +131,12 @@ def trie_neighbours(words: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
         whole = states.where(~F.col("edited") & (F.col("at") < F.length("chars")))
         skipped = whole.where(_letter(F.col("at")) != neighbour).withColumns({"at": F.col("at") + 1, "edited": F.lit(True)})
         level = small_side(edges.where(F.col("depth") == depth).drop("depth"), 100)
-        followed = whole.union(states.where("edited")).union(skipped).withColumn("letter", _letter(F.col("at"))).join(level, ["node", "letter"])
-        replaced = whole.withColumn("own", _letter(F.col("at"))).join(level, "node").where("letter > own").withColumn("edited", F.lit(True))
-        moved = [x.select("chars", "side", "n", (F.col("at") + 1).alias("at"), F.col("child").alias("node"), "edited", "near", "near_n")
-                 for x in (followed, replaced)]
-        moved = stored(moved[0].union(moved[1]), "trie-frontier")
+        # One join serves both ways on: an unedited state also takes later letters, as its edit.
+        moved = whole.union(states.where("edited")).union(skipped).withColumn("own", _letter(F.col("at"))).join(level, "node").where(
+            "letter = own or (not edited and letter > own)").select(
+            "chars", "side", "n", (F.col("at") + 1).alias("at"), F.col("child").alias("node"),
+            (F.col("edited") | (F.col("letter") != F.col("own"))).alias("edited"), "near", "near_n")
+        moved = stored(moved, "trie-frontier")
         word = F.when(F.col("side") == 0, F.col("chars")).otherwise(F.reverse("chars"))
         found.append(moved.where("near is not null").select(word.alias("word"), "n", "near", "near_n"))
         frontier = moved.where("near is null").select(columns)
