@@ -22,6 +22,7 @@ MIN_CONTENT_SHARE = 0.5
 WINDOW = 5
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(65, 91))
+_CONTINUATIONS = bytes(range(0x80, 0xC0))  # the bytes of a UTF-8 character behind its first one
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 LINE_FEATURES = 7
 
@@ -155,7 +156,8 @@ def with_line_quality(docs: DataFrame, model: LineModel | None, column: str = "q
     equal to an earlier one), ``n_repeat_words`` (words in runs of five that occur twice or
     more) and ``content_words`` (words in lines that ``model`` marks as content; all words
     without a model). Words are separated by ASCII white space, lines without a word do not
-    count, and a null text has no words.
+    count, and a null text has no words. Damaged UTF-8 is counted as it stands: every byte that
+    can begin a character is one.
     """
 
     def measure(text: bytes) -> dict[str, int]:
@@ -165,7 +167,7 @@ def with_line_quality(docs: DataFrame, model: LineModel | None, column: str = "q
         if model is not None and lines:
             marks = model.content(line_features(lines))
             good = sum(len(line.split()) for line, mark in zip(lines, marks) if mark)
-        values = (len(words), len(b"".join(words).decode()), len(text) - len(text.translate(None, _SYMBOLS)),
+        values = (len(words), len(b"".join(words).translate(None, _CONTINUATIONS)), len(text) - len(text.translate(None, _SYMBOLS)),
                   len(lines) - len(set(lines)), repeated_window_words(words), good)
         return dict(zip(_COUNTS, values))
 

@@ -28,6 +28,13 @@ def test_counts_equal_plain_python(spark):
         assert q.n_symbols == len(re.findall(r"[#*$%&|<>]", texts[r.doc_id])) and q.content_words == len(words)
 
 
+def test_damaged_text_is_counted(spark):
+    # deliberately damaged UTF-8: a lone first byte and an impossible byte
+    docs = spark.sql("select 1L as doc_id, cast(X'61C3A920C362FF0A23' as string) as text")
+    q = with_line_quality(docs, None).first().quality
+    assert (q.n_words, q.word_chars, q.n_symbols) == (3, 6, 1)
+
+
 def test_repeated_windows():
     assert repeated_window_words(b"a b c d e f a b c d e".split()) == 10
     assert repeated_window_words([b"a"] * 6) == 6 and repeated_window_words([b"a"] * 5) == 0
