@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.plans import weblog
+from kestrel.plans import owners, weblog
 from kestrel.plans.monitoring import _arrival_day
 from kestrel.session import shared_dir
 from kestrel.sources.tables import read_table
@@ -31,7 +31,7 @@ def load_arrivals(lines: DataFrame, dim: DataFrame, root: str, tables: str) -> l
 
     The clean log is stored by date and arrival day, rejected lines by arrival day with the
     reason. The reports of all dates with new rows are replaced in the catalog tables
-    ``<tables>_<report>``; other dates stay as they are. A day is entered as loaded only after
+    ``<tables>_<report>``, as are their summaries of active owners; other dates stay as they are. A day is entered as loaded only after
     all this, and its parts are always written as wholes, so a launch that failed is simply
     repeated.
     """
@@ -51,6 +51,8 @@ def load_arrivals(lines: DataFrame, dim: DataFrame, root: str, tables: str) -> l
     touched = sorted(r.date for r in log.where(F.col("arrival_day").isin(days)).select("date").distinct().collect())
     for report in weblog.REPORT_COLUMNS if touched else ():
         weblog.publish_report(spark, log, report, f"{tables}_{report}", touched)
+    if touched:
+        owners.store_owner_days(log.where(F.col("date").isin(touched)), f"{root}/owner-days")
     done = [(day,) for day in days if day != NO_ARRIVAL]
     spark.createDataFrame(done, "arrival_day int").coalesce(1).write.mode("append").parquet(loads)
     return days

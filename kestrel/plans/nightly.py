@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.applog import parse_app_lines
-from kestrel.operators import index_segments
+from kestrel.operators import index_segments, pages
 from kestrel.operators.search import write_index
-from kestrel.plans import articles, counters, search, staff, text, weblog
+from kestrel.plans import articles, counters, owners, search, staff, text, weblog
 from kestrel.session import shared_dir
 from kestrel.sources.files import ingest_staff_files
 from kestrel.sources.sinks import sink_judged, sink_parquet_by_day, sink_routed, sink_table, sink_text
@@ -92,6 +92,13 @@ def daily_play_type_counts(spark: SparkSession, tables_dir: str, target: str | N
     return report
 
 
+def active_owners_trend(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Owners active in the last day, week and month, from the daily summaries that the run stores."""
+    root = target or shared_dir(spark, "owner-days")
+    owners.store_owner_days(weblog.owner_requests(read_table(spark, tables_dir, "access_lines")), root)
+    return owners.active_owners_trend(owners.owner_days(spark, root))
+
+
 def app_log_clean(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The clean application log by day; unparsable lines are kept beside it."""
     judged = parse_app_lines(read_table(spark, tables_dir, "app_lines"))
@@ -150,6 +157,13 @@ def article_index_refresh(spark: SparkSession, tables_dir: str, target: str | No
     return index_segments.read_postings(spark, index)
 
 
+def article_listing(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The article list of the site, greatest ids first, stored page by page."""
+    root = target or shared_dir(spark, "article-pages")
+    pages.store_pages(articles.article_base(read_table(spark, tables_dir, "articles")).select("id", "title"), "id", root)
+    return spark.read.parquet(root).select("page", "place", "id", "title", "after")
+
+
 def article_table_evolve(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """A new version of the article table with changed columns."""
     return _snapshot(articles.article_table_evolve_job(spark, tables_dir), target or shared_dir(spark, "articles"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.tokens import tokenize
 from kestrel.functions.weblog import wall_time_text
 from kestrel.operators import search as S
+from kestrel.operators.corrections import closest_terms
 from kestrel.plans.articles import BASE_CTE as _BASE, article_base
 from kestrel.sources.tables import read_table
 
@@ -180,6 +181,16 @@ def dictionary_terms(corpus: DataFrame, words: DataFrame, field: str = "content"
     return cut.join(small_words, "word").select("id", "start", "word")
 
 
+def term_corrections(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``word, lines, correction, edits, df`` for every word of ``lines`` that is no known term.
+
+    The last three are null for words without a term at most two edits away.
+    """
+    words = lines.select(F.explode(F.array_distinct(tokenize(F.col("line")))).alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
+    unknown = words.join(vocabulary.select(F.col("term").alias("word")), "word", "left_anti")
+    return unknown.join(closest_terms(unknown, vocabulary), "word", "left")
+
+
 # ----- jobs over a folder of raw tables -----------------------------------------------------
 
 def _ix(spark: SparkSession, tables_dir: str) -> S.Index:
@@ -198,6 +209,10 @@ def article_postings_job(spark, tables_dir):
     return _ix(spark, tables_dir).postings
 
 
+def term_corrections_job(spark, tables_dir):
+    return term_corrections(read_table(spark, tables_dir, "text_lines"), _ix(spark, tables_dir).vocabulary("content"))
+
+
 def search_all_job(spark, tables_dir):
     return S.MatchAll().run(_ix(spark, tables_dir))
 

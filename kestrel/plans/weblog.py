@@ -134,10 +134,10 @@ def access_log_rejects(lines: DataFrame, prefix: str = API_PREFIX) -> DataFrame:
     return _prefixed(lines, prefix).filter(F.col("reason").isNotNull()).select("line", "reason")
 
 
-def _clean_rows(prefixed: DataFrame, dim: DataFrame, referer_path: str, keep: list[str]) -> DataFrame:
+def _unlocated_rows(prefixed: DataFrame, referer_path: str, keep: list[str]) -> DataFrame:
     ref = F.col("referer")
     params_src = F.when((F.col("path") == referer_path) & ref.contains("pType="), ref).otherwise(F.col("uri"))
-    rows = prefixed.select(
+    return prefixed.select(
         W.day_number(F.col("time")).alias("date"),
         "endpoint",
         W.owner_param(params_src).alias("owner"),
@@ -146,7 +146,16 @@ def _clean_rows(prefixed: DataFrame, dim: DataFrame, referer_path: str, keep: li
         ipv4_to_number(F.col("client_ip")).alias("ip_num"),
         *keep,
     )
-    return locate(rows, "ip_num", dim).select(*CLEAN_COLUMNS, *keep)
+
+
+def _clean_rows(prefixed: DataFrame, dim: DataFrame, referer_path: str, keep: list[str]) -> DataFrame:
+    return locate(_unlocated_rows(prefixed, referer_path, keep), "ip_num", dim).select(*CLEAN_COLUMNS, *keep)
+
+
+def owner_requests(lines: DataFrame, prefix: str = API_PREFIX, referer_path: str = COOKIE_JOIN_PATH) -> DataFrame:
+    """``(date, owner)`` of every clean row that names a room owner, without looking up regions."""
+    good = _prefixed(lines, prefix).filter(F.col("reason").isNull())
+    return _unlocated_rows(good, referer_path, []).filter(F.col("owner") != "").select("date", "owner")
 
 
 def clean_access_log(
