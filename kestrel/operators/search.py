@@ -209,6 +209,35 @@ class Query:
     def run(self, ix: Index) -> DataFrame:  # (id, score)
         raise NotImplementedError
 
+    def condition(self, ix: Index) -> Column | None:
+        """What a corpus row must fulfil, if that is all the search needs; many such searches can share a scan."""
+        return None
+
+
+class RowQuery(Query):
+    """A search that a document's own row decides; it scores 1.0."""
+
+    def run(self, ix: Index) -> DataFrame:
+        return _ids(ix.corpus.filter(self.condition(ix)))
+
+
+class TermQuery(RowQuery):
+    """A search for one term (text fields) or a whole value (other fields) that is ``wanted``.
+
+    Over stored postings a text field is searched there and not by scanning the corpus.
+    """
+
+    def wanted(self, term: Column) -> Column:
+        raise NotImplementedError
+
+    def condition(self, ix: Index) -> Column | None:
+        if self.field not in ix.fields:
+            return self.wanted(F.col(self.field))
+        return F.exists(standard_tokens(F.col(self.field)), self.wanted) if ix.stored is None else None
+
+    def run(self, ix: Index) -> DataFrame:
+        return _ids(ix.having(self.field, self.wanted)) if self.field in ix.fields else super().run(ix)
+
 
 def _ids(df: DataFrame, score: float = 1.0) -> DataFrame:
     return df.select("id").distinct().select("id", F.lit(float(score)).alias("score"))
@@ -310,31 +339,27 @@ class CommonTerms(Query):
 
 
 @dataclass
-class Term(Query):
+class Term(TermQuery):
     """Exact term: keyword fields by value, text fields by standard token (query not tokenised)."""
 
     field: str
     value: str
 
-    def run(self, ix: Index) -> DataFrame:
-        return Terms(self.field, [self.value]).run(ix)
+    def wanted(self, term: Column) -> Column:
+        return term == self.value
 
 
 @dataclass
-class Terms(Query):
+class Terms(TermQuery):
     field: str
     values: list[str]
 
-    def run(self, ix: Index) -> DataFrame:
-        if self.field in ix.fields:
-            hits = ix.having(self.field, lambda t: t.isin(self.values))
-        else:
-            hits = ix.corpus.filter(F.col(self.field).isin(self.values))
-        return _ids(hits)
+    def wanted(self, term: Column) -> Column:
+        return term.isin(self.values)
 
 
 @dataclass
-class Range(Query):
+class Range(RowQuery):
     """Numeric (text parsed as a decimal number) or date bounds, each open or closed."""
 
     field: str
@@ -343,7 +368,7 @@ class Range(Query):
     include_lo: bool = True
     include_hi: bool = True
 
-    def run(self, ix: Index) -> DataFrame:
+    def condition(self, ix: Index) -> Column:
         if self.field == "date":
             value = F.col("date")
             lo, hi = (F.lit(self.lo) if self.lo is not None else None), (F.lit(self.hi) if self.hi is not None else None)
@@ -357,45 +382,39 @@ class Range(Query):
             cond = cond & ((value >= lo) if self.include_lo else (value > lo))
         if hi is not None:
             cond = cond & ((value <= hi) if self.include_hi else (value < hi))
-        return _ids(ix.corpus.filter(cond))
+        return cond
 
 
 @dataclass
-class Exists(Query):
+class Exists(TermQuery):
     """Field present: not null; text fields need a token; arrays need an element."""
 
     field: str
 
-    def run(self, ix: Index) -> DataFrame:
-        if self.field in ix.fields:
-            return _ids(ix.having(self.field, lambda t: t.isNotNull()))
-        col = F.col(self.field)
-        dtype = dict(ix.corpus.dtypes)[self.field]
-        cond = (F.size(col) > 0) if dtype.startswith("array") else col.isNotNull()
-        return _ids(ix.corpus.filter(cond))
+    def wanted(self, term: Column) -> Column:
+        return term.isNotNull()
+
+    def condition(self, ix: Index) -> Column | None:
+        is_array = dict(ix.corpus.dtypes)[self.field].startswith("array")
+        return F.size(F.col(self.field)) > 0 if is_array else super().condition(ix)
 
 
 @dataclass
-class Prefix(Query):
+class Prefix(TermQuery):
     """A token (text field) or the whole value (keyword field) starts with ``prefix``."""
 
     field: str
     prefix: str
     first: bool = False
 
-    def run(self, ix: Index) -> DataFrame:
-        if self.field in ix.fields:
-            hits = ix.having(self.field, lambda t: t.startswith(self.prefix))
-        else:
-            hits = ix.corpus.filter(F.col(self.field).startswith(self.prefix))
-        out = _ids(hits)
-        return out.orderBy("id").limit(1) if self.first else out
+    def wanted(self, term: Column) -> Column:
+        return term.startswith(self.prefix)
 
+    def condition(self, ix: Index) -> Column | None:
+        return None if self.first else super().condition(ix)
 
-def _term_or_value_matches(ix: Index, field: str, regex: str) -> DataFrame:
-    if field in ix.fields:
-        return _ids(ix.having(field, lambda t: t.rlike(regex)))
-    return _ids(ix.corpus.filter(F.col(field).rlike(regex)))
+    def run(self, ix: Index) -> DataFrame:
+        return Prefix(self.field, self.prefix).run(ix).orderBy("id").limit(1) if self.first else super().run(ix)
 
 
 def wildcard_regex(pattern: str) -> str:
@@ -412,25 +431,34 @@ def wildcard_regex(pattern: str) -> str:
 
 
 @dataclass
-class Wildcard(Query):
+class Wildcard(TermQuery):
     field: str
     pattern: str
 
-    def run(self, ix: Index) -> DataFrame:
-        return _term_or_value_matches(ix, self.field, wildcard_regex(self.pattern))
+    def wanted(self, term: Column) -> Column:
+        return term.rlike(wildcard_regex(self.pattern))
 
 
 @dataclass
-class Regexp(Query):
+class Regexp(TermQuery):
     """The whole term (or keyword value) matches ``regex``; an invalid regex raises."""
 
     field: str
     regex: str
 
+    def wanted(self, term: Column) -> Column:
+        return term.rlike("^(?:" + self.regex + ")$")
+
+    def _check(self, ix: Index) -> None:
+        ix.spark.range(1).select(self.wanted(F.lit(""))).collect()  # fail fast on a bad pattern
+
+    def condition(self, ix: Index) -> Column | None:
+        self._check(ix)
+        return super().condition(ix)
+
     def run(self, ix: Index) -> DataFrame:
-        anchored = "^(?:" + self.regex + ")$"
-        ix.spark.range(1).select(F.lit("").rlike(anchored)).collect()  # fail fast on a bad pattern
-        return _term_or_value_matches(ix, self.field, anchored)
+        self._check(ix)
+        return super().run(ix)
 
 
 @dataclass
@@ -455,29 +483,30 @@ class Fuzzy(Query):
 
 
 @dataclass
-class MatchAll(Query):
+class MatchAll(RowQuery):
     tag: str | None = None
 
+    def condition(self, ix: Index) -> Column | None:
+        return F.lit(True) if self.tag is None else Term("tag", self.tag.lower()).condition(ix)
+
     def run(self, ix: Index) -> DataFrame:
-        if self.tag is None:
-            return _ids(ix.corpus)
-        return Terms("tag", [self.tag.lower()]).run(ix)
+        return super().run(ix) if self.tag is None else Term("tag", self.tag.lower()).run(ix)
 
 
 @dataclass
-class Nested(Query):
+class Nested(RowQuery):
     """One element of an array of structs satisfies the whole predicate; scores 1.0."""
 
     path: str
     name_value: str
     min_weight: int = 0
 
-    def run(self, ix: Index) -> DataFrame:
+    def condition(self, ix: Index) -> Column:
         pred = F.exists(
             F.col(self.path),
             lambda e: (e["name_value"] == self.name_value) & e["weight"].isNotNull() & (e["weight"] >= self.min_weight),
         )
-        return _ids(ix.corpus.filter(F.coalesce(pred, F.lit(False))))
+        return F.coalesce(pred, F.lit(False))
 
 
 # ----- positional queries ------------------------------------------------------------------

@@ -17,6 +17,7 @@ from kestrel.operators import index_segments, pages
 from kestrel.operators.search import write_index
 from kestrel.plans import articles, counters, owners, search, staff, text, weblog
 from kestrel.session import shared_dir
+from kestrel.sources.archives import write_page_index
 from kestrel.sources.files import ingest_staff_files
 from kestrel.sources.sinks import sink_judged, sink_parquet_by_day, sink_routed, sink_table, sink_text
 from kestrel.sources.snapshots import read_snapshot, versions, write_snapshot
@@ -225,3 +226,8 @@ def staff_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, rejects = ingest_staff_files(read_table(spark, tables_dir, "uploaded_files"))
     rejects.write.parquet(f"{root}/rejects")
     return _stored(rows, f"{root}/rows")
+
+
+def archive_index(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Pages of all web archives by URL and time; unreadable and incomplete records are kept beside it with the reason."""
+    return write_page_index(read_table(spark, tables_dir, "web_archives"), target or shared_dir(spark, "archive-index"))

@@ -9,6 +9,7 @@ bind the site's standing example queries so the jobs can be run as-is.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,18 +111,21 @@ def multi_search(ix: S.Index, queries: list[tuple[str, S.Query]], k: int = 10) -
     """Every query's result as it is when run alone, tagged by query id.
 
     Relevance searches return their ``k`` best hits with their ranks, all others every
-    match without a rank.
+    match without a rank. Searches that only look at a document's own row are all answered in
+    one scan of the corpus, however many they are.
     """
-    out = None
+    conditions = {qid: q.condition(ix) for qid, q in queries}
+    by_row = {qid: cond for qid, cond in conditions.items() if cond is not None}
+    unranked = F.lit(None).cast("int").alias("rank")
+    parts = []
+    if by_row:
+        met = F.array_compact(F.array(*[F.when(cond, F.lit(qid)) for qid, cond in by_row.items()]))
+        parts.append(ix.corpus.select(F.explode(met).alias("query_id"), "id", F.lit(1.0).alias("score"), unranked))
     for qid, q in queries:
-        res = q.run(ix)
-        if q.ranked:
-            ranked = S.top_k(res, k)
-        else:
-            ranked = res.select(F.lit(None).cast("int").alias("rank"), "id", "score")
-        part = ranked.select(F.lit(qid).alias("query_id"), "id", F.col("score").cast("double"), F.col("rank").cast("int"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        if qid not in by_row:
+            hits = S.top_k(q.run(ix), k) if q.ranked else q.run(ix).select("id", "score", unranked)
+            parts.append(hits.select(F.lit(qid).alias("query_id"), "id", F.col("score").cast("double").alias("score"), "rank"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def export_matches(ix: S.Index, query: S.Query) -> DataFrame:

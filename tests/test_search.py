@@ -207,3 +207,23 @@ def test_phrase_prefix_with_positions_beyond_the_array_length(spark):
     assert S.PhrasePrefix("content", "ba zz", 0).run(ix).count() == 1
     three = S.SpanNear("content", ["babe", "babu", "zz"], 1).spans(ix).collect()
     assert [(r["start"], r["end"]) for r in three] == [(10, 14)]
+
+
+def test_many_row_searches_share_one_scan(spark, small_dir):
+    corpus = P._corpus(spark, small_dir)
+    ix = S.make_index(corpus, P.TEXT_FIELDS)
+    queries = [
+        ("term", S.Term("tag", "spark")), ("terms", S.Terms("author", [corpus.select("author").first().author])), ("range", S.Range("price", 100, 500)),
+        ("exists", S.Exists("related")), ("present", S.Exists("tag")), ("prefix", S.Prefix("title", "ba")), ("first", S.Prefix("title", "ba", first=True)),
+        ("wildcard", S.Wildcard("content", "ba?a*")), ("regexp", S.Regexp("content", "dor[a-z]*sa")), ("all", S.MatchAll()), ("tagged", S.MatchAll("Spark")),
+        ("best", S.Match("content", P.EXAMPLE_TEXT)),
+    ]
+    got = P.multi_search(ix, queries)
+    rows = {}
+    for r in got.collect():
+        rows.setdefault(r.query_id, set()).add((r.id, round(r.score, 6)))
+    for name, query in queries:
+        alone = S.top_k(query.run(ix), 10) if query.ranked else query.run(ix)
+        assert rows.get(name, set()) == {(r.id, round(r.score, 6)) for r in alone.collect()}, name
+    scans = lambda some: P.multi_search(ix, some)._jdf.queryExecution().optimizedPlan().toString().count("Relation")
+    assert scans(queries[:6]) == scans(queries[:1]) == 1
