@@ -52,14 +52,19 @@ class ItemIndex:
         self.weights = {key: math.log(1 + len(split) / n) for key, n in having.items()}
         self.prints = np.array([self.fingerprint(bag) for bag in self.bags], np.uint64)
         self.near = self._near_octets(max_distance // 8)
+        # Items shorter than a shingle, by their length and the key of all their words.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, bag in enumerate(self.bags):
+            if self.lengths[item] < shingle:
+                self.short.setdefault(self.lengths[item], {}).setdefault(*bag, []).append(item)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """The words' numbers in the items' vocabulary; 0 for words that no item has."""
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
 
-    def keys(self, numbers: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
-        """One 64-bit key for each shingle, or for those at ``starts``; a short text has one key."""
-        size = min(self.shingle, len(numbers))
+    def keys(self, numbers: np.ndarray, starts: np.ndarray | None = None, size: int | None = None) -> np.ndarray:
+        """One 64-bit key for each run of ``size`` words (a shingle by default), or for those at ``starts``; a short text has one key."""
+        size = min(size or self.shingle, len(numbers))
         if starts is None:
             starts = np.arange(len(numbers) - size + 1)
         keys = np.full(len(starts), size, np.uint64)
@@ -91,21 +96,43 @@ class ItemIndex:
         if not words or not self.ids:
             return []
         numbers = self.numbers(words)
-        size = min(self.shingle, len(words))
+        best = self._short_leaks(numbers)
+        if len(words) >= self.shingle:
+            self._long_leaks(numbers, best)
+        return [{"item_id": self.ids[i], "first_word": start, "words": n, "distance": d, "similarity": s}
+                for i, (s, start, n, d) in sorted(best.items())]
+
+    def _known_runs(self, numbers: np.ndarray, size: int) -> np.ndarray:
+        """Starts of the runs of ``size`` words that all occur in items."""
         known = numbers > 0
-        starts = np.flatnonzero(np.logical_and.reduce([known[i:len(words) - size + 1 + i] for i in range(size)]))
+        return np.flatnonzero(np.logical_and.reduce([known[i:len(numbers) - size + 1 + i] for i in range(size)]))
+
+    def _short_leaks(self, numbers: np.ndarray) -> dict[int, tuple]:
+        """Items shorter than a shingle whose words stand side by side in the text, each with its first place."""
+        best: dict[int, tuple] = {}
+        for size, items in self.short.items():
+            if size > len(numbers):
+                continue
+            starts = self._known_runs(numbers, size)
+            for start, key in zip(starts.tolist(), self.keys(numbers, starts, size).tolist()):
+                for item in items.get(key, ()):
+                    best.setdefault(item, (1.0, start, size, 0))
+        return best
+
+    def _long_leaks(self, numbers: np.ndarray, best: dict[int, tuple]) -> None:
+        """Add to ``best`` the window most similar to each item that the text contains."""
+        starts = self._known_runs(numbers, self.shingle)
         keys = self.keys(numbers, starts)
         nearest = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
         hits = starts[self.known[nearest] == keys]
         if not len(hits):
-            return []
+            return
         keys = self.keys(numbers)
         # A window can only be similar to an item if it holds one of its shingles. Each such
         # shingle says where the window of the item's size has to start.
         windows = {(max(0, int(p) - at), length) for p in hits for at, length in self.places[int(keys[p])]}
-        best: dict[int, tuple] = {}
         for start, length in sorted(windows):
-            size = max(1, min(length, len(words) - start) - self.shingle + 1)
+            size = max(1, min(length, len(numbers) - start) - self.shingle + 1)
             bag = Counter(keys[start:start + size].tolist())
             if not bag:
                 continue
@@ -117,9 +144,7 @@ class ItemIndex:
                 if distance <= self.max_distance:
                     similarity = self.similarity(bag, self.bags[item])
                     if similarity >= self.min_similarity and similarity > best.get(item, (0,))[0]:
-                        best[item] = (similarity, start, min(length, len(words) - start), distance)
-        return [{"item_id": self.ids[i], "first_word": start, "words": n, "distance": d, "similarity": s}
-                for i, (s, start, n, d) in sorted(best.items())]
+                        best[item] = (similarity, start, min(length, len(numbers) - start), distance)
 
     def similarity(self, a: Counter, b: Counter) -> float:
         """Weighted Jaccard similarity of two bags of shingles."""
@@ -140,8 +165,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", shi
     octets of the items' fingerprints finds all items within ``max_distance`` bits, and of
     these the ones with a similarity of at least ``min_similarity`` are kept.
 
-    Case and ASCII punctuation are ignored. Items shorter than a shingle match only a
-    document that consists of the same words. Null and empty texts contain nothing, null and
+    Case and ASCII punctuation are ignored. Items shorter than a shingle are found where all
+    their words stand side by side. Null and empty texts contain nothing, null and
     empty items are contained in nothing, and repeated items are all reported. The benchmark
     is held in memory in blocks of ``ITEM_BYTES``, each searched for in the same scan.
     """

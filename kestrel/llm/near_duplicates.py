@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import documents, small_side, stored, text_udf
+from kestrel.llm.common import documents, free_name, small_side, stored, text_udf
 from kestrel.llm.components import connected_components
 
 SEED = 42
@@ -137,32 +137,44 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     like any other. Repeated rows each give a row. A null ``doc_id`` never names a group
     unless no other row is in it. Only ``doc_id`` and ``text`` are read.
     """
-    fingerprint = text_udf(lambda text: simhash(text, shingle), pa.int64(), "long")
-    rows = stored(docs.select("doc_id", fingerprint("text").alias("fp")), "fingerprints")
+    return _grouped(docs, shingle, radius).select("doc_id", "fp", "component_id")
+
+
+def _fingerprint(shingle: int) -> Column:
+    return text_udf(lambda text: simhash(text, shingle), pa.int64(), "long")("text")
+
+
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``(doc_id, fp, root, component_id)``, where ``root`` tells groups apart even if they share an id."""
+    rows = stored(docs.select("doc_id", _fingerprint(shingle).alias("fp")), "fingerprints")
     distinct = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = connected_components(fingerprint_links(distinct.select("fp"), radius))
     rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = stored(rooted.join(named, "root").select("fp", "component_id"), "fingerprint-groups")
-    return rows.join(small_side(groups, 16), "fp").select("doc_id", "fp", "component_id")
+    groups = stored(rooted.join(named, "root").select("fp", "root", "component_id"), "fingerprint-groups")
+    return rows.join(small_side(groups, 24), "fp").select("doc_id", "fp", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``.
 
-    Of rows that repeat a ``doc_id``, one stays. Rows without a ``doc_id`` cannot be named
-    in the decision and all stay.
+    Different texts that share a ``doc_id`` are told apart by their fingerprints, and of rows
+    that repeat both, one stays. Rows without a ``doc_id`` cannot be named in the decision and
+    all stay.
     """
-    found = near_duplicates(docs, shingle, radius)
+    found = _grouped(docs, shingle, radius)
     ids = stored(found.where("doc_id is not null").groupBy("doc_id").agg(
         F.min(F.col("component_id")).alias("component_id"), F.count("*").alias("n")), "group-members")
-    gone = stored(ids.where("doc_id <> component_id").select("doc_id"), "dropped-copies")
-    repeated = stored(ids.where("doc_id = component_id and n > 1").select("doc_id"), "repeated-ids")
+    gone = stored(ids.where("doc_id <> component_id and n = 1").select("doc_id"), "dropped-copies")
+    repeated = stored(ids.where("n > 1").select("doc_id"), "repeated-ids")
     kept = docs.join(small_side(gone, 8), "doc_id", "left_anti")
     if not repeated.isEmpty():
-        repeated = small_side(repeated, 8)
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        repeated, fp = small_side(repeated, 8), free_name(docs, "fp")
+        first = found.where("doc_id = component_id").join(repeated, "doc_id", "left_semi").groupBy("root").agg(
+            F.min(F.struct("doc_id", F.col("fp").alias(fp))).alias("first")).select("first.*")
+        once = kept.join(repeated, "doc_id", "left_semi").withColumn(fp, _fingerprint(shingle)).join(
+            first, ["doc_id", fp], "left_semi").dropDuplicates(["doc_id", fp]).drop(fp)
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
     return kept.select(docs.columns)
 

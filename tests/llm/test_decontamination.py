@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from kestrel.llm import decontamination
 from kestrel.llm.decontamination import drop_leaking, with_leaks
@@ -44,3 +46,31 @@ def test_odd_rows(spark):
     assert kept.columns == ["doc_id", "text", "leaks"] and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
     none = spark.createDataFrame([], "item_id long, text string")
     assert drop_leaking(docs, none).count() == 5 and drop_leaking(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_are_found_inside_texts(spark):
+    docs = spark.createDataFrame([(1, "They saw seven green geese, again"), (2, "green seven geese"), (3, "geese"), (4, "Seven, green geese")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "seven green geese"), (2, "they saw"), (3, "seven green ducks")], "item_id long, text string")
+    found = {(r.doc_id, x.item_id, x.first_word, x.words) for r in with_leaks(docs, bench).collect() for x in r.leaks}
+    assert found == {(1, 1, 2, 3), (1, 2, 0, 2), (4, 1, 0, 3)}
+
+
+def test_equals_a_comparison_with_every_window(spark):
+    rng = random.Random(8)
+    say = lambda n: [f"w{rng.randint(0, 400)}" for _ in range(n)]
+    items = {i: say(rng.choice([2, 7, 20, 40, 60])) for i in range(25)}
+    texts = {}
+    for d in range(120):
+        planted = list(rng.choice(list(items.values())))
+        for _ in range(rng.randint(0, 3)):
+            planted[rng.randrange(len(planted))] = "changed"
+        texts[d] = say(rng.randint(0, 60)) + planted + say(rng.randint(0, 60))
+    grams = lambda words: Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
+    having = Counter(g for words in items.values() for g in grams(words))
+    weight = lambda bag: sum(n * math.log(1 + len(items) / having[g] if having[g] else 1 + len(items)) for g, n in bag.items())
+    alike = lambda a, b: weight(a & b) / weight(a | b)
+    want = {(d, i) for d, words in texts.items() for i, item in items.items()
+            if any(alike(grams(words[at:at + len(item)]), grams(item)) >= 0.8 for at in range(len(words)))}
+    docs = spark.createDataFrame([(d, " ".join(words)) for d, words in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    assert {(r.doc_id, x.item_id) for r in with_leaks(docs, bench).collect() for x in r.leaks} == want and len(want) > 30

@@ -79,3 +79,10 @@ def test_one_document_stays_and_odd_rows_pass(spark):
     assert kept.columns == ["doc_id", "text", "fp", "component_id"]
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 4, 9, None]
     assert keep_one_per_group(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    text, other, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(1, text), (5, text), (5, other), (7, other), (5, third), (5, third), (8, None), (8, third)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text or "") for r in kept.collect()) == [(1, text), (5, other), (5, third), (8, "")]
