@@ -169,7 +169,7 @@ def run_per_batch(spark: SparkSession, source_dir: str, sink: str, checkpoint: s
 
 
 def run_running_word_count(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
-    stream = io.file_stream(spark, source_dir, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+    stream = io.file_stream(spark, source_dir, TEXT_LINE_SCHEMA)
     io.run_to_end(io.start(running_word_count_stream(stream), sink, checkpoint, "update"))
     return io.latest_totals(spark, sink, ["word"])
 
@@ -244,7 +244,7 @@ def blacklist_filter_stream(visits: DataFrame, blacklist: DataFrame) -> DataFram
 
 def run_blacklist_filter(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, blacklist: list[str] | None = None) -> DataFrame:
     names = spark.createDataFrame([(n,) for n in (DEFAULT_BLACKLIST if blacklist is None else blacklist)], "name string")
-    stream = io.file_stream(spark, source_dir, VISIT_LINE_SCHEMA, max_files_per_trigger=2)
+    stream = io.file_stream(spark, source_dir, VISIT_LINE_SCHEMA)
     io.run_to_end(io.start(blacklist_filter_stream(stream, names), sink, checkpoint, "append"))
     return io.read_batches(spark, sink).drop("batch_id")
 
@@ -258,7 +258,7 @@ def running_units_stream(brand_lines: DataFrame) -> DataFrame:
 
 
 def run_running_units(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
-    stream = io.file_stream(spark, source_dir, BRAND_LINE_SCHEMA, max_files_per_trigger=4)
+    stream = io.file_stream(spark, source_dir, BRAND_LINE_SCHEMA)
     io.run_to_end(io.start(running_units_stream(stream), sink, checkpoint, "complete"))
     return io.last_batch(spark, sink)
 
@@ -270,7 +270,7 @@ def collector_word_count_stream(messages: DataFrame, body_col: str = "line") ->
 
 
 def run_collector_word_count(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
-    stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA, max_files_per_trigger=2)
+    stream = io.file_stream(spark, source_dir, APP_LINE_SCHEMA)
     io.run_to_end(io.start(collector_word_count_stream(stream), sink, checkpoint, "update"))
     return io.latest_totals(spark, sink, ["word"])
 
