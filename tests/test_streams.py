@@ -23,7 +23,7 @@ def _batches(sink):
     return sorted(int(x.split("=")[1]) for x in os.listdir(sink) if x.startswith("batch_id="))
 
 
-@pytest.mark.parametrize("run", [jobs.run_running_word_count])
+@pytest.mark.parametrize("run", [jobs.run_running_word_count, jobs.run_sliding_word_count])
 def test_small_files_share_a_batch(spark, tmp_out, run):
     source, sink = os.path.join(tmp_out, "in"), os.path.join(tmp_out, "sink")
     for number in range(3):
