@@ -161,13 +161,30 @@ def per_batch_sql(statement: str, view: str = "batch"):
     return transform
 
 
-def run_per_batch(spark: SparkSession, source_dir: str, sink: str, checkpoint: str, transform) -> DataFrame:
-    """One input file per trigger; ``transform`` turns each batch into its report rows."""
-    stream = io.file_stream(spark, source_dir, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
-    io.run_to_end(io.start(stream, sink, checkpoint, "append", transform=transform))
+def run_per_batch(spark: SparkSession, source_dirs: list[str], sink: str, checkpoint: str, transform) -> DataFrame:
+    """One input file per trigger; ``transform`` turns each batch into its report rows.
+
+    A stream reads each of ``source_dirs``, all side by side, as small batches are mostly waiting.
+    Files are to be dealt over the folders in turn: batch ``b`` of the i-th of n folders gets the
+    id ``b * n + i``, which is its file's place in the order of arrival.
+    """
+    queries = []
+    try:
+        for i, source_dir in enumerate(source_dirs):
+            stream = io.file_stream(spark, source_dir, TEXT_LINE_SCHEMA, max_files_per_trigger=1)
+            queries.append(io.start(stream, sink, f"{checkpoint}/{i}", "append", number=partial(_place, i, len(source_dirs)), transform=transform))
+        for q in queries:
+            io.run_to_end(q)
+    finally:
+        for q in queries:
+            q.stop()
     return io.read_batches(spark, sink)
 
 
+def _place(first: int, step: int, batch_id: int) -> int:
+    return first + step * batch_id
+
+
 def run_running_word_count(spark: SparkSession, source_dir: str, sink: str, checkpoint: str) -> DataFrame:
     stream = io.file_stream(spark, source_dir, TEXT_LINE_SCHEMA)
     io.run_to_end(io.start(running_word_count_stream(stream), sink, checkpoint, "update"))

@@ -32,3 +32,16 @@ def test_small_files_share_a_batch(spark, tmp_out, run):
     windows = 1 if run is jobs.run_running_word_count else 5
     assert got.where("word = 'a'").agg({"count": "sum"}).first()[0] == 6 * windows
     assert _batches(sink) == [0]
+
+
+def _in_turn(spark, tmp_out, transform):
+    for number in range(5):
+        _drop(spark, os.path.join(tmp_out, f"in{number % 2}"), number, ["a b"] * (number + 1) + ["c d e f g h i j"])
+    sink = os.path.join(tmp_out, "sink")
+    return jobs.run_per_batch(spark, [os.path.join(tmp_out, f"in{i}", "*") for i in range(2)], sink, os.path.join(tmp_out, "checkpoint"), transform), sink
+
+
+def test_word_counts_of_a_small_file_are_one_file(spark, tmp_out):
+    got, sink = _in_turn(spark, tmp_out, jobs.per_batch_word_counts)
+    assert {(r.batch_id, r.file_name, r["count"]) for r in got.where("word = 'a'").collect()} == {(i, f"f{i}", i + 1) for i in range(5)}
+    assert [len([x for x in os.listdir(os.path.join(sink, f"batch_id={i}")) if x.startswith("part-")]) for i in _batches(sink)] == [1] * 5
