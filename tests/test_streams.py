@@ -45,3 +45,8 @@ def test_word_counts_of_a_small_file_are_one_file(spark, tmp_out):
     got, sink = _in_turn(spark, tmp_out, jobs.per_batch_word_counts)
     assert {(r.batch_id, r.file_name, r["count"]) for r in got.where("word = 'a'").collect()} == {(i, f"f{i}", i + 1) for i in range(5)}
     assert [len([x for x in os.listdir(os.path.join(sink, f"batch_id={i}")) if x.startswith("part-")]) for i in _batches(sink)] == [1] * 5
+
+
+def test_record_counts_keep_the_order_of_arrival(spark, tmp_out):
+    got, _ = _in_turn(spark, tmp_out, jobs.per_batch_record_counts)
+    assert sorted((r.batch_id, r.file_name, r.records) for r in got.collect()) == [(i, f"f{i}", i + 2) for i in range(5)]
