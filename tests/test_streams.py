@@ -50,3 +50,8 @@ def test_word_counts_of_a_small_file_are_one_file(spark, tmp_out):
 def test_record_counts_keep_the_order_of_arrival(spark, tmp_out):
     got, _ = _in_turn(spark, tmp_out, jobs.per_batch_record_counts)
     assert sorted((r.batch_id, r.file_name, r.records) for r in got.collect()) == [(i, f"f{i}", i + 2) for i in range(5)]
+
+
+def test_each_stream_has_its_own_view(spark, tmp_out):
+    got, _ = _in_turn(spark, tmp_out, jobs.per_batch_sql("SELECT max(file_name) AS f, count(*) AS n FROM batch"))
+    assert sorted((r.batch_id, r.f, r.n) for r in got.collect()) == [(i, f"f{i}", i + 2) for i in range(5)]
