@@ -56,8 +56,8 @@ def build_postings(corpus: DataFrame, fields: list[str]) -> DataFrame:
 
     Tokens are grouped per (field, term, id) right where the document sits: when the
     corpus is already partitioned by id (a keyed table is), no token is shuffled. That
-    per-document table is kept and both statistics derive from it: field lengths by id
-    (same partitioning, no shuffle) and document frequencies by term. The frequency join
+    per-document table is kept and both statistics derive from it: field lengths by a window
+    over the id (same partitioning, no shuffle) and document frequencies by term. The frequency join
     broadcasts the vocabulary when it is provably small and otherwise shuffles, with
     adaptive skew handling splitting very common terms.
     """
@@ -65,17 +65,20 @@ def build_postings(corpus: DataFrame, fields: list[str]) -> DataFrame:
     per_doc = toks.groupBy("field", "term", "id").agg(
         F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list(F.col("position").cast("int"))).alias("positions")
     )
-    lengths = per_doc.groupBy("field", "id").agg(F.sum("tf").cast("int").alias("dl"))
+    length = F.sum("tf").over(Window.partitionBy("field", "id")).cast("int")
     dfs = per_doc.groupBy("field", "term").agg(F.count("*").alias("df"))
     small_dfs, _ = broadcast_if_small(dfs, 2_000_000)
-    return per_doc.join(lengths, ["field", "id"]).join(small_dfs, ["field", "term"]).select(
+    return per_doc.where("id is not null").withColumn("dl", length).join(small_dfs, ["field", "term"]).select(
         "field", "term", "id", "tf", "positions", "dl", "df"
     )
 
 
 def write_postings(postings: DataFrame, path: str) -> None:
-    """Store postings range-partitioned and sorted by (field, term) for term lookups."""
-    postings.repartitionByRange("field", "term").sortWithinPartitions("field", "term", "id").write.mode(
+    """Store postings range-partitioned and sorted by (field, term) for term lookups.
+
+    The ranges go on within a term, so the postings of a very common one are dealt over several tasks.
+    """
+    postings.repartitionByRange("field", "term", "id").sortWithinPartitions("field", "term", "id").write.mode(
         "overwrite"
     ).parquet(path)
 
@@ -178,9 +181,23 @@ class Index:
         return sorted({r["t"] for r in df.collect()})
 
 
+# Characters of text that one task turns into postings, which take many times their memory.
+TASK_CHARS = 4 << 20
+
+
+def _dealt(corpus: DataFrame, fields: list[str]) -> DataFrame:
+    """``corpus`` dealt by id over tasks of at most about ``TASK_CHARS`` characters each."""
+    chars = corpus.agg(F.sum(F.length(F.concat_ws(" ", *fields)))).first()[0] or 0
+    return corpus.repartition(chars // TASK_CHARS + 1, "id")
+
+
 def write_index(ix: Index, path: str) -> None:
-    """Store the postings (sorted by field and term) and the per-field statistics."""
-    write_postings(ix.postings, os.path.join(path, "postings"))
+    """Store the postings (sorted by field and term) and the per-field statistics.
+
+    Postings of a corpus are made in as many tasks as its texts need, however large it is.
+    """
+    postings = ix.postings if ix.stored is not None else Index(_dealt(ix.corpus, ix.fields), ix.fields).postings
+    write_postings(postings, os.path.join(path, "postings"))
     ix.field_stats_table().write.mode("overwrite").parquet(os.path.join(path, "field_stats"))
 
 

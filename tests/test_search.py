@@ -227,3 +227,16 @@ def test_many_row_searches_share_one_scan(spark, small_dir):
         assert rows.get(name, set()) == {(r.id, round(r.score, 6)) for r in alone.collect()}, name
     scans = lambda some: P.multi_search(ix, some)._jdf.queryExecution().optimizedPlan().toString().count("Relation")
     assert scans(queries[:6]) == scans(queries[:1]) == 1
+
+
+def test_postings_of_a_common_term_are_dealt_over_tasks(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(S, "TASK_CHARS", 100)
+    docs = spark.createDataFrame([(f"d{i:03}", "same") for i in range(200)], "id string, title string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        S.write_index(S.make_index(docs, ["title"]), tmp_out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = spark.read.parquet(f"{tmp_out}/postings")
+    assert {(r.tf, r.dl, r.df) for r in stored.collect()} == {(1, 1, 200)} and stored.count() == 200
+    assert stored.groupBy("_metadata.file_path").count().agg({"count": "max"}).first()[0] < 100
