@@ -79,7 +79,7 @@ def run_counter(
     source_dir: str,
     sink: str,
     checkpoint: str,
-    files_per_trigger: int = 2,
+    files_per_trigger: int | None = None,
     rejects_sink: str | None = None,
 ) -> DataFrame:
     """Run a daily counter over the files of ``source_dir`` to the end; return the totals.

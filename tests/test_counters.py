@@ -95,3 +95,15 @@ def test_labels_and_day_scan(spark):
     got = {(r["kind"], r["value"]): r["name"] for r in C.labelled_counters(both).collect()}
     assert got == {("endpoint", "1"): "login", ("endpoint", "5"): "commit order", ("status", "999"): "unknown"}
     assert [r["row_key"] for r in C.counter_day_scan(ep, "20240101").collect()] == ["20240101_1"]
+
+
+@pytest.mark.parametrize("kind", ["errors"])
+def test_small_log_files_share_a_batch(spark, tmp_out, kind):
+    import datetime as dt
+
+    t = dt.datetime(2024, 1, 1, 12, 0)
+    src = _write_files(spark, os.path.join(tmp_out, "src"), [[(_line("2024-01-01", "login.do", 500), t)] for _ in range(4)])
+    sink = os.path.join(tmp_out, "sink")
+    rows = jobs.run_counter(spark, kind, src, sink, os.path.join(tmp_out, "checkpoint")).collect()
+    assert [r["requests" if kind == "errors" else "count"] for r in rows] == [4]
+    assert spark.read.parquet(sink).agg({"batch_id": "max"}).first()[0] == 0
