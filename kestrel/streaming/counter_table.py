@@ -40,13 +40,14 @@ def merge_totals(totals: DataFrame, batch_id: int, path: str, keys: list[str], p
             return
         before = _versions(spark, path, totals.schema).where(F.col(part).isin(days) & (F.col(BATCH) < batch_id))
         newest = {r[part]: r for r in before.groupBy(part).agg(F.max_by(SLOT, BATCH).alias(SLOT), F.max(BATCH).alias(BATCH)).collect()}
-        # Batch 0 has nothing before it; later ones go on from the newest slot of each day.
-        slots = spark.createDataFrame([(d, newest[d][SLOT], newest[d][BATCH]) for d in newest], StructType(
-            [totals.schema[part]]).add(SLOT, "integer").add(BATCH, LongType()))
-        kept = before.join(F.broadcast(slots), [part, SLOT, BATCH]).join(totals.select(keys), keys, "left_anti").select(totals.columns)
-        free = F.broadcast(slots.select(part, (1 - F.col(SLOT)).alias(SLOT)))
-        merged = kept.unionByName(totals).join(free, part, "left").withColumns(
-            {SLOT: F.coalesce(SLOT, F.lit(0)), BATCH: F.lit(batch_id).cast("long")})
+        merged = totals.withColumn(SLOT, F.lit(0))
+        if newest:  # go on from the newest slot of each day
+            slots = spark.createDataFrame([(d, newest[d][SLOT], newest[d][BATCH]) for d in newest], StructType(
+                [totals.schema[part]]).add(SLOT, "integer").add(BATCH, LongType()))
+            kept = before.join(F.broadcast(slots), [part, SLOT, BATCH]).join(totals.select(keys), keys, "left_anti").select(totals.columns)
+            free = F.broadcast(slots.select(part, (1 - F.col(SLOT)).alias(SLOT)))
+            merged = kept.unionByName(totals).join(free, part, "left").withColumn(SLOT, F.coalesce(SLOT, F.lit(0)))
+        merged = merged.withColumn(BATCH, F.lit(batch_id).cast("long"))
         merged.hint("rebalance", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part, SLOT).parquet(path)
     finally:
         totals.unpersist()
