@@ -97,7 +97,7 @@ def test_labels_and_day_scan(spark):
     assert [r["row_key"] for r in C.counter_day_scan(ep, "20240101").collect()] == ["20240101_1"]
 
 
-@pytest.mark.parametrize("kind", ["errors"])
+@pytest.mark.parametrize("kind", ["errors", "endpoint"])
 def test_small_log_files_share_a_batch(spark, tmp_out, kind):
     import datetime as dt
 
