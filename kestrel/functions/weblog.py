unmapped_networks: read the client address of each log line once

Symptom: counting the networks without a region took 1,069 CPU seconds per GB of input, nearly all in the scan of the log.
Evidence: the filter on the numeric address was moved down to the scan with a copy of the whole parsing for each use of the address, so a line was split dozens of times; the address column itself also split it more than once.
Fix: lines without an address are left out by their count of 0 after grouping, and the last quoted field is picked by one expression that lets Spark share a single split.
Effect: at 1 GB of input CPU 950 -> 147 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 78 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4975 -> 342 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 153 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 948 -> 202 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 83 -> 13 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -109,8 +109,8 @@ def last_quoted_field(line: Column) -> Column:
     """Text of the last complete double-quoted field; null when the line has none."""
     parts = F.split(line, '"', -1)
     n = F.size(parts)
-    idx = F.when(n % 2 == 1, n - 2).otherwise(n - 3)
-    return F.when(idx >= 1, F.get(parts, idx))
+    # Every use of the split is on the path that each line takes, so Spark splits a line once.
+    return F.get(parts, F.when(n % 2 == 1, n - 2).otherwise(n - 3))
 
 
 def client_ip(line: Column) -> Column:

@@ -53,7 +53,9 @@ def response_size_buckets(lines: DataFrame, prefix: str = weblog.API_PREFIX) ->
 
 def unmapped_networks(located: DataFrame) -> DataFrame:
     """Networks (first two octets) of addresses without a region: ``network, requests, addresses``."""
-    addresses = located.where(F.col("ip_num").isNotNull() & (F.col("region") == weblog.UNKNOWN_REGION)).groupBy("ip_num").count()
+    # Lines without an address are left out by their count of 0. A filter on the address itself would
+    # move down to the scan and take a copy of the whole parsing along for each use of the address.
+    addresses = located.where(F.col("region") == weblog.UNKNOWN_REGION).groupBy("ip_num").agg(F.count("ip_num").alias("count")).where("count > 0")
     network = F.concat_ws(".", F.shiftright("ip_num", 24), F.shiftright("ip_num", 16).bitwiseAND(F.lit(255)))
     return addresses.groupBy(network.alias("network")).agg(F.sum("count").alias("requests"), F.count("*").alias("addresses"))
 

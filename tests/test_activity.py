@@ -22,6 +22,22 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
     assert rows_of(got) == duck_rows(sql, tables, ["access_lines", "ip_ranges", "region_codes"], got.columns)
 
 
+def test_networks_of_odd_lines(spark):
+    # made-up lines: repeated, null and empty ones, open quotes, and addresses that are none
+    lines = ['10.1.0.9 - "a" "10.2.0.1, 10.9.0.1"', '10.1.0.9 - "a" "10.2.0.1, 10.9.0.1"', '10.1.0.9 - "10.2.0.2" "open', '10.3.0.1 - "open', "10.3.0.1",
+             '10.3.0.2 - "a" " "', '10.3.0.3 ""', '10.1.0.9 "10.7.0.1"', '10.1.0.9 "10.8.0.1"', '10.1.0.9 "unknown"', '10.1.0.9 "10.2.0.256"', "", '"', None, None]
+    dim = spark.createDataFrame([(10 << 24 | 7 << 16, 10 << 24 | 7 << 16 | 255, 1, "North"), (10 << 24 | 8 << 16, 10 << 24 | 8 << 16 | 255, 2, None)],
+                                "ip_start_num long, ip_end_num long, code long, region string")
+    got = activity.unmapped_networks(weblog.geo_enrich(spark.createDataFrame([(x,) for x in lines], "line string"), dim))
+    assert rows_of(got) == Counter([("10.2", 3, 2), ("10.3", 4, 3), ("10.8", 1, 1)])
+
+
+def test_networks_parse_no_line_in_a_filter(spark, small_dir):
+    plan = activity.unmapped_networks_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(line" in plan
+    assert not [step for step in plan.splitlines() if "Filter " in step and "split(line" in step]
+
+
 def test_a_session_ends_after_more_than_the_gap(spark):
     times = ["23:50:00", "23:20:00", "22:49:59", "23:50:00"]
     rows = [("o", f"2024-01-01 {t}", e) for t, e in zip(times, "abca")] + [("o", "2024-01-02 00:20:00", "c"), ("", "2024-01-01 00:00:00", "a")]
